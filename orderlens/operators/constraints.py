@@ -98,3 +98,54 @@ def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame],
                      .select(F.lit(fk).alias("fk_name"), F.col("_k").cast("string")
                              .alias("key_value"), "rows"))
     return _union(parts)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB text of the checks over the warehouse CTEs.
+
+def _sql_checks():
+    from orderlens.operators.warehouse import WAREHOUSE_CTES
+    pk = "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, concat_ws('|', "
+        + ", ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys)
+        + f") AS key_value, count(*)::BIGINT AS n FROM {t} GROUP BY "
+        + ", ".join(keys) + " HAVING count(*) > 1 OR "
+        + " OR ".join(f"{k} IS NULL" for k in keys)
+        for t, keys in PRIMARY_KEYS.items())
+    nn = "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls FROM {t}"
+        for t, cols in REQUIRED_COLUMNS.items() for c in cols)
+    # The warehouse before its final typing: raw weight and volume, unrounded totals.
+    untyped = """,
+dim_products_untyped AS (
+  SELECT p.product_id, coalesce(t.product_category_name_english, 'unknown')
+           AS product_category_name_english, p.product_weight_g,
+         p.product_length_cm * p.product_height_cm * p.product_width_cm AS product_volume_cm3
+  FROM clean_products p LEFT JOIN clean_category_translation t
+    ON p.product_category_name = t.product_category_name),
+fact_untyped AS (
+  SELECT f.* REPLACE (f.price + f.freight_value AS total_item_value) FROM fact_order_items f)"""
+    source = {"dim_products": "dim_products_untyped", "fact_order_items": "fact_untyped"}
+    ct_parts = []
+    for t in sorted(STRING_LIMITS.keys() | DECIMAL_COLUMNS.keys()):
+        for c, n in STRING_LIMITS.get(t, ()):
+            ct_parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                            f"count(*) FILTER (WHERE length({c}) > {n})::BIGINT AS violations "
+                            f"FROM {source.get(t, t)}")
+        for c in DECIMAL_COLUMNS.get(t, ()):
+            ct_parts.append(f"SELECT '{t}', '{c}', count(*) FILTER (WHERE "
+                            f"abs(round(CAST({c} AS DOUBLE), 2)) >= {DECIMAL_LIMIT})::BIGINT "
+                            f"FROM {source.get(t, t)}")
+    fk = "\nUNION ALL ".join(
+        f"SELECT '{name}' AS fk_name, CAST(f.{col} AS VARCHAR) AS key_value, count(*)::BIGINT "
+        f"AS rows FROM fact_order_items f WHERE f.{col} IS NOT NULL AND f.{col} NOT IN "
+        f"(SELECT {dcol} FROM {dim} WHERE {dcol} IS NOT NULL) GROUP BY f.{col}"
+        for name, col, dim, dcol in FOREIGN_KEYS)
+    return (f"WITH {WAREHOUSE_CTES}\n{pk}", f"WITH {WAREHOUSE_CTES}\n{nn}",
+            f"WITH {WAREHOUSE_CTES}{untyped}\n" + "\nUNION ALL ".join(ct_parts),
+            f"WITH {WAREHOUSE_CTES}\n{fk}")
+
+
+(CHECK_PRIMARY_KEYS_SQL, CHECK_NOT_NULL_SQL, CHECK_COLUMN_TYPES_SQL,
+ CHECK_FOREIGN_KEYS_SQL) = _sql_checks()

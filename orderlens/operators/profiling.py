@@ -320,3 +320,215 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 TEXT_NUMBER_COLUMNS = {"raw_products": PRODUCT_MEASURES}
+
+
+# ---------------------------------------------------------------------------
+# DuckDB text of the profiles, over views named like the raw tables.
+
+def _sql_type(dtype) -> str:
+    return dtype.simpleString()
+
+
+def _schema_profile_sql() -> str:
+    from orderlens.schemas import RAW_SCHEMAS
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                         f"'{_sql_type(f.dataType)}' AS data_type, count({f.name})::BIGINT AS "
+                         f"non_null, count(*)::BIGINT AS rows FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+def _null_profile_sql() -> str:
+    from orderlens.schemas import RAW_SCHEMAS
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            cond = (f"{f.name} IS NULL OR isnan({f.name})" if isinstance(f.dataType, DoubleType)
+                    else f"{f.name} IS NULL")
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                         f"count(*) FILTER (WHERE {cond})::BIGINT AS nulls, "
+                         f"count(*) FILTER (WHERE {cond}) / nullif(count(*), 0) AS rate "
+                         f"FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+def _describe_sql(tables: tuple[str, ...]) -> str:
+    from orderlens.functions.parse import parse_number_sql
+    from orderlens.schemas import RAW_SCHEMAS
+    parts = []
+    for table in tables:
+        for f in RAW_SCHEMAS[table].fields:
+            if isinstance(f.dataType, NumericType):
+                expr = f"CAST({f.name} AS DOUBLE)"
+            elif f.name in TEXT_NUMBER_COLUMNS.get(table, ()):
+                expr = parse_number_sql(f.name)
+            else:
+                continue
+            parts.append(f"""SELECT '{table}' AS table_name, '{f.name}' AS column_name,
+  count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+  max(v) AS max
+FROM (SELECT {expr} AS v FROM {table}) WHERE v IS NULL OR NOT isnan(v)""")
+    return "\nUNION ALL ".join(parts)
+
+
+def _measure_values_sql() -> str:
+    from orderlens.functions.parse import parse_number_sql
+    return "\nUNION ALL ".join(
+        f"SELECT product_id, '{c}' AS column_name, {parse_number_sql(c)} AS value FROM raw_products"
+        for c in PHYSICAL_MEASURES)
+
+
+def _iqr_sql(k: float = 1.5) -> str:
+    names = ", ".join(f"('{c}')" for c in PHYSICAL_MEASURES)
+    return f"""bounds AS (
+  SELECT m.column_name, q.p25, q.p75, q.p75 - q.p25 AS iqr,
+    q.p25 - {k} * (q.p75 - q.p25) AS lower, q.p75 + {k} * (q.p75 - q.p25) AS upper
+  FROM (VALUES {names}) m(column_name)
+  LEFT JOIN (SELECT column_name, quantile_cont(value, 0.25) AS p25,
+                    quantile_cont(value, 0.75) AS p75
+             FROM measure_values WHERE value IS NOT NULL GROUP BY column_name) q
+  ON m.column_name = q.column_name)"""
+
+
+def _short(table: str, col: str) -> str:
+    from orderlens.functions.text import strip_ws_sql
+    head = f"split_part({strip_ws_sql(col)}, '.', 1)"
+    return f"count(*) FILTER (WHERE {col} IS NOT NULL AND length({head}) < 5)"
+
+
+def _quality_audit_sql() -> str:
+    from orderlens.functions.parse import parse_timestamp_sql
+    from orderlens.functions.text import strip_ws_sql
+    st = strip_ws_sql("order_status")
+    dl = parse_timestamp_sql("order_delivered_customer_date")
+    bad = " + ".join(f"count(*) FILTER (WHERE {c} IS NOT NULL AND {parse_timestamp_sql(c)} IS NULL)"
+                     for c in ORDER_TIMESTAMPS)
+    cat = strip_ws_sql("product_category_name")
+
+    def dup(table, key):
+        return (f"count(*) - count(DISTINCT {key}) - "
+                f"CASE WHEN count(*) > count({key}) THEN 1 ELSE 0 END")
+
+    rows = [
+        ("duplicate_customer_id", "raw_customers", dup("raw_customers", "customer_id")),
+        ("duplicate_order_id", "raw_orders", dup("raw_orders", "order_id")),
+        ("duplicate_product_id", "raw_products", dup("raw_products", "product_id")),
+        ("duplicate_seller_id", "raw_sellers", dup("raw_sellers", "seller_id")),
+        ("delivered_without_time", "raw_orders",
+         f"count(*) FILTER (WHERE {st} = 'delivered' AND {dl} IS NULL)"),
+        ("canceled_but_delivered", "raw_orders",
+         f"count(*) FILTER (WHERE {st} = 'canceled' AND {dl} IS NOT NULL)"),
+        ("review_answered_before_created", "raw_order_reviews",
+         f"count(*) FILTER (WHERE {parse_timestamp_sql('review_answer_timestamp')} < "
+         f"{parse_timestamp_sql('review_creation_date')})"),
+        ("product_without_category", "raw_products",
+         f"count(*) FILTER (WHERE {cat} IS NULL OR {cat} = 'nan')"),
+        ("product_without_weight", "raw_products",
+         "count(*) FILTER (WHERE product_weight_g IS NULL)"),
+        ("short_customer_zip", "raw_customers", _short("raw_customers", "customer_zip_code_prefix")),
+        ("short_seller_zip", "raw_sellers", _short("raw_sellers", "seller_zip_code_prefix")),
+        ("short_geolocation_zip", "raw_geolocation",
+         _short("raw_geolocation", "geolocation_zip_code_prefix")),
+        ("review_title_missing", "raw_order_reviews",
+         "count(*) FILTER (WHERE review_comment_title IS NULL)"),
+        ("review_message_missing", "raw_order_reviews",
+         "count(*) FILTER (WHERE review_comment_message IS NULL)"),
+        ("unparsable_order_timestamp", "raw_orders", bad),
+    ]
+    return "\nUNION ALL ".join(f"SELECT '{f}' AS finding, '{t}' AS table_name, "
+                               f"CAST({e} AS BIGINT) AS n FROM {t}" for f, t, e in rows)
+
+
+def _clean_orders_cte() -> str:
+    from orderlens.operators.cleaning import CLEAN_SELECTS
+    return f"clean_orders AS ({CLEAN_SELECTS['clean_orders']})"
+
+
+def _clean_reviews_cte() -> str:
+    from orderlens.operators.cleaning import CLEAN_SELECTS
+    return f"clean_order_reviews AS ({CLEAN_SELECTS['clean_order_reviews']})"
+
+
+def _value_counts_sql() -> str:
+    from orderlens.functions.text import strip_ws_sql
+    return f"""SELECT column_name, value, n, CAST(row_number() OVER (PARTITION BY column_name
+  ORDER BY n DESC, value) AS INTEGER) AS rank FROM (
+  SELECT column_name, value, count(*)::BIGINT AS n FROM (
+    SELECT 'order_status' AS column_name, {strip_ws_sql('order_status')} AS value FROM raw_orders
+    UNION ALL SELECT 'product_category_name', {strip_ws_sql('product_category_name')}
+    FROM raw_products) WHERE value IS NOT NULL GROUP BY 1, 2)"""
+
+
+def _short_zip_sql() -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST({_short(t, c)} AS BIGINT) AS short, "
+        f"count(*)::BIGINT AS rows FROM {t}"
+        for t, c in (("raw_customers", "customer_zip_code_prefix"),
+                     ("raw_sellers", "seller_zip_code_prefix"),
+                     ("raw_geolocation", "geolocation_zip_code_prefix")))
+
+
+def _duplicate_rows_sql() -> str:
+    from orderlens.schemas import RAW_TABLES
+    return "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS rows, "
+        f"((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))"
+        f"::BIGINT AS extra_rows" for t in RAW_TABLES)
+
+
+def _duplicate_keys_sql() -> str:
+    keys = (("raw_customers", "customer_id"), ("raw_orders", "order_id"),
+            ("raw_products", "product_id"), ("raw_sellers", "seller_id"),
+            ("raw_order_reviews", "review_id"))
+    return "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{k}' AS column_name, CAST(count(*) - count(DISTINCT {k}) "
+        f"- CASE WHEN count(*) > count({k}) THEN 1 ELSE 0 END AS BIGINT) AS extra_rows FROM {t}"
+        for t, k in keys)
+
+
+PREVIEW_ROWS_SQL = "SELECT * FROM raw_orders ORDER BY order_id LIMIT 5"
+SCHEMA_PROFILE_SQL = _schema_profile_sql()
+NULL_PROFILE_SQL = _null_profile_sql()
+DESCRIBE_NUMERIC_SQL = _describe_sql(("raw_order_items", "raw_order_payments",
+                                      "raw_order_reviews", "raw_geolocation", "raw_products"))
+DUPLICATE_KEY_COUNT_SQL = _duplicate_keys_sql()
+DUPLICATE_ROW_COUNT_SQL = _duplicate_rows_sql()
+VALUE_COUNTS_SQL = _value_counts_sql()
+DAILY_ORDER_VOLUME_SQL = f"""WITH {_clean_orders_cte()}
+SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_date, count(*)::BIGINT AS orders
+FROM clean_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1"""
+ORDER_DATE_GAPS_SQL = f"""WITH {_clean_orders_cte()},
+days AS (SELECT DISTINCT CAST(order_purchase_timestamp AS DATE) AS d FROM clean_orders
+         WHERE order_purchase_timestamp IS NOT NULL)
+SELECT CAST(s AS DATE) AS gap_date
+FROM (SELECT min(d) AS lo, max(d) AS hi FROM days) b,
+     generate_series(b.lo, b.hi, INTERVAL 1 DAY) t(s)
+WHERE b.lo IS NOT NULL AND CAST(s AS DATE) NOT IN (SELECT d FROM days)"""
+STATUS_NULL_CROSSTAB_SQL = f"""WITH {_clean_orders_cte()}
+SELECT order_status, 'order_delivered_carrier_date' AS column_name,
+  count(order_delivered_carrier_date)::BIGINT AS present,
+  count(*) FILTER (WHERE order_delivered_carrier_date IS NULL)::BIGINT AS missing
+FROM clean_orders GROUP BY 1
+UNION ALL
+SELECT order_status, 'order_delivered_customer_date',
+  count(order_delivered_customer_date)::BIGINT,
+  count(*) FILTER (WHERE order_delivered_customer_date IS NULL)::BIGINT
+FROM clean_orders GROUP BY 1"""
+REVIEW_CHRONOLOGY_VIOLATIONS_SQL = f"""WITH {_clean_reviews_cte()}
+SELECT review_id, order_id, review_creation_date, review_answer_timestamp
+FROM clean_order_reviews WHERE review_answer_timestamp < review_creation_date"""
+PRODUCTS_MISSING_WEIGHT_SQL = """SELECT product_id, product_category_name FROM raw_products
+WHERE product_weight_g IS NULL"""
+IQR_BOUNDS_SQL = f"""WITH measure_values AS ({_measure_values_sql()}),
+{_iqr_sql()}
+SELECT * FROM bounds"""
+IQR_OUTLIERS_SQL = f"""WITH measure_values AS ({_measure_values_sql()}),
+{_iqr_sql()}
+SELECT v.product_id, v.column_name, v.value FROM measure_values v
+JOIN bounds b ON v.column_name = b.column_name
+WHERE v.value IS NOT NULL AND (v.value < b.lower OR v.value > b.upper)"""
+SHORT_ZIP_AUDIT_SQL = _short_zip_sql()
+EDA_QUALITY_AUDIT_SQL = _quality_audit_sql()
