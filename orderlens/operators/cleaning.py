@@ -7,7 +7,7 @@ dropped or merged, so repeated rows and repeated keys stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -25,64 +25,85 @@ NO_TITLE = "No Title"
 NO_MESSAGE = "No Message"
 
 
+def _project(df: DataFrame, rules: dict[str, Column], table: str | None = None) -> DataFrame:
+    """One projection: string columns trimmed, then ``rules`` applied to trimmed input.
+
+    Rules receive the trimmed text, so no column is trimmed twice; building
+    the whole table in one ``select`` keeps its plan small.
+    """
+    schema = RAW_SCHEMAS[table] if table else df.schema
+    strings = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    cols = []
+    for f in schema.fields:
+        if f.name in rules:
+            cols.append(rules[f.name].alias(f.name))
+        elif f.name in strings:
+            cols.append(strip_ws(f.name).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
 def trim_strings(df: DataFrame) -> DataFrame:
     """Strip leading and trailing white space from every string column."""
-    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    return df.withColumns({c: strip_ws(c) for c in cols})
+    return _project(df, {})
 
 
 def coerce_timestamps(df: DataFrame, cols) -> DataFrame:
-    return df.withColumns({c: parse_timestamp(c, trimmed=True) for c in cols})
+    """Parse text timestamp columns; bad text becomes null."""
+    return df.withColumns({c: parse_timestamp(c) for c in cols})
+
+
+def _ts(name: str) -> Column:
+    return parse_timestamp(strip_ws(name), trimmed=True)
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
-    return coerce_timestamps(trim_strings(raw), ORDER_TIMESTAMPS)
+    return _project(raw, {c: _ts(c) for c in ORDER_TIMESTAMPS}, "raw_orders")
 
 
 def clean_order_items(raw: DataFrame) -> DataFrame:
-    return trim_strings(raw).withColumns({
-        "shipping_limit_date": parse_timestamp("shipping_limit_date", trimmed=True),
-        "price": to_money("price"),
-        "freight_value": to_money("freight_value"),
-    })
+    return _project(raw, {"shipping_limit_date": _ts("shipping_limit_date"),
+                          "price": to_money("price"),
+                          "freight_value": to_money("freight_value")}, "raw_order_items")
 
 
 def clean_order_payments(raw: DataFrame) -> DataFrame:
-    return trim_strings(raw).withColumn("payment_value", to_money("payment_value"))
+    return _project(raw, {"payment_value": to_money("payment_value")}, "raw_order_payments")
 
 
 def clean_order_reviews(raw: DataFrame) -> DataFrame:
-    return coerce_timestamps(
-        trim_strings(raw).fillna({"review_comment_title": NO_TITLE,
-                                  "review_comment_message": NO_MESSAGE}),
-        REVIEW_TIMESTAMPS)
+    return _project(raw, {
+        "review_comment_title": F.coalesce(strip_ws("review_comment_title"), F.lit(NO_TITLE)),
+        "review_comment_message": F.coalesce(strip_ws("review_comment_message"),
+                                             F.lit(NO_MESSAGE)),
+        **{c: _ts(c) for c in REVIEW_TIMESTAMPS}}, "raw_order_reviews")
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
-    return trim_strings(raw).withColumn("customer_zip_code_prefix",
-                                        zip_prefix("customer_zip_code_prefix"))
+    return _project(raw, {"customer_zip_code_prefix": zip_prefix("customer_zip_code_prefix")},
+                    "raw_customers")
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
-    trimmed = trim_strings(raw)
-    return trimmed.withColumns({
-        "product_category_name": category_or_unknown("product_category_name"),
-        **{c: number_or_zero(c, trimmed=True) for c in PRODUCT_MEASURES},
-    })
+    return _project(raw, {
+        "product_category_name": category_or_unknown(strip_ws("product_category_name")),
+        **{c: number_or_zero(strip_ws(c), trimmed=True) for c in PRODUCT_MEASURES}},
+        "raw_products")
 
 
 def clean_sellers(raw: DataFrame) -> DataFrame:
-    return trim_strings(raw).withColumn("seller_zip_code_prefix",
-                                        zip_prefix("seller_zip_code_prefix"))
+    return _project(raw, {"seller_zip_code_prefix": zip_prefix("seller_zip_code_prefix")},
+                    "raw_sellers")
 
 
 def clean_geolocation(raw: DataFrame) -> DataFrame:
-    return trim_strings(raw).withColumn("geolocation_zip_code_prefix",
-                                        zip_prefix("geolocation_zip_code_prefix"))
+    return _project(raw, {"geolocation_zip_code_prefix":
+                          zip_prefix("geolocation_zip_code_prefix")}, "raw_geolocation")
 
 
 def clean_category_translation(raw: DataFrame) -> DataFrame:
-    return trim_strings(raw)
+    return _project(raw, {}, "raw_category_translation")
 
 
 CLEANERS = {
@@ -121,14 +142,14 @@ def _clean_select(table: str, overrides: dict[str, str]) -> str:
     return f"SELECT {', '.join(cols)} FROM {table}"
 
 
-def _ts(name: str) -> str:
+def _ts_sql(name: str) -> str:
     return parse_timestamp_sql(name)
 
 
 CLEAN_SELECTS = {
-    "clean_orders": _clean_select("raw_orders", {c: _ts(c) for c in ORDER_TIMESTAMPS}),
+    "clean_orders": _clean_select("raw_orders", {c: _ts_sql(c) for c in ORDER_TIMESTAMPS}),
     "clean_order_items": _clean_select("raw_order_items", {
-        "shipping_limit_date": _ts("shipping_limit_date"),
+        "shipping_limit_date": _ts_sql("shipping_limit_date"),
         "price": to_money_sql("price"), "freight_value": to_money_sql("freight_value")}),
     "clean_order_payments": _clean_select("raw_order_payments",
                                           {"payment_value": to_money_sql("payment_value")}),
@@ -136,7 +157,7 @@ CLEAN_SELECTS = {
         "review_comment_title": f"coalesce({strip_ws_sql('review_comment_title')}, '{NO_TITLE}')",
         "review_comment_message":
             f"coalesce({strip_ws_sql('review_comment_message')}, '{NO_MESSAGE}')",
-        **{c: _ts(c) for c in REVIEW_TIMESTAMPS}}),
+        **{c: _ts_sql(c) for c in REVIEW_TIMESTAMPS}}),
     "clean_customers": _clean_select("raw_customers", {
         "customer_zip_code_prefix": zip_prefix_sql("customer_zip_code_prefix")}),
     "clean_products": _clean_select("raw_products", {

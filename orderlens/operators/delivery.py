@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.durations import (CANCELED_BUT_DELIVERED, STATUS_MISMATCH,
@@ -15,27 +15,33 @@ METRIC_COLUMNS = ("clean_order_status", "seller_processing_days", "carrier_trans
                   "actual_delivery_days", "delivery_variance_days", "is_late")
 
 
-def with_delivery_metrics(orders: DataFrame) -> DataFrame:
-    """Add the status label, the four day measures and the late flag to cleaned orders."""
+def delivery_metric_columns() -> dict[str, Column]:
+    """The status label, the four day measures and the late flag of a cleaned order row."""
     status = F.col("order_status")
     approved = F.col("order_approved_at")
     carrier = F.col("order_delivered_carrier_date")
     delivered = F.col("order_delivered_customer_date")
-    out = orders.withColumns({
+    variance = delivery_variance_days(F.col("order_estimated_delivery_date"), delivered)
+    return {
         "clean_order_status": order_status_label(status, delivered),
         "seller_processing_days": seller_processing_days(approved, carrier),
         "carrier_transit_days": carrier_transit_days(carrier, delivered),
         "actual_delivery_days": actual_delivery_days(status, F.col("order_purchase_timestamp"),
                                                      delivered),
-        "delivery_variance_days": delivery_variance_days(
-            F.col("order_estimated_delivery_date"), delivered),
-    })
-    return out.withColumn("is_late", is_late(F.col("delivery_variance_days")))
+        "delivery_variance_days": variance,
+        "is_late": is_late(variance),
+    }
+
+
+def with_delivery_metrics(orders: DataFrame) -> DataFrame:
+    """Add the status label, the four day measures and the late flag to cleaned orders."""
+    return orders.withColumns(delivery_metric_columns())
 
 
 def order_delivery_metrics(orders: DataFrame) -> DataFrame:
     """One row per cleaned order with its anomaly label, durations and late flag."""
-    return with_delivery_metrics(orders).select("order_id", *METRIC_COLUMNS)
+    metrics = delivery_metric_columns()
+    return orders.select("order_id", *[metrics[c].alias(c) for c in METRIC_COLUMNS])
 
 
 def status_anomaly_counts(metrics: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from orderlens.functions.parse import MONEY, to_money, to_money_sql
 from orderlens.functions.text import UNKNOWN_CATEGORY
 from orderlens.operators.cleaning import ORDER_TIMESTAMPS
 from orderlens.operators.delivery import (METRIC_COLUMNS, ORDER_METRICS_CTES,
-                                          with_delivery_metrics)
+                                          delivery_metric_columns)
 
 CALENDAR_START = "2016-01-01"
 CALENDAR_END = "2018-12-31"
@@ -114,17 +114,17 @@ def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
     Inner joins: orphan items and orders without items drop out; repeated
     keys multiply.  Metrics are computed at order grain before the item join.
     """
-    order_side = (with_delivery_metrics(orders)
-                  .select("order_id", "customer_id", "order_status", *ORDER_TIMESTAMPS,
-                          *METRIC_COLUMNS)
+    metrics = delivery_metric_columns()
+    order_side = (orders.select("order_id", "customer_id", "order_status", *ORDER_TIMESTAMPS,
+                                *[metrics[c].alias(c) for c in METRIC_COLUMNS])
                   .join(customers.select("customer_id", "customer_unique_id",
                                          "customer_zip_code_prefix"), "customer_id"))
     joined = items.join(order_side, "order_id")
     total = F.col("price") + F.col("freight_value")
-    return joined.withColumns({
-        "purchase_date_key": date_key(F.col("order_purchase_timestamp")),
-        "total_item_value": to_money(total) if typed else total,
-    }).select(*FACT_COLUMNS)
+    derived = {"purchase_date_key": date_key(F.col("order_purchase_timestamp")),
+               "total_item_value": to_money(total) if typed else total}
+    return joined.select(*[derived[c].alias(c) if c in derived else F.col(c)
+                           for c in FACT_COLUMNS])
 
 
 # ---------------------------------------------------------------------------
