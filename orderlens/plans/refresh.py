@@ -21,7 +21,8 @@ from orderlens.plans.star import Star
 from orderlens.schemas import (RAW_SCHEMAS, STAGING_MANIFEST, WAREHOUSE_TABLES)
 from orderlens.sources.raw import raw_path
 from orderlens.sources.tables import (current_version, ensure_schema, new_version, path_exists,
-                                      publish_version, read_current, write_version)
+                                      publish_version, read_current, run_concurrently,
+                                      write_version)
 
 STAGING = "staging"
 ANALYTICS = "analytics"
@@ -49,15 +50,23 @@ def staging_ingest(spark: SparkSession, source_dir: str, root: str,
     """
     ensure_schema(spark, STAGING, f"{root}/{STAGING}")
     version = new_version()
-    report = []
-    for raw_table, stg_table in manifest:
+
+    def load(raw_table: str, stg_table: str):
         if not path_exists(spark, _source_path(source_dir, raw_table, source_format)):
-            report.append((stg_table, "missing", 0))
-            continue
+            return None
         cleaned = cleaning.clean_table(raw_table, _read_source(spark, source_dir, raw_table,
                                                                source_format))
         path, rows = write_version(cleaned, root, STAGING, stg_table, version)
-        publish_version(spark, root, STAGING, stg_table, path)
+        return path, rows, cleaned.schema
+
+    loaded = run_concurrently({stg: (lambda r=raw, s=stg: load(r, s)) for raw, stg in manifest})
+    report = []
+    for raw_table, stg_table in manifest:
+        if loaded[stg_table] is None:
+            report.append((stg_table, "missing", 0))
+            continue
+        path, rows, columns = loaded[stg_table]
+        publish_version(spark, root, STAGING, stg_table, path, columns)
         report.append((stg_table, "loaded", rows))
     return spark.createDataFrame(report, "staging_table string, status string, rows bigint")
 
@@ -103,20 +112,22 @@ def warehouse_refresh(spark: SparkSession, root: str, calendar_start: str = CALE
     unless every check passes.  Dimensions are published before the fact.
     """
     star = staged_star(spark, root, calendar_start, calendar_end)
-    built = {name: df.checkpoint(eager=True) for name, df in star.warehouse_tables().items()}
+    built = run_concurrently({name: (lambda d=df: d.checkpoint(eager=True))
+                              for name, df in star.warehouse_tables().items()})
     untyped = star.untyped_warehouse_tables()
     untyped.update({k: v for k, v in built.items()
                     if k not in ("dim_products", "fact_order_items")})
-    rows = {name: df.count() for name, df in built.items()}
+    rows = run_concurrently({name: df.count for name, df in built.items()})
     violations = validate_warehouse(built, untyped)
     ok = all(v == 0 for v in violations.values())
     if ok:
         ensure_schema(spark, ANALYTICS, f"{root}/{ANALYTICS}")
         version = new_version()
-        written = {name: write_version(built[name], root, ANALYTICS, name, version)[0]
-                   for name in WAREHOUSE_TABLES}
+        written = run_concurrently({
+            name: (lambda n=name: write_version(built[n], root, ANALYTICS, n, version)[0])
+            for name in WAREHOUSE_TABLES})
         for name in WAREHOUSE_TABLES:
-            publish_version(spark, root, ANALYTICS, name, written[name])
+            publish_version(spark, root, ANALYTICS, name, written[name], built[name].schema)
     status = "published" if ok else "rejected"
     return spark.createDataFrame(
         [(name, rows[name], violations[name], status) for name in WAREHOUSE_TABLES],

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,14 +63,20 @@ def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{location}'")
 
 
-def register_table(spark: SparkSession, schema: str, table: str, path: str) -> None:
-    """Point the catalog table ``schema.table`` at the parquet folder ``path``."""
+def register_table(spark: SparkSession, schema: str, table: str, path: str,
+                   columns: StructType | None = None) -> None:
+    """Point the catalog table ``schema.table`` at the parquet folder ``path``.
+
+    Passing the known ``columns`` spares the catalog a pass over file footers.
+    """
     name = f"{schema}.{table}"
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
+    elif columns is not None:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=columns)
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        spark.catalog.createTable(name, path=path, source="parquet")
 
 
 PUBLISHED = "_PUBLISHED"
@@ -100,11 +107,23 @@ def write_version(df: DataFrame, root: str, schema: str, table: str, version: st
     return path, write_parquet_counted(df, path)
 
 
-def publish_version(spark: SparkSession, root: str, schema: str, table: str, path: str) -> None:
+def publish_version(spark: SparkSession, root: str, schema: str, table: str, path: str,
+                    columns: StructType | None = None) -> None:
     """Make ``path`` the current version of the table, for files and the catalog."""
     write_marker(spark, f"{path}/{PUBLISHED}")
     ensure_schema(spark, schema, f"{root}/{schema}")
-    register_table(spark, schema, table, path)
+    register_table(spark, schema, table, path, columns)
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent Spark actions from several driver threads; returns their results.
+
+    Small tables then share the cluster instead of queueing one job at a time.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks) or 1))) as pool:
+        futures = {key: pool.submit(fn) for key, fn in tasks.items()}
+        return {key: f.result() for key, f in futures.items()}
 
 
 def read_current(spark: SparkSession, root: str, schema: str, table: str) -> DataFrame:
