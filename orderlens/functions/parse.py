@@ -46,6 +46,16 @@ def to_money(c: Column | str) -> Column:
     return col.try_cast(MONEY)
 
 
+def product_volume(length: Column, height: Column, width: Column) -> Column:
+    """Package volume in cubic centimetres as money-style decimal(10,2)."""
+    return to_money(length * height * width)
+
+
+def total_item_value(price: Column, freight: Column) -> Column:
+    """Price plus freight, kept at two decimals."""
+    return to_money(price + freight)
+
+
 def parse_timestamp_sql(expr: str) -> str:
     text = strip_ws_sql(expr)
     return (f"CASE WHEN regexp_full_match({text}, '{TIMESTAMP_PATTERN[1:-1]}') "

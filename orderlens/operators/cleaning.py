@@ -58,6 +58,12 @@ def _ts(name: str) -> Column:
     return parse_timestamp(strip_ws(name), trimmed=True)
 
 
+def fill_review_text(reviews: DataFrame) -> DataFrame:
+    """A null title becomes 'No Title' and a null message 'No Message'; '' stays ''."""
+    return reviews.fillna({"review_comment_title": NO_TITLE,
+                           "review_comment_message": NO_MESSAGE})
+
+
 def clean_orders(raw: DataFrame) -> DataFrame:
     return _project(raw, {c: _ts(c) for c in ORDER_TIMESTAMPS}, "raw_orders")
 

@@ -172,6 +172,18 @@ def phase_durations(bottleneck: DataFrame, by: tuple[str, ...] = ("seller_state"
     )
 
 
+def avg_seller_processing_time(bottleneck: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Mean approval-to-hand-off days, nulls ignored, per group (overall without ``by``)."""
+    return bottleneck.groupBy(*by).agg(F.avg("seller_processing_days")
+                                       .alias("avg_seller_processing_time"))
+
+
+def avg_carrier_transit_time(bottleneck: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Mean hand-off-to-delivery days, nulls ignored, per group (overall without ``by``)."""
+    return bottleneck.groupBy(*by).agg(F.avg("carrier_transit_days")
+                                       .alias("avg_carrier_transit_time"))
+
+
 def phase_targets(bottleneck: DataFrame, processing_target: float = 3.0,
                   transit_target: float = 7.0) -> DataFrame:
     """Mean processing and transit days against their targets (met when strictly below)."""
@@ -277,12 +289,17 @@ def seller_sentiment(sentiment: DataFrame, min_orders: int = 1) -> DataFrame:
         .filter(F.col("orders") >= min_orders))
 
 
-def seller_risk_matrix(sentiment: DataFrame, min_orders: int = 1) -> DataFrame:
-    """Sellers ranked by mean score, worst first (nulls last, ties by id and state)."""
+def seller_risk_matrix(sentiment: DataFrame, min_orders: int = 1,
+                       top: int | None = None) -> DataFrame:
+    """Sellers ranked by mean score, worst first (nulls last, ties by id and state).
+
+    ``top`` keeps only the first ranks, for a report of the worst sellers.
+    """
     from orderlens.operators.ranking import rank_rows
     scored = seller_sentiment(sentiment, min_orders)
-    return rank_rows(scored, [F.col("avg_score").asc_nulls_last(), F.col("seller_id").asc(),
-                              F.col("seller_state").asc()], "rank")
+    ranked = rank_rows(scored, [F.col("avg_score").asc_nulls_last(), F.col("seller_id").asc(),
+                                F.col("seller_state").asc()], "rank")
+    return ranked if top is None else ranked.filter(F.col("rank") <= top)
 
 
 BOTTLENECK_DRIVERS = ("seller_processing_days", "carrier_transit_days", "product_weight_g",

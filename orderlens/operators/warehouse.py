@@ -66,15 +66,29 @@ def dim_products(products: DataFrame, translation: DataFrame, typed: bool = True
     """Products with their English category ('unknown' when untranslated), weight and volume."""
     lookup = translation.select("product_category_name", "product_category_name_english")
     joined = products.join(lookup, "product_category_name", "left")
-    weight = F.col("product_weight_g")
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
-    return joined.select(
+    untyped = joined.select(
         "product_id",
         F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY))
         .alias("product_category_name_english"),
-        (to_money(weight) if typed else weight).alias("product_weight_g"),
-        (to_money(volume) if typed else volume).alias("product_volume_cm3"),
+        F.col("product_weight_g"),
+        volume.alias("product_volume_cm3"),
     )
+    return final_types("dim_products", untyped) if typed else untyped
+
+
+# Columns given their stored decimal type only at the end, so the type check
+# can still see values that would not fit.
+_FINAL_MONEY = {"dim_products": ("product_weight_g", "product_volume_cm3"),
+                "fact_order_items": ("total_item_value",)}
+
+
+def final_types(table: str, df: DataFrame) -> DataFrame:
+    """Give a warehouse table built with ``typed=False`` its stored column types."""
+    cols = _FINAL_MONEY.get(table, ())
+    if not cols:
+        return df
+    return df.withColumns({c: to_money(c) for c in cols})
 
 
 def dim_sellers(sellers: DataFrame) -> DataFrame:
@@ -120,11 +134,11 @@ def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
                   .join(customers.select("customer_id", "customer_unique_id",
                                          "customer_zip_code_prefix"), "customer_id"))
     joined = items.join(order_side, "order_id")
-    total = F.col("price") + F.col("freight_value")
     derived = {"purchase_date_key": date_key(F.col("order_purchase_timestamp")),
-               "total_item_value": to_money(total) if typed else total}
-    return joined.select(*[derived[c].alias(c) if c in derived else F.col(c)
-                           for c in FACT_COLUMNS])
+               "total_item_value": F.col("price") + F.col("freight_value")}
+    untyped = joined.select(*[derived[c].alias(c) if c in derived else F.col(c)
+                              for c in FACT_COLUMNS])
+    return final_types("fact_order_items", untyped) if typed else untyped
 
 
 # ---------------------------------------------------------------------------

@@ -24,16 +24,39 @@ def with_purchase_month(fact: DataFrame) -> DataFrame:
                            F.date_format("order_purchase_timestamp", "yyyy-MM"))
 
 
+def write_table_layout(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+                       sort_by: tuple[str, ...] = (), buckets: int | None = None,
+                       table: str | None = None) -> None:
+    """Write ``df`` to the new folder ``path`` laid out for lookups.
+
+    Rows are range-partitioned on the partition and sort keys, so each
+    writer holds a narrow, sorted key range and a large partition value is
+    spread over several writers.  With ``buckets`` the table is also
+    bucketed on the sort keys and registered as ``table`` (Spark stores
+    bucketing only in the catalog), so joins on those keys skip a shuffle.
+    """
+    keys = [*partition_by, *sort_by]
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    laid = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) if keys else df
+    writer = (laid.write.mode("errorifexists")
+              .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if buckets:
+        if not table:
+            raise ValueError("a bucketed layout needs a catalog table name")
+        writer.bucketBy(buckets, *sort_by).sortBy(*sort_by).format("parquet") \
+            .option("path", path).saveAsTable(table)
+    else:
+        writer.parquet(path)
+
+
 def write_fact_layout(spark: SparkSession, fact: DataFrame, root: str,
                       table: str = "fact_order_items_by_month") -> str:
     """Write a new version of the laid-out fact and publish it; returns its path."""
-    laid = with_purchase_month(fact)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    version = new_version()
-    path = f"{root}/analytics/{table}/version={version}"
-    (laid.repartitionByRange(parts, *LAYOUT_KEYS).sortWithinPartitions(*LAYOUT_KEYS)
-     .write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy("purchase_month").parquet(path))
+    path = f"{root}/analytics/{table}/version={new_version()}"
+    write_table_layout(with_purchase_month(fact), path, partition_by=LAYOUT_KEYS[:1],
+                       sort_by=LAYOUT_KEYS[1:])
     ensure_schema(spark, "analytics", f"{root}/analytics")
     publish_version(spark, root, "analytics", table, path)
     return path

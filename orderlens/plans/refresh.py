@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, constraints
-from orderlens.operators.warehouse import CALENDAR_END, CALENDAR_START
+from orderlens.operators.warehouse import CALENDAR_END, CALENDAR_START, final_types
 from orderlens.plans.star import Star
 from orderlens.schemas import (RAW_SCHEMAS, STAGING_MANIFEST, WAREHOUSE_TABLES)
 from orderlens.sources.raw import raw_path
@@ -106,18 +106,18 @@ def warehouse_refresh(spark: SparkSession, root: str, calendar_start: str = CALE
                       calendar_end: str = CALENDAR_END) -> DataFrame:
     """Build the seven tables from staging, validate them, and publish all or none.
 
-    Built tables are checkpointed (reliable storage in the shared checkpoint
-    folder) so the checks and the publish read them without recomputing the
-    joins and survive lost executors; nothing is written to the warehouse
-    unless every check passes.  Dimensions are published before the fact.
+    The tables are built once before their final typing and checkpointed
+    (reliable storage in the shared checkpoint folder), so the checks and the
+    publish read them without recomputing the joins and survive lost
+    executors; the stored types are a projection on top.  Nothing is written
+    to the warehouse unless every check passes.  Dimensions are published
+    before the fact.
     """
     star = staged_star(spark, root, calendar_start, calendar_end)
-    built = run_concurrently({name: (lambda d=df: d.checkpoint(eager=True))
-                              for name, df in star.warehouse_tables().items()})
-    untyped = star.untyped_warehouse_tables()
-    untyped.update({k: v for k, v in built.items()
-                    if k not in ("dim_products", "fact_order_items")})
-    rows = run_concurrently({name: df.count for name, df in built.items()})
+    untyped = run_concurrently({name: (lambda d=df: d.checkpoint(eager=True))
+                                for name, df in star.untyped_warehouse_tables().items()})
+    built = {name: final_types(name, df) for name, df in untyped.items()}
+    rows = run_concurrently({name: df.count for name, df in untyped.items()})
     violations = validate_warehouse(built, untyped)
     ok = all(v == 0 for v in violations.values())
     if ok:

@@ -13,6 +13,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, views, warehouse
+from orderlens.session import require_utc
 from orderlens.sources.raw import RawTables
 
 
@@ -22,6 +23,7 @@ class Star:
     def __init__(self, spark: SparkSession, cleaned: Callable[[str], DataFrame],
                  calendar_start: str = warehouse.CALENDAR_START,
                  calendar_end: str = warehouse.CALENDAR_END):
+        require_utc(spark)
         self.spark = spark
         self._cleaned = cleaned
         self.calendar_start = calendar_start

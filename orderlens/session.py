@@ -42,6 +42,16 @@ def apply_runtime_conf(spark: SparkSession) -> None:
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Zone-less timestamps are compared and formatted in UTC.
+
+    In a zone with daylight-saving shifts, interval and formatting functions
+    can move even zone-less values, so every job pins the session zone.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

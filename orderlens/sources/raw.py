@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.schemas import RAW_SCHEMAS
+from orderlens.session import require_utc
 
 
 def raw_path(source_dir: str, table: str) -> str:
@@ -13,6 +14,7 @@ def raw_path(source_dir: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one raw table with its declared schema; parquet binds columns by name."""
+    require_utc(spark)
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(source_dir, table))
 
 
@@ -20,6 +22,7 @@ class RawTables:
     """Lazy accessor for the raw tables of one folder: ``raw.orders`` etc."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
+        require_utc(spark)
         self.spark = spark
         self.source_dir = source_dir
         self._cache: dict[str, DataFrame] = {}

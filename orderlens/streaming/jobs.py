@@ -25,6 +25,7 @@ from orderlens.functions.durations import order_status_label
 from orderlens.operators import cleaning
 from orderlens.operators.delivery import with_delivery_metrics
 from orderlens.schemas import RAW_SCHEMAS
+from orderlens.session import require_utc
 
 ALERT_COLUMNS = ("order_id", "clean_order_status", "order_estimated_delivery_date",
                  "order_delivered_customer_date", "delivery_variance_days")
@@ -33,6 +34,7 @@ ALERT_COLUMNS = ("order_id", "clean_order_status", "order_estimated_delivery_dat
 def read_raw_stream(spark: SparkSession, table: str, source_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the parquet files arriving in ``source_dir`` for one raw table."""
+    require_utc(spark)
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

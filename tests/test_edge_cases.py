@@ -236,3 +236,18 @@ def test_column_type_violations(spark):
     assert got[("dim_customers", "customer_city")] == 1
     assert got[("dim_products", "product_volume_cm3")] == 1
     assert got[("dim_products", "product_weight_g")] == 0
+
+
+def test_fill_review_text_keeps_empty_text(spark):
+    df = spark.createDataFrame([(None, ""), ("t", None)],
+                               "review_comment_title string, review_comment_message string")
+    got = [tuple(r) for r in cleaning.fill_review_text(df).collect()]
+    assert got == [("No Title", ""), ("t", "No Message")]
+
+
+def test_seller_matrix_top_keeps_worst(spark):
+    view = spark.createDataFrame(
+        [("o1", "s1", "X", 5, 0), ("o2", "s2", "X", 1, 1), ("o3", "s3", "Y", 3, 0)],
+        "order_id string, seller_id string, seller_state string, review_score int, is_late int")
+    got = [(r.seller_id, r["rank"]) for r in measures.seller_risk_matrix(view, top=2).collect()]
+    assert sorted(got, key=lambda t: t[1]) == [("s2", 1), ("s3", 2)]
