@@ -28,7 +28,9 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str,
     """One row per key group with a column ``pNN`` per probability (null-free input)."""
     freq = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     cum = running_total(freq, [F.col(value).asc()], "_c", "_cum", tuple(keys))
-    sizes = freq.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    # The running count of a group's last value is the group's size; reading
+    # it from the checkpointed rows avoids another pass over the input.
+    sizes = cum.groupBy(*keys).agg(F.max("_cum").alias("_n"))
     targets = []
     for q in probs:
         pos = F.lit(1.0) + F.lit(float(q)) * (F.col("_n") - 1)
