@@ -30,6 +30,17 @@ def calendar_days(start: str, end: str) -> int:
     return (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
 
 
+def calendar_bounds(orders: DataFrame, ts: str = "order_purchase_timestamp") -> tuple[str, str]:
+    """First and last purchase date of the data, for a calendar that follows it.
+
+    One global min/max aggregation; only two dates reach the driver.
+    """
+    row = orders.agg(F.min(F.to_date(ts)).alias("lo"), F.max(F.to_date(ts)).alias("hi")).first()
+    if row["lo"] is None:
+        return CALENDAR_START, CALENDAR_END
+    return row["lo"].isoformat(), row["hi"].isoformat()
+
+
 def date_series(spark: SparkSession, start: str = CALENDAR_START,
                 end: str = CALENDAR_END) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included."""

@@ -21,10 +21,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "orderlens",
+def build_session(master: str | None = "local[*]", app_name: str = "orderlens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the jobs of this package."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session configured for the jobs of this package.
+
+    ``master=None`` leaves the choice to spark-submit or the cluster's defaults.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
