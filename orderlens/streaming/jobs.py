@@ -6,10 +6,12 @@ Exactly-once output comes from two mechanisms:
   only the files of committed batches, so a replayed batch is never read
   twice;
 * running aggregates are stateful (the state store lives in the checkpoint)
-  and emit the changed groups of each batch; every batch is appended to its
-  own ``batch_id=N`` folder and the current value of a group is its row in
-  the newest batch.  A replayed batch recomputes the same rows from the same
-  state version, so an extra copy in its folder changes no current value.
+  and emit their whole current table after each batch (complete mode; the
+  table has one row per calendar day and status, so it stays small).  Each
+  batch writes into its own ``batch_id=N/attempt=<id>`` folder, which Spark
+  marks with ``_SUCCESS`` only when complete; readers take one finished
+  attempt of the newest batch, so a read costs one small table however long
+  the stream has run, and a replayed batch never duplicates rows.
 
 No watermark is set: late rows (purchases long before their neighbours)
 must still count.  The aggregation state is one row per group (a calendar
@@ -18,6 +20,8 @@ day and status), so it grows with the calendar, not with the number of rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,7 @@ from orderlens.operators import cleaning
 from orderlens.operators.delivery import with_delivery_metrics
 from orderlens.schemas import RAW_SCHEMAS
 from orderlens.session import require_utc
+from orderlens.sources.tables import list_dirs, path_exists
 
 ALERT_COLUMNS = ("order_id", "clean_order_status", "order_estimated_delivery_date",
                  "order_delivered_customer_date", "delivery_variance_days")
@@ -56,21 +61,27 @@ def append_stream(df: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
 
 def aggregate_stream(df: DataFrame, keys: list[Column], aggs: list[Column], sink_dir: str,
                      checkpoint_dir: str) -> None:
-    """Maintain ``aggs`` per group; each batch writes its changed groups to batch_id=N."""
+    """Maintain ``aggs`` per group; each batch writes the full current table once."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{sink_dir}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(
+            f"{sink_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     grouped = df.groupBy(*keys).agg(*aggs)
-    _run(grouped.writeStream.outputMode("update").foreachBatch(write_batch)
+    _run(grouped.writeStream.outputMode("complete").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint_dir))
 
 
-def latest_groups(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
-    """The current value of each group: its row from the newest batch that changed it."""
-    stored = spark.read.parquet(sink_dir)
-    values = [c for c in stored.columns if c not in keys and c != "batch_id"]
-    newest = F.max_by(F.struct(*values), "batch_id").alias("v")
-    return stored.groupBy(*keys).agg(newest).select(*keys, *[f"v.{c}" for c in values])
+def latest_groups(spark: SparkSession, sink_dir: str, keys: list[str] | None = None
+                  ) -> DataFrame:
+    """The current table: one finished attempt of the newest batch."""
+    batches = sorted((int(n.split("=", 1)[1]) for n in list_dirs(spark, sink_dir)
+                      if n.startswith("batch_id=")), reverse=True)
+    for batch_id in batches:
+        folder = f"{sink_dir}/batch_id={batch_id}"
+        for attempt in sorted(list_dirs(spark, folder)):
+            if path_exists(spark, f"{folder}/{attempt}/_SUCCESS"):
+                return spark.read.parquet(f"{folder}/{attempt}")
+    raise FileNotFoundError(f"no finished batch under {sink_dir}")
 
 
 # -- the jobs -----------------------------------------------------------------
