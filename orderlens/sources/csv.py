@@ -20,9 +20,9 @@ _NULL_SENTINEL = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV: inner quotes doubled, line breaks kept inside quotes,
-    surrounding white space kept, null as an empty unquoted field."""
-    (df.write.mode("overwrite").option("header", True).option("quote", '"')
+    """Headered CSV into the new folder ``path``: inner quotes doubled, line breaks
+    kept inside quotes, surrounding white space kept, null as an empty unquoted field."""
+    (df.write.mode("errorifexists").option("header", True).option("quote", '"')
      .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
