@@ -535,3 +535,69 @@ WHERE zip_code_prefix IS NOT NULL
                               WHERE zip_code_prefix IS NOT NULL)
 GROUP BY 1, 2""")
 
+
+
+# -- estimate accuracy and review responsiveness ------------------------------
+
+VARIANCE_BUCKETS = (("early", None, -1), ("on_the_day", 0, 0), ("late_1_3", 1, 3),
+                    ("late_4_7", 4, 7), ("late_over_7", 8, None))
+
+
+def delivery_estimate_accuracy(fact: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Items per purchase month and seller state by how far delivery missed the estimate.
+
+    Buckets of delivery_variance_days: early (< 0), on the day (0), late by
+    1-3, 4-7 or more than 7 days, and undelivered (no delivery time).
+    """
+    v = F.col("delivery_variance_days")
+    counts = []
+    for name, lo, hi in VARIANCE_BUCKETS:
+        cond = v.isNotNull()
+        if lo is not None:
+            cond = cond & (v >= lo)
+        if hi is not None:
+            cond = cond & (v <= hi)
+        counts.append(F.count_if(cond).alias(name))
+    joined = fact.select("seller_id", "order_purchase_timestamp", "delivery_variance_days") \
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
+    return joined.groupBy(_month("order_purchase_timestamp").alias("month"), "seller_state").agg(
+        F.count(F.lit(1)).alias("items"), *counts, F.count_if(v.isNull()).alias("undelivered"))
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Per review creation month: reviews, mean and median hours from creation to answer,
+    and reviews answered before they were created (negative hours)."""
+    from orderlens.operators.quantiles import exact_quantiles
+    seconds = (F.unix_micros(F.col("review_answer_timestamp").cast("timestamp"))
+               - F.unix_micros(F.col("review_creation_date").cast("timestamp"))) / 3.6e9
+    timed = (reviews.select(_month("review_creation_date").alias("month"),
+                            seconds.alias("hours"))
+             .filter(F.col("hours").isNotNull()))
+    summary = timed.groupBy("month").agg(F.count(F.lit(1)).alias("reviews"),
+                                         F.avg("hours").alias("avg_hours"),
+                                         F.count_if(F.col("hours") < 0)
+                                         .alias("answered_before_created"))
+    median = exact_quantiles(timed.filter(F.col("month").isNotNull()), ["month"], "hours",
+                             (0.5,))
+    return (summary.join(median, summary["month"].eqNullSafe(median["month"]), "left")
+            .select(summary["month"], "reviews", "avg_hours",
+                    F.col("p50").alias("median_hours"), "answered_before_created"))
+
+
+DELIVERY_ESTIMATE_ACCURACY_SQL = _q(f"""SELECT {PURCHASE_MONTH.replace('order_purchase_timestamp',
+  'f.order_purchase_timestamp')} AS month, s.seller_state, count(*)::BIGINT AS items,
+  count(*) FILTER (WHERE delivery_variance_days < 0)::BIGINT AS early,
+  count(*) FILTER (WHERE delivery_variance_days = 0)::BIGINT AS on_the_day,
+  count(*) FILTER (WHERE delivery_variance_days BETWEEN 1 AND 3)::BIGINT AS late_1_3,
+  count(*) FILTER (WHERE delivery_variance_days BETWEEN 4 AND 7)::BIGINT AS late_4_7,
+  count(*) FILTER (WHERE delivery_variance_days >= 8)::BIGINT AS late_over_7,
+  count(*) FILTER (WHERE delivery_variance_days IS NULL)::BIGINT AS undelivered
+FROM fact_order_items f JOIN dim_sellers s ON f.seller_id = s.seller_id GROUP BY 1, 2""")
+
+REVIEW_RESPONSE_TIME_SQL = _q("""SELECT month, count(*)::BIGINT AS reviews, avg(hours) AS avg_hours,
+  CASE WHEN month IS NULL THEN NULL ELSE quantile_cont(hours, 0.5) END AS median_hours,
+  count(*) FILTER (WHERE hours < 0)::BIGINT AS answered_before_created
+FROM (SELECT CAST(date_trunc('month', review_creation_date) AS DATE) AS month,
+        (epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3.6e9 AS hours
+      FROM clean_order_reviews)
+WHERE hours IS NOT NULL GROUP BY 1""")

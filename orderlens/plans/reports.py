@@ -157,6 +157,15 @@ def route_risk(spark, raw_dir):
     return measures.route_risk(star.fact, star.dim_sellers, star.dim_customers, star.reviews)
 
 
+def delivery_estimate_accuracy(spark, raw_dir):
+    star = Star.from_raw(spark, raw_dir)
+    return measures.delivery_estimate_accuracy(star.fact, star.dim_sellers)
+
+
+def review_response_time(spark, raw_dir):
+    return measures.review_response_time(Star.from_raw(spark, raw_dir).reviews)
+
+
 def zip_geography_orphans(spark, raw_dir):
     star = Star.from_raw(spark, raw_dir)
     return measures.zip_geography_orphans(star.customers, star.sellers, star.dim_geography)
