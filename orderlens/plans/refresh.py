@@ -87,15 +87,20 @@ def validate_warehouse(built: dict[str, DataFrame], untyped: dict[str, DataFrame
     type checks count offending values.  Foreign-key orphans count against
     the fact.
     """
-    pk = constraints.check_primary_keys(built).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("v"))
-    nn = constraints.check_not_null(built).groupBy("table_name").agg(F.sum("nulls").alias("v"))
-    ct = constraints.check_column_types(untyped).groupBy("table_name").agg(
-        F.sum("violations").alias("v"))
-    fk = constraints.check_foreign_keys(built["fact_order_items"], built).agg(
-        F.count(F.lit(1)).alias("v")).select(F.lit("fact_order_items").alias("table_name"), "v")
-    totals = (pk.unionByName(nn).unionByName(ct).unionByName(fk)
-              .groupBy("table_name").agg(F.sum("v").alias("v")).collect())
+    checks = {
+        "keys": constraints.check_primary_keys(built).groupBy("table_name").agg(
+            F.count(F.lit(1)).alias("v")),
+        "nulls": constraints.check_not_null(built).groupBy("table_name").agg(
+            F.sum("nulls").alias("v")),
+        "types": constraints.check_column_types(untyped).groupBy("table_name").agg(
+            F.sum("violations").alias("v")),
+        "references": constraints.check_foreign_keys(built["fact_order_items"], built).agg(
+            F.count(F.lit(1)).alias("v")).select(F.lit("fact_order_items").alias("table_name"),
+                                                 "v"),
+    }
+    # Independent checks run as concurrent jobs; each returns one row per table.
+    results = run_concurrently({name: df.collect for name, df in checks.items()})
+    totals = [row for rows in results.values() for row in rows]
     out = {t: 0 for t in WAREHOUSE_TABLES}
     for row in totals:
         out[row["table_name"]] += int(row["v"] or 0)
