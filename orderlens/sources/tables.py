@@ -17,20 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system serving ``path`` and the path as a Hadoop object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the plain files directly inside ``folder`` (no recursion)."""
-    fs, hpath = _fs(spark, folder)
+    fs, hpath = hadoop_fs(spark, folder)
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
 
 
@@ -38,13 +39,13 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside ``folder``; empty if it does not exist."""
     if not path_exists(spark, folder):
         return []
-    fs, hpath = _fs(spark, folder)
+    fs, hpath = hadoop_fs(spark, folder)
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (names starting with '_' are ignored by readers)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     fs.create(hpath, True).close()
 
 

@@ -10,7 +10,7 @@ from orderlens.schemas import RAW_SCHEMAS
 from orderlens.session import new_run_dir
 from orderlens.sources import csv
 from orderlens.sources.raw import read_raw
-from orderlens.sources.tables import _fs, list_files
+from orderlens.sources.tables import hadoop_fs, list_files
 from orderlens.streaming import jobs
 from tests.helpers import assert_same_rows
 
@@ -36,7 +36,7 @@ def test_csv_folder_load_reads_only_csv_files(spark, small_dir):
     folder = f"{run}/landing"
     csv.write_csv(read_raw(spark, small_dir, "raw_sellers").coalesce(1), f"{run}/w")
     part = [n for n in list_files(spark, f"{run}/w") if n.endswith(".csv")][0]
-    fs, _ = _fs(spark, folder)
+    fs, _ = hadoop_fs(spark, folder)
     jvm = spark.sparkContext._jvm
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
     fs.rename(jvm.org.apache.hadoop.fs.Path(f"{run}/w/{part}"),
@@ -50,7 +50,7 @@ def test_csv_folder_load_reads_only_csv_files(spark, small_dir):
 def _arrive(spark, df, run, files=4):
     df.repartition(files).write.parquet(f"{run}/feed")
     names = sorted(n for n in list_files(spark, f"{run}/feed") if n.endswith(".parquet"))
-    fs, _ = _fs(spark, run)
+    fs, _ = hadoop_fs(spark, run)
     jvm = spark.sparkContext._jvm
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{run}/landing"))
 
