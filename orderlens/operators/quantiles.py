@@ -38,9 +38,10 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str,
             targets.append(F.struct(F.lit(_label(q)).alias("_q"), F.lit(side).alias("_side"),
                                     rank.cast("long").alias("_r"),
                                     (pos - F.floor(pos)).alias("_frac")))
+    # (groups x probabilities x 2) target ranks; with few groups adaptive
+    # execution broadcasts this table after measuring it.
     wanted = sizes.select(*keys, F.inline(F.array(*targets)))
-    # The target table holds (groups x probabilities x 2) rows.
-    hits = (cum.join(F.broadcast(wanted), keys)
+    hits = (cum.join(wanted, keys)
             .filter((F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))))
     picked = hits.groupBy(*keys, "_q").agg(
         F.max(F.when(F.col("_side") == "lo", F.col(value))).alias("_lo"),
