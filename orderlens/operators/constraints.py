@@ -142,10 +142,23 @@ fact_untyped AS (
         f"AS rows FROM fact_order_items f WHERE f.{col} IS NOT NULL AND f.{col} NOT IN "
         f"(SELECT {dcol} FROM {dim} WHERE {dcol} IS NOT NULL) GROUP BY f.{col}"
         for name, col, dim, dcol in FOREIGN_KEYS)
-    return (f"WITH {WAREHOUSE_CTES}\n{pk}", f"WITH {WAREHOUSE_CTES}\n{nn}",
-            f"WITH {WAREHOUSE_CTES}{untyped}\n" + "\nUNION ALL ".join(ct_parts),
-            f"WITH {WAREHOUSE_CTES}\n{fk}")
+    ct = "\nUNION ALL ".join(ct_parts)
+    return pk, nn, untyped, ct, fk
 
 
-(CHECK_PRIMARY_KEYS_SQL, CHECK_NOT_NULL_SQL, CHECK_COLUMN_TYPES_SQL,
- CHECK_FOREIGN_KEYS_SQL) = _sql_checks()
+_PK, _NN, _UNTYPED, _CT, _FK = _sql_checks()
+
+# Check bodies over the warehouse CTEs, for queries that combine them.
+CHECK_CTES = (f",\n{_UNTYPED[2:]},\npk_violations AS ({_PK}),\nnull_counts AS ({_NN}),"
+              f"\ntype_violations AS ({_CT}),\nfk_orphans AS ({_FK})")
+
+
+def _with_warehouse(body: str) -> str:
+    from orderlens.operators.warehouse import WAREHOUSE_CTES
+    return f"WITH {WAREHOUSE_CTES}\n{body}"
+
+
+CHECK_PRIMARY_KEYS_SQL = _with_warehouse(_PK)
+CHECK_NOT_NULL_SQL = _with_warehouse(_NN)
+CHECK_COLUMN_TYPES_SQL = _with_warehouse(f"{_UNTYPED}\n{_CT}")
+CHECK_FOREIGN_KEYS_SQL = _with_warehouse(_FK)

@@ -116,3 +116,9 @@ SPARKLINE_LAST_POINT_SQL = (f"WITH {VIEW_CTES},\n{_TREND},\n{_COORDS},\n{_LAST}\
                             "SELECT * FROM last_point")
 SPARKLINE_POINTS_SQL = (f"WITH {VIEW_CTES},\n{_TREND},\n{_COORDS},\n{_POINTS}\n"
                         "SELECT * FROM points")
+SPARKLINE_SVG_BY_STATE_SQL = (
+    f"WITH {VIEW_CTES},\n{_TREND},\n{_COORDS},\n{_POINTS},\n{_LAST}\n"
+    "SELECT p.customer_state, p.points, l.x AS last_x, l.y AS last_y, "
+    f"printf('{SVG_TEMPLATE.replace('%23', '%%23').replace(chr(39), chr(39) * 2)}', "
+    "p.points, p.points, l.x, 50 - l.y) AS svg "
+    "FROM points p JOIN last_point l ON p.customer_state IS NOT DISTINCT FROM l.customer_state")

@@ -71,3 +71,14 @@ def read_fact_layout(spark: SparkSession, path: str, fact_schema: StructType) ->
 
 def partition_report(stored: DataFrame) -> DataFrame:
     return stored.groupBy("purchase_month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _partition_report_sql() -> str:
+    from orderlens.operators.warehouse import WAREHOUSE_CTES
+    return f"""WITH {WAREHOUSE_CTES}
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, count(*)::BIGINT AS rows
+FROM fact_order_items GROUP BY 1"""
+
+
+# DuckDB text of the partition report of the laid-out fact.
+FACT_LAYOUT_WRITE_SQL = _partition_report_sql()

@@ -218,3 +218,63 @@ def raw_to_dashboard_refresh(spark: SparkSession, source_dir: str, root: str) ->
 def current_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_current(spark, root, ANALYTICS, name) for name in WAREHOUSE_TABLES
             if current_version(spark, root, ANALYTICS, name)}
+
+
+# ---------------------------------------------------------------------------
+# DuckDB text of the reports of the load chain, over views named like the raw
+# tables: what a clean run must report.
+
+def _staging_report_sql() -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{stg}' AS staging_table, 'loaded' AS status, count(*)::BIGINT AS rows "
+        f"FROM {raw}" for raw, stg in STAGING_MANIFEST)
+
+
+def _warehouse_report_sql() -> str:
+    from orderlens.operators.constraints import CHECK_CTES
+    from orderlens.operators.warehouse import WAREHOUSE_CTES
+    sizes = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, {i} AS ord, count(*)::BIGINT AS rows "
+                                f"FROM {t}" for i, t in enumerate(WAREHOUSE_TABLES))
+    return f"""WITH {WAREHOUSE_CTES}{CHECK_CTES},
+sizes AS ({sizes}),
+per_table AS (
+  SELECT table_name, count(*) AS v FROM pk_violations GROUP BY 1
+  UNION ALL SELECT table_name, sum(nulls) FROM null_counts GROUP BY 1
+  UNION ALL SELECT table_name, sum(violations) FROM type_violations GROUP BY 1
+  UNION ALL SELECT 'fact_order_items', count(*) FROM fk_orphans),
+totals AS (SELECT s.table_name, s.ord, s.rows, coalesce(sum(p.v), 0)::BIGINT AS violations
+           FROM sizes s LEFT JOIN per_table p ON s.table_name = p.table_name
+           GROUP BY s.table_name, s.ord, s.rows)
+SELECT table_name, rows, violations,
+  CASE WHEN (SELECT sum(violations) FROM totals) = 0 THEN 'published' ELSE 'rejected' END
+    AS status
+FROM totals ORDER BY ord"""
+
+
+def _view_counts_sql() -> str:
+    from orderlens.operators.views import VIEW_CTES
+    return f"WITH {VIEW_CTES}\n" + "\nUNION ALL ".join(
+        f"SELECT '{v}' AS view_name, count(*)::BIGINT AS rows FROM {v}" for v in VIEW_SQL)
+
+
+def _headline_sql() -> str:
+    from orderlens.operators.views import VIEW_CTES
+    return f"""WITH {VIEW_CTES}
+SELECT (SELECT CAST(sum(total_item_value) AS DECIMAL(20,2)) FROM vw_executive_overview)
+         AS total_revenue,
+       (SELECT count(DISTINCT order_id)::BIGINT FROM vw_executive_overview) AS orders,
+       (SELECT 1.0 - avg(is_late) FROM vw_executive_overview) AS on_time_rate,
+       (SELECT avg(seller_processing_days) FROM vw_bottleneck_analysis) AS avg_processing_days,
+       (SELECT avg(carrier_transit_days) FROM vw_bottleneck_analysis) AS avg_transit_days,
+       (SELECT avg(review_score) FILTER (WHERE is_late = 1)
+               - avg(review_score) FILTER (WHERE is_late = 0) FROM vw_customer_sentiment)
+         AS late_penalty,
+       (SELECT coalesce(count(*) FILTER (WHERE review_score IN (1, 2))
+               / nullif(count(review_score), 0), 0.0) FROM vw_customer_sentiment)
+         AS negative_review_rate"""
+
+
+STAGING_INGEST_SQL = _staging_report_sql()
+WAREHOUSE_REFRESH_SQL = _warehouse_report_sql()
+VIEW_PUBLISH_SQL = _view_counts_sql()
+RAW_TO_DASHBOARD_REFRESH_SQL = _headline_sql()
