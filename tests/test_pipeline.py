@@ -92,3 +92,18 @@ def test_fact_layout_partitions_by_month(spark, small_dir):
     plan = stored.filter(F.col("purchase_month") == month)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(purchase_month" in plan
+
+
+def test_views_follow_a_later_publish(spark, small_dir):
+    root = new_run_dir(spark, "test-follow")
+    refresh.staging_ingest(spark, small_dir, root)
+    refresh.warehouse_refresh(spark, root)
+    before = {r.view_name: r.rows for r in refresh.view_publish(spark).collect()}
+    fact = read_current(spark, root, "analytics", "fact_order_items")
+    kept = fact.filter(F.col("is_late") == 0)
+    from orderlens.sources.tables import publish_version, write_version
+    path, _ = write_version(kept, root, "analytics", "fact_order_items", f"zz-{uuid.uuid4().hex}")
+    publish_version(spark, root, "analytics", "fact_order_items", path)
+    after = spark.table("analytics.vw_executive_overview").count()
+    late = fact.filter(F.col("is_late") == 1).count()
+    assert late > 0 and after == before["vw_executive_overview"] - late
