@@ -21,6 +21,29 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per task: input splits and post-shuffle partitions both aim here,
+# small enough to sort and aggregate in executor memory without heavy spills.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Partition settings for a given input size and cluster core count.
+
+    Shuffles start with enough partitions for about 256 MiB each (at least
+    two waves of the cluster's cores) and adaptive execution coalesces the
+    small ones; scans split files into 256 MiB pieces.  For 100 TB on 8,000
+    cores this gives about 400,000 initial shuffle partitions.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def build_session(master: str | None = "local[*]", app_name: str = "orderlens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs of this package.

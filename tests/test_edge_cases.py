@@ -251,3 +251,11 @@ def test_seller_matrix_top_keeps_worst(spark):
         "order_id string, seller_id string, seller_state string, review_score int, is_late int")
     got = [(r.seller_id, r["rank"]) for r in measures.seller_risk_matrix(view, top=2).collect()]
     assert sorted(got, key=lambda t: t[1]) == [("s2", 1), ("s3", 2)]
+
+
+def test_sized_conf_scales_with_input():
+    from orderlens.session import sized_conf
+    small = sized_conf(10 * 2**20, 8)
+    big = sized_conf(100 * 2**40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
