@@ -23,12 +23,13 @@ def running_total(df: DataFrame, order: list[Column], weight: Column | str, name
     Rows are taken in ``order`` (restarting per ``partition_by`` group);
     ``order`` must break every tie.  Partition columns must not be null.
     """
-    spark = df.sparkSession
-    shared_root(spark)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shared_root(df.sparkSession)
     keys = [*[F.col(c).asc() for c in partition_by], *order]
     w = F.col(weight) if isinstance(weight, str) else weight
-    ranged = (df.withColumn("_w", w).repartitionByRange(parts, *keys)
+    # No fixed partition count: adaptive execution merges adjacent small
+    # ranges, which keeps them ordered, so a small input is not cut into
+    # thousands of tiny checkpoint files on a large cluster.
+    ranged = (df.withColumn("_w", w).repartitionByRange(*keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))

@@ -36,8 +36,7 @@ def write_table_layout(df: DataFrame, path: str, partition_by: tuple[str, ...] =
     bucketing only in the catalog), so joins on those keys skip a shuffle.
     """
     keys = [*partition_by, *sort_by]
-    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    laid = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) if keys else df
+    laid = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
     writer = (laid.write.mode("errorifexists")
               .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
     if partition_by:
