@@ -46,8 +46,27 @@ def read_raw_stream(spark: SparkSession, table: str, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
+# State partitions of a running aggregate; fixed for the life of its checkpoint.
+STATE_PARTITIONS = 32
+
+
+def _run(writer, spark: SparkSession | None = None, partitions: int | None = None) -> None:
+    """Run until the available input is processed.
+
+    A stateful query takes its state partition count from the session when
+    it first starts and keeps it for the checkpoint's life, so it is set
+    explicitly: a calendar-sized state needs a few partitions, not the
+    hundreds of thousands a large batch shuffle uses.
+    """
+    if spark is not None and partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+    else:
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -60,7 +79,7 @@ def append_stream(df: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
 
 
 def aggregate_stream(df: DataFrame, keys: list[Column], aggs: list[Column], sink_dir: str,
-                     checkpoint_dir: str) -> None:
+                     checkpoint_dir: str, state_partitions: int = STATE_PARTITIONS) -> None:
     """Maintain ``aggs`` per group; each batch writes the full current table once."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(
@@ -68,7 +87,7 @@ def aggregate_stream(df: DataFrame, keys: list[Column], aggs: list[Column], sink
 
     grouped = df.groupBy(*keys).agg(*aggs)
     _run(grouped.writeStream.outputMode("complete").foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint_dir))
+         .option("checkpointLocation", checkpoint_dir), df.sparkSession, state_partitions)
 
 
 def latest_groups(spark: SparkSession, sink_dir: str, keys: list[str] | None = None
