@@ -1,7 +1,7 @@
 """Column expressions shared by the cleaning rules, builders and measures.
 
 Each Spark expression has a twin ``*_sql`` helper that writes the same rule as
-DuckDB SQL text; the reference queries used by the tests are built from them.
+DuckDB SQL text; the DuckDB queries the tests compare against are built from them.
 """
 
 from orderlens.functions.durations import (actual_delivery_days, carrier_transit_days,
