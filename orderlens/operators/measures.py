@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from orderlens.functions.durations import DELIVERED
-from orderlens.operators.views import VIEW_CTES
+from orderlens.operators.views import VIEW_CTES, sentiment_weights
 
 REVENUE = DecimalType(20, 2)
 
@@ -238,54 +238,65 @@ def volume_vs_delivery(bottleneck: DataFrame,
 
 
 # -- sentiment view -----------------------------------------------------------
+# Sentiment measures weigh each review by its order's item count.  They take
+# either the pair view or its weighted form (``views.sentiment_summary``),
+# which gives the same numbers without expanding orders into item x review
+# pairs.
 
-def _negative(score: Column) -> Column:
-    return score.isin(1, 2)
+def _ratio(num: Column, den: Column) -> Column:
+    return F.try_divide(num.cast("double"), den)
 
 
 def negative_review_rate(sentiment: DataFrame, by: tuple[str, ...] = ("seller_state",)
                          ) -> DataFrame:
     """Share of 1- and 2-star scores among scored rows; 0 when a group has no scores."""
-    score = F.col("review_score")
-    return (sentiment.groupBy(*by).agg(F.count(score).alias("scored"),
-                                       F.count_if(_negative(score)).alias("negative"))
-            .withColumn("rate", F.coalesce(F.try_divide(F.col("negative").cast("double"),
-                                                        F.col("scored")), F.lit(0.0))))
+    w = sentiment_weights(sentiment)
+    return (w.groupBy(*by).agg(F.sum("scored").cast("long").alias("scored"),
+                               F.sum("negative").cast("long").alias("negative"))
+            .withColumn("rate", F.coalesce(_ratio(F.col("negative"), F.col("scored")),
+                                           F.lit(0.0))))
 
 
 def late_review_penalty(sentiment: DataFrame,
                         by: tuple[str, ...] = ("product_category_name_english",)) -> DataFrame:
     """Mean score of late rows, of other rows, and late minus other (negative is a penalty)."""
-    score = F.col("review_score")
+    w = sentiment_weights(sentiment)
     late = F.col("is_late") == 1
     on_time = F.col("is_late") == 0
-    return (sentiment.groupBy(*by).agg(
-        F.count(F.when(late, score)).alias("late_rows"),
-        F.count(F.when(on_time, score)).alias("on_time_rows"),
-        F.avg(F.when(late, score)).alias("late_score"),
-        F.avg(F.when(on_time, score)).alias("on_time_score"))
+
+    def part(cond: Column, column: str) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(column))), F.lit(0))
+
+    return (w.groupBy(*by).agg(
+        part(late, "scored").cast("long").alias("late_rows"),
+        part(on_time, "scored").cast("long").alias("on_time_rows"),
+        _ratio(part(late, "score_sum"), part(late, "scored")).alias("late_score"),
+        _ratio(part(on_time, "score_sum"), part(on_time, "scored")).alias("on_time_score"))
         .withColumn("penalty", F.col("late_score") - F.col("on_time_score")))
 
 
 def review_by_delivery_variance(sentiment: DataFrame) -> DataFrame:
     """Rows, scored rows and mean score for each delivery variance day."""
-    return sentiment.groupBy("delivery_variance_days").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("review_score").alias("scored"),
-        F.avg("review_score").alias("avg_score"))
+    w = sentiment_weights(sentiment)
+    return w.groupBy("delivery_variance_days").agg(
+        F.sum("pair_rows").cast("long").alias("rows"),
+        F.sum("scored").cast("long").alias("scored"),
+        _ratio(F.sum("score_sum"), F.sum("scored")).alias("avg_score"))
 
 
 def seller_sentiment(sentiment: DataFrame, min_orders: int = 1) -> DataFrame:
     """Per (seller, state): distinct orders, mean score, late rate and negative rate."""
-    score = F.col("review_score")
-    per_order = per_order_rollup(sentiment, ["seller_id", "seller_state"], {
-        "score_sum": F.sum(score), "scored": F.count(score),
-        "negative": F.count_if(_negative(score)), "late": F.sum("is_late")})
+    w = sentiment_weights(sentiment)
+    per_order = per_order_rollup(w, ["seller_id", "seller_state"], {
+        "score_sum": F.sum("score_sum"), "scored": F.sum("scored"),
+        "negative": F.sum("negative"), "pairs": F.sum("pair_rows"),
+        "late": F.sum(F.col("is_late") * F.col("pair_rows"))})
     return (per_order.groupBy("seller_id", "seller_state").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.try_divide(F.sum("score_sum").cast("double"), F.sum("scored")).alias("avg_score"),
-        (F.sum("late") / F.sum("_rows")).alias("late_rate"),
-        F.coalesce(F.try_divide(F.sum("negative").cast("double"), F.sum("scored")),
-                   F.lit(0.0)).alias("negative_rate"))
+        _ratio(F.sum("score_sum"), F.sum("scored")).alias("avg_score"),
+        _ratio(F.sum("late"), F.sum("pairs")).alias("late_rate"),
+        F.coalesce(_ratio(F.sum("negative"), F.sum("scored")), F.lit(0.0))
+        .alias("negative_rate"))
         .filter(F.col("orders") >= min_orders))
 
 
@@ -335,13 +346,17 @@ def bottleneck_review_impact(fact: DataFrame, reviews: DataFrame, products: Data
 
 
 def review_fanout_audit(fact: DataFrame, reviews: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Orders with several reviews: items, reviews, sentiment rows and distinct review ids."""
+    """Orders with several reviews: items, reviews, sentiment rows and distinct review ids.
+
+    ``sentiment`` is the pair view or its weighted summary.
+    """
     items = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
     multi = (reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("reviews"),
                                              F.count_distinct("review_id")
                                              .alias("distinct_review_ids"))
              .filter(F.col("reviews") >= 2))
-    fanout = sentiment.groupBy("order_id").agg(F.count(F.lit(1)).alias("sentiment_rows"))
+    fanout = sentiment_weights(sentiment).groupBy("order_id").agg(
+        F.sum("pair_rows").alias("sentiment_rows"))
     return (multi.join(items, "order_id").join(fanout, "order_id", "left")
             .select("order_id", "items", "reviews",
                     F.coalesce("sentiment_rows", F.lit(0)).cast("bigint").alias("sentiment_rows"),

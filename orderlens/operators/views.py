@@ -58,6 +58,52 @@ def customer_sentiment(fact: DataFrame, reviews: DataFrame, sellers: DataFrame,
             .select(*SENTIMENT_COLUMNS))
 
 
+SUMMARY_COLUMNS = ("order_id", "clean_order_status", "actual_delivery_days",
+                   "delivery_variance_days", "is_late", "seller_id", "seller_state",
+                   "product_category_name_english", "pair_rows", "scored", "score_sum",
+                   "negative")
+
+
+def _review_totals(score) -> list:
+    return [F.count(F.lit(1)).cast("long").alias("pair_rows"),
+            F.count(score).cast("long").alias("scored"),
+            F.sum(score).cast("long").alias("score_sum"),
+            F.count_if(score.isin(1, 2)).cast("long").alias("negative")]
+
+
+def sentiment_summary(fact: DataFrame, reviews: DataFrame, sellers: DataFrame,
+                      products: DataFrame) -> DataFrame:
+    """The sentiment view in weighted form, without pairing items with reviews.
+
+    Reviews are first reduced to one row per order (review rows, scored
+    rows, score sum, negative scores); each fact row of a reviewed order
+    then carries its order's totals.  Every sentiment measure is a weighted
+    sum over item x review pairs, so it comes out the same as over the pair
+    view, while an order with many items and many reviews is never expanded
+    into all of its pairs.
+    """
+    per_order = reviews.groupBy("order_id").agg(*_review_totals(F.col("review_score")))
+    return (fact.select("order_id", "clean_order_status", "actual_delivery_days",
+                        "delivery_variance_days", "is_late", "seller_id", "product_id")
+            .join(per_order, "order_id")
+            .join(sellers.select("seller_id", "seller_state"), "seller_id")
+            .join(products.select("product_id", "product_category_name_english"), "product_id")
+            .select(*SUMMARY_COLUMNS))
+
+
+def sentiment_weights(view: DataFrame) -> DataFrame:
+    """Pair-view rows (possibly filtered) in the weighted form of ``sentiment_summary``."""
+    if "pair_rows" in view.columns:
+        return view
+    score = F.col("review_score")
+    return view.select(
+        *[c for c in view.columns if c != "review_score"],
+        F.lit(1).cast("long").alias("pair_rows"),
+        F.when(score.isNotNull(), 1).otherwise(0).cast("long").alias("scored"),
+        F.coalesce(score, F.lit(0)).cast("long").alias("score_sum"),
+        F.when(score.isin(1, 2), 1).otherwise(0).cast("long").alias("negative"))
+
+
 def cross_view_filter(source: DataFrame, predicate: Column, target: DataFrame,
                       on: str = "order_id") -> DataFrame:
     """Rows of ``target`` whose key occurs in a ``source`` row passing ``predicate``.

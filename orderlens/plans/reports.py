@@ -174,19 +174,20 @@ def zip_geography_orphans(spark, raw_dir):
 # -- sentiment measures ---------------------------------------------------------
 
 def negative_review_rate(spark, raw_dir):
-    return measures.negative_review_rate(Star.from_raw(spark, raw_dir).sentiment)
+    return measures.negative_review_rate(Star.from_raw(spark, raw_dir).sentiment_summary)
 
 
 def late_review_penalty(spark, raw_dir):
-    return measures.late_review_penalty(Star.from_raw(spark, raw_dir).sentiment)
+    return measures.late_review_penalty(Star.from_raw(spark, raw_dir).sentiment_summary)
 
 
 def review_by_delivery_variance(spark, raw_dir):
-    return measures.review_by_delivery_variance(Star.from_raw(spark, raw_dir).sentiment)
+    return measures.review_by_delivery_variance(Star.from_raw(spark, raw_dir).sentiment_summary)
 
 
 def seller_risk_matrix(spark, raw_dir, min_orders: int = 1):
-    return measures.seller_risk_matrix(Star.from_raw(spark, raw_dir).sentiment, min_orders)
+    return measures.seller_risk_matrix(Star.from_raw(spark, raw_dir).sentiment_summary,
+                                       min_orders)
 
 
 def bottleneck_review_impact(spark, raw_dir):
@@ -196,7 +197,7 @@ def bottleneck_review_impact(spark, raw_dir):
 
 def review_fanout_audit(spark, raw_dir):
     star = Star.from_raw(spark, raw_dir)
-    return measures.review_fanout_audit(star.fact, star.reviews, star.sentiment)
+    return measures.review_fanout_audit(star.fact, star.reviews, star.sentiment_summary)
 
 
 # -- integrity checks -----------------------------------------------------------

@@ -134,3 +134,9 @@ class Star:
     def sentiment(self) -> DataFrame:
         return views.customer_sentiment(self.fact, self.reviews, self.dim_sellers,
                                         self.dim_products)
+
+    @cached_property
+    def sentiment_summary(self) -> DataFrame:
+        """The sentiment view's measures' input without item x review pairs."""
+        return views.sentiment_summary(self.fact, self.reviews, self.dim_sellers,
+                                       self.dim_products)

@@ -55,3 +55,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<order_id:string,price:double,freight_value:double>" in plan
     assert "review" not in plan
+
+
+def test_sentiment_measures_equal_on_pairs_and_summary(spark, odd_dir):
+    star = Star.from_raw(spark, odd_dir)
+    for measure in (measures.negative_review_rate, measures.late_review_penalty,
+                    measures.review_by_delivery_variance, measures.seller_sentiment):
+        assert_same_rows(measure(star.sentiment_summary).collect(),
+                         measure(star.sentiment).collect(), measure.__name__)
