@@ -321,28 +321,49 @@ def bottleneck_review_impact(fact: DataFrame, reviews: DataFrame, products: Data
                              ) -> DataFrame:
     """Correlation and slope of review score against each fulfilment driver.
 
-    One global aggregation computes every driver at once (partial aggregates
-    per task, one small final merge); the single result row is then turned
-    into one row per driver, so every driver is always reported.
+    The statistics are over item x review pairs of an order, but pairs are
+    never formed: reviews are reduced to per-order totals (scored count k,
+    sum and sum of squares of scores, lowest and highest score) and each
+    item's driver value x is weighted by its order's k.  A first aggregation
+    gives each driver's pair count and means; a second sums the centred
+    products.  Constant columns are detected from their extremes, so a
+    constant driver or score gives null exactly as the definition requires.
+    Every driver is always reported.
     """
-    joined = (fact.select("order_id", "product_id", "seller_processing_days",
-                          "carrier_transit_days")
-              .join(reviews.select("order_id", "review_score"), "order_id")
-              .join(products.select("product_id", "product_weight_g", "product_volume_cm3"),
-                    "product_id"))
     score = F.col("review_score").cast("double")
-    aggs, rows = [], []
-    for i, driver in enumerate(BOTTLENECK_DRIVERS):
-        x = F.col(driver).cast("double")
-        ok = score.isNotNull() & x.isNotNull()
-        if driver.startswith("product_"):
-            ok = ok & (x > 0)
-        xp, yp = F.when(ok, x), F.when(ok, score)
-        aggs += [F.count_if(ok).alias(f"n{i}"), pearson(xp, yp).alias(f"r{i}"),
-                 F.regr_slope(yp, xp).alias(f"s{i}")]
-        rows.append(F.struct(F.lit(driver).alias("driver"), F.col(f"n{i}").alias("n"),
-                             F.col(f"r{i}").alias("r"), F.col(f"s{i}").alias("slope")))
-    return joined.agg(*aggs).select(F.inline(F.array(*rows)))
+    per_order = (reviews.filter(score.isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("double").alias("k"), F.sum(score).alias("s1"),
+        F.sum(score * score).alias("s2"), F.min(score).alias("lo_y"),
+        F.max(score).alias("hi_y")))
+    items = (fact.select("order_id", "product_id", "seller_processing_days",
+                         "carrier_transit_days")
+             .join(per_order, "order_id")
+             .join(products.select("product_id", "product_weight_g", "product_volume_cm3"),
+                   "product_id"))
+    long = items.select("k", "s1", "s2", "lo_y", "hi_y", F.inline(F.array(*[
+        F.struct(F.lit(d).alias("driver"),
+                 (F.when(F.col(d) > 0, F.col(d)) if d.startswith("product_") else F.col(d))
+                 .cast("double").alias("x")) for d in BOTTLENECK_DRIVERS])))
+    long = long.filter(F.col("x").isNotNull())
+    means = long.groupBy("driver").agg(
+        F.sum("k").alias("n"), (F.sum(F.col("k") * F.col("x")) / F.sum("k")).alias("mx"),
+        (F.sum("s1") / F.sum("k")).alias("my"),
+        (F.min("x") == F.max("x")).alias("x_const"),
+        (F.min("lo_y") == F.max("hi_y")).alias("y_const"))
+    dx = F.col("x") - F.col("mx")
+    sums = long.join(means, "driver").groupBy("driver", "n", "x_const", "y_const").agg(
+        F.sum(F.col("k") * dx * dx).alias("sxx"),
+        F.sum(dx * (F.col("s1") - F.col("k") * F.col("my"))).alias("sxy"),
+        F.sum(F.col("s2") - 2 * F.col("my") * F.col("s1")
+              + F.col("k") * F.col("my") * F.col("my")).alias("syy"))
+    usable = (F.col("n") >= 2) & ~F.col("x_const")
+    drivers = fact.sparkSession.createDataFrame([(d,) for d in BOTTLENECK_DRIVERS],
+                                                "driver string")
+    return drivers.join(sums, "driver", "left").select(
+        "driver", F.coalesce(F.col("n"), F.lit(0.0)).cast("long").alias("n"),
+        F.when(usable & ~F.col("y_const"),
+               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"),
+        F.when(usable, F.col("sxy") / F.col("sxx")).alias("slope"))
 
 
 def review_fanout_audit(fact: DataFrame, reviews: DataFrame, sentiment: DataFrame) -> DataFrame:

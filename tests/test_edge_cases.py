@@ -259,3 +259,26 @@ def test_sized_conf_scales_with_input():
     big = sized_conf(100 * 2**40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+
+
+def test_bottleneck_impact_edges(spark):
+    fact = spark.createDataFrame(
+        [("o1", "p1", 2, 5), ("o1", "p2", 2, 7), ("o2", "p1", 2, None)],
+        "order_id string, product_id string, seller_processing_days int, "
+        "carrier_transit_days int")
+    reviews = spark.createDataFrame([("o1", 1), ("o1", 3), ("o2", 5), ("o3", 4)],
+                                    "order_id string, review_score int")
+    products = spark.createDataFrame(
+        [("p1", Decimal("0.00"), Decimal("10.00")), ("p2", Decimal("0.00"), Decimal("10.00"))],
+        "product_id string, product_weight_g decimal(10,2), product_volume_cm3 decimal(10,2)")
+    got = {r.driver: r for r in measures.bottleneck_review_impact(fact, reviews, products).collect()}
+    assert set(got) == set(measures.BOTTLENECK_DRIVERS)
+    # Processing days are constant (2) over 5 pairs: no correlation, no slope.
+    assert (got["seller_processing_days"].n, got["seller_processing_days"].r,
+            got["seller_processing_days"].slope) == (5, None, None)
+    # Transit 5 and 7 each paired with scores 1 and 3: x varies, y independent of x.
+    t = got["carrier_transit_days"]
+    assert t.n == 4 and abs(t.r) < 1e-12 and abs(t.slope) < 1e-12
+    # Weight 0 means unmeasured: no pairs at all.
+    assert (got["product_weight_g"].n, got["product_weight_g"].r) == (0, None)
+    assert got["product_volume_cm3"].r is None and got["product_volume_cm3"].n == 5
