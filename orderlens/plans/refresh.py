@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, constraints
+from orderlens.operators import cleaning, constraints, views
 from orderlens.operators.warehouse import CALENDAR_END, CALENDAR_START, final_types
 from orderlens.plans.star import Star
 from orderlens.schemas import (RAW_SCHEMAS, STAGING_MANIFEST, WAREHOUSE_TABLES)
@@ -184,11 +184,19 @@ def dashboard_headline(spark: SparkSession) -> DataFrame:
     bn = spark.table(f"{ANALYTICS}.vw_bottleneck_analysis").agg(
         F.avg("seller_processing_days").alias("avg_processing_days"),
         F.avg("carrier_transit_days").alias("avg_transit_days"))
-    score = F.col("review_score")
-    se = spark.table(f"{ANALYTICS}.vw_customer_sentiment").agg(
-        (F.avg(F.when(F.col("is_late") == 1, score))
-         - F.avg(F.when(F.col("is_late") == 0, score))).alias("late_penalty"),
-        F.coalesce(F.try_divide(F.count_if(score.isin(1, 2)).cast("double"), F.count(score)),
+    # Sentiment figures from per-order review totals: the same values as over
+    # the item x review view, without forming the pairs.
+    summary = views.sentiment_summary(spark.table(f"{ANALYTICS}.fact_order_items"),
+                                      spark.table(f"{STAGING}.stg_order_reviews"),
+                                      spark.table(f"{ANALYTICS}.dim_sellers"),
+                                      spark.table(f"{ANALYTICS}.dim_products"))
+    late, on_time = F.col("is_late") == 1, F.col("is_late") == 0
+    se = summary.agg(
+        (F.try_divide(F.sum(F.when(late, F.col("score_sum"))).cast("double"),
+                      F.sum(F.when(late, F.col("scored"))))
+         - F.try_divide(F.sum(F.when(on_time, F.col("score_sum"))).cast("double"),
+                        F.sum(F.when(on_time, F.col("scored"))))).alias("late_penalty"),
+        F.coalesce(F.try_divide(F.sum("negative").cast("double"), F.sum("scored")),
                    F.lit(0.0)).alias("negative_review_rate"))
     # Three single-row aggregates stacked and folded into one row.
     cols = ex.columns + bn.columns + se.columns
