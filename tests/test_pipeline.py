@@ -107,3 +107,24 @@ def test_views_follow_a_later_publish(spark, small_dir):
     after = spark.table("analytics.vw_executive_overview").count()
     late = fact.filter(F.col("is_late") == 1).count()
     assert late > 0 and after == before["vw_executive_overview"] - late
+
+
+def test_bucketed_layout_joins_without_shuffle(spark, small_dir):
+    from orderlens.plans.layout import write_table_layout
+    fact = Star.from_raw(spark, small_dir).fact.select("order_id", "seller_id", "price")
+    root = new_run_dir(spark, "test-bucket")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS layout_test LOCATION '{root}/db'")
+    write_table_layout(fact, f"{root}/left", sort_by=("seller_id",), buckets=4,
+                       table="layout_test.left_side")
+    write_table_layout(fact, f"{root}/right", sort_by=("seller_id",), buckets=4,
+                       table="layout_test.right_side")
+    left, right = spark.table("layout_test.left_side"), spark.table("layout_test.right_side")
+    assert left.count() == fact.count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = left.groupBy("seller_id").count().join(
+            right.groupBy("seller_id").count().withColumnRenamed("count", "n"), "seller_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in plan
