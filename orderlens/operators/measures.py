@@ -55,9 +55,10 @@ def state_monthly_revenue(executive: DataFrame) -> DataFrame:
     )
 
 
-def total_revenue(executive: DataFrame) -> DataFrame:
-    """Revenue and items per (year, quarter) plus one overall row with both null."""
-    return executive.groupingSets([["year", "quarter"], []], "year", "quarter").agg(
+def total_revenue(executive: DataFrame, by: tuple[str, ...] = ("year", "quarter")
+                  ) -> DataFrame:
+    """Revenue and items per group plus one overall row with the group columns null."""
+    return executive.groupingSets([list(by), []], *by).agg(
         _revenue().alias("revenue"), F.count(F.lit(1)).alias("items"))
 
 
@@ -185,16 +186,19 @@ def avg_carrier_transit_time(bottleneck: DataFrame, by: tuple[str, ...] = ()) ->
 
 
 def phase_targets(bottleneck: DataFrame, processing_target: float = 3.0,
-                  transit_target: float = 7.0) -> DataFrame:
-    """Mean processing and transit days against their targets (met when strictly below)."""
-    means = bottleneck.agg(F.avg("seller_processing_days").alias("p"),
-                           F.avg("carrier_transit_days").alias("t"))
+                  transit_target: float = 7.0, by: tuple[str, ...] = ()) -> DataFrame:
+    """Mean processing and transit days against their targets (met when strictly below).
+
+    Two rows overall, or two rows per group of ``by``.
+    """
+    means = bottleneck.groupBy(*by).agg(F.avg("seller_processing_days").alias("p"),
+                                        F.avg("carrier_transit_days").alias("t"))
     rows = F.array(
         F.struct(F.lit("seller_processing").alias("phase"), F.col("p").alias("days"),
                  F.lit(float(processing_target)).alias("target")),
         F.struct(F.lit("carrier_transit").alias("phase"), F.col("t").alias("days"),
                  F.lit(float(transit_target)).alias("target")))
-    return means.select(F.inline(rows)).withColumn("met", F.col("days") < F.col("target"))
+    return means.select(*by, F.inline(rows)).withColumn("met", F.col("days") < F.col("target"))
 
 
 def waterfall_days(bottleneck: DataFrame, steps: tuple[int, ...] = (1, 2, 3),

@@ -282,3 +282,19 @@ def test_bottleneck_impact_edges(spark):
     # Weight 0 means unmeasured: no pairs at all.
     assert (got["product_weight_g"].n, got["product_weight_g"].r) == (0, None)
     assert got["product_volume_cm3"].r is None and got["product_volume_cm3"].n == 5
+
+
+def test_grouped_targets_and_revenue(spark):
+    view = spark.createDataFrame([("A", 2, 9), ("A", 4, 5), ("B", None, None)],
+                                 "seller_state string, seller_processing_days int, "
+                                 "carrier_transit_days int")
+    got = sorted(tuple(r) for r in measures.phase_targets(view, by=("seller_state",)).collect())
+    assert got == [("A", "carrier_transit", 7.0, 7.0, False),
+                   ("A", "seller_processing", 3.0, 3.0, False),
+                   ("B", "carrier_transit", None, 7.0, None),
+                   ("B", "seller_processing", None, 3.0, None)]
+    ex = spark.createDataFrame([("X", Decimal("1.50")), ("X", Decimal("2.25")), ("Y", Decimal("1.00"))],
+                               "customer_state string, total_item_value decimal(10,2)")
+    rev = sorted(((r.customer_state or ""), r.revenue, r["items"])
+                 for r in measures.total_revenue(ex, by=("customer_state",)).collect())
+    assert rev == [("", Decimal("4.75"), 3), ("X", Decimal("3.75"), 2), ("Y", Decimal("1.00"), 1)]
