@@ -59,6 +59,14 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark).option("inferSchema", True).csv(path)
 
 
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a headered CSV export: typed and bound by header name with ``schema``,
+    otherwise with types inferred from the text."""
+    if schema is None:
+        return read_csv_inferred(spark, path)
+    return read_csv_typed(spark, path, schema)
+
+
 def load_csv_folder(spark: SparkSession, folder: str, register: bool = True) -> DataFrame:
     """Load every ``*.csv`` file directly in ``folder`` as a table named by its stem.
 

@@ -82,3 +82,15 @@ def test_orders_stream_with_restart_equals_batch(spark, odd_dir):
     alerts = metrics.filter("is_late = 1").select(*jobs.ALERT_COLUMNS)
     assert_same_rows(jobs.read_appended(spark, f"{run}/alerts").collect(), alerts.collect(),
                      "alerts")
+
+
+def test_csv_scan_typed_or_inferred(spark, small_dir):
+    run = new_run_dir(spark, "test-scan")
+    payments = read_raw(spark, small_dir, "raw_order_payments")
+    csv.write_csv(payments, f"{run}/export")
+    typed = csv.csv_scan(spark, f"{run}/export", RAW_SCHEMAS["raw_order_payments"])
+    assert typed.schema == RAW_SCHEMAS["raw_order_payments"]
+    assert_same_rows(typed.collect(), payments.collect(), "typed")
+    inferred = csv.csv_scan(spark, f"{run}/export")
+    assert dict(inferred.dtypes)["payment_installments"] == "int"
+    assert inferred.count() == payments.count()
