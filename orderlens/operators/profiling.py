@@ -15,7 +15,8 @@ from orderlens.functions.durations import CANCELED, DELIVERED
 from orderlens.functions.parse import parse_number, parse_timestamp
 from orderlens.functions.text import strip_ws
 from orderlens.operators.cleaning import ORDER_TIMESTAMPS
-from orderlens.operators.quantiles import approx_quantiles, exact_quantiles
+from orderlens.operators.quantiles import (approx_quantiles, counted_values, exact_quantiles,
+                                          moments_from_counts)
 from orderlens.operators.ranking import rank_rows
 from orderlens.schemas import PHYSICAL_MEASURES, PRODUCT_MEASURES
 
@@ -203,12 +204,17 @@ def describe_numeric(spark: SparkSession, tables: dict[str, DataFrame],
     """Count, mean, sample deviation, min, quartiles and max of every numeric column."""
     values = numeric_values(tables, text_numbers)
     keys = ["table_name", "column_name"]
-    moments = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    quantile = exact_quantiles if exact else approx_quantiles
-    qs = quantile(values, keys, "value", QUARTILES)
+    if exact:
+        # One scan of the input: everything else reads the compact counts.
+        freq = counted_values(values, keys, "value")
+        moments = moments_from_counts(freq, keys, "value")
+        qs = exact_quantiles(freq, keys, "value", QUARTILES, counted=True)
+    else:
+        moments = values.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
+            F.max("value").alias("max"))
+        qs = approx_quantiles(values, keys, "value", QUARTILES)
     every = spark.createDataFrame(numeric_columns(tables, text_numbers),
                                   "table_name string, column_name string")
     return (every.join(moments, keys, "left").join(qs, keys, "left")

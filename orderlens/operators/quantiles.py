@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import running_total
+from orderlens.session import shared_root
 
 # Rank error of the approximate sketch is 1 / APPROX_ACCURACY of the count.
 APPROX_ACCURACY = 10_000
@@ -23,10 +24,45 @@ def _label(q: float) -> str:
     return f"p{round(q * 100):02d}"
 
 
+def counted_values(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """(keys, value, _c) with _c the number of input rows holding the value.
+
+    Checkpointed, so the range sampling, the running count and any moments
+    computed from it read this compact table instead of scanning the input
+    again.
+    """
+    shared_root(values.sparkSession)
+    return (values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+            .checkpoint(eager=True))
+
+
+def moments_from_counts(freq: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """count, mean, sample standard deviation, min and max from (value, count) pairs.
+
+    Two passes over the compact table: the means first, then the centred sum
+    of squares, which keeps the deviation accurate when the mean is large.
+    """
+    v, c = F.col(value), F.col("_c")
+    first = (freq.groupBy(*keys).agg(F.sum(c).alias("count"), (F.sum(c * v) / F.sum(c)).alias("_mean"),
+                                     F.min(v).alias("min"), F.max(v).alias("max"))
+             # A constant column has exactly its value as mean (and deviation 0).
+             .withColumn("mean", F.when(F.col("min") == F.col("max"), F.col("min"))
+                         .otherwise(F.col("_mean"))).drop("_mean"))
+    spread = (freq.join(first.select(*keys, "mean"), keys).groupBy(*keys)
+              .agg(F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_m2")))
+    return first.join(spread, keys).select(
+        *keys, F.col("count").cast("long").alias("count"), "mean",
+        F.when(F.col("count") >= 2, F.sqrt(F.col("_m2") / (F.col("count") - 1))).alias("stddev"),
+        "min", "max")
+
+
 def exact_quantiles(values: DataFrame, keys: list[str], value: str,
-                    probs: tuple[float, ...]) -> DataFrame:
-    """One row per key group with a column ``pNN`` per probability (null-free input)."""
-    freq = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+                    probs: tuple[float, ...], counted: bool = False) -> DataFrame:
+    """One row per key group with a column ``pNN`` per probability (null-free input).
+
+    With ``counted=True`` the input is already the output of ``counted_values``.
+    """
+    freq = values if counted else counted_values(values, keys, value)
     cum = running_total(freq, [F.col(value).asc()], "_c", "_cum", tuple(keys))
     # The running count of a group's last value is the group's size; reading
     # it from the checkpointed rows avoids another pass over the input.
