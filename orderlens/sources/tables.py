@@ -116,7 +116,7 @@ def publish_version(spark: SparkSession, root: str, schema: str, table: str, pat
     register_table(spark, schema, table, path, columns)
 
 
-def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+def run_concurrently(tasks: dict, workers: int = 8) -> dict:
     """Run independent Spark actions from several driver threads; returns their results.
 
     Small tables then share the cluster instead of queueing one job at a time.
