@@ -23,94 +23,176 @@ def _cleaned(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return cleaning.clean_table(table, RawTables(spark, raw_dir).table(table))
 
 
-def clean_orders(spark, raw_dir): return _cleaned(spark, raw_dir, "raw_orders")
-def clean_order_items(spark, raw_dir): return _cleaned(spark, raw_dir, "raw_order_items")
-def clean_order_payments(spark, raw_dir): return _cleaned(spark, raw_dir, "raw_order_payments")
-def clean_order_reviews(spark, raw_dir): return _cleaned(spark, raw_dir, "raw_order_reviews")
-def clean_customers(spark, raw_dir): return _cleaned(spark, raw_dir, "raw_customers")
-def clean_products(spark, raw_dir): return _cleaned(spark, raw_dir, "raw_products")
-def clean_sellers(spark, raw_dir): return _cleaned(spark, raw_dir, "raw_sellers")
-def clean_geolocation(spark, raw_dir): return _cleaned(spark, raw_dir, "raw_geolocation")
+def clean_orders(spark, raw_dir):
+    """Raw orders with trimmed text and parsed milestone timestamps."""
+    return _cleaned(spark, raw_dir, "raw_orders")
+
+
+def clean_order_items(spark, raw_dir):
+    """Raw items with a parsed limit date and two-decimal money."""
+    return _cleaned(spark, raw_dir, "raw_order_items")
+
+
+def clean_order_payments(spark, raw_dir):
+    """Raw payments with trimmed text and two-decimal values."""
+    return _cleaned(spark, raw_dir, "raw_order_payments")
+
+
+def clean_order_reviews(spark, raw_dir):
+    """Raw reviews with placeholders for missing comments and parsed dates."""
+    return _cleaned(spark, raw_dir, "raw_order_reviews")
+
+
+def clean_customers(spark, raw_dir):
+    """Raw customers with trimmed text and five-character zip prefixes."""
+    return _cleaned(spark, raw_dir, "raw_customers")
+
+
+def clean_products(spark, raw_dir):
+    """Raw products with 'unknown' categories and numeric measures (0 when unreadable)."""
+    return _cleaned(spark, raw_dir, "raw_products")
+
+
+def clean_sellers(spark, raw_dir):
+    """Raw sellers with trimmed text and five-character zip prefixes."""
+    return _cleaned(spark, raw_dir, "raw_sellers")
+
+
+def clean_geolocation(spark, raw_dir):
+    """Raw geocodes with trimmed text and five-character zip prefixes."""
+    return _cleaned(spark, raw_dir, "raw_geolocation")
 
 
 def clean_category_translation(spark, raw_dir):
+    """The category translation lookup with trimmed text."""
     return _cleaned(spark, raw_dir, "raw_category_translation")
 
 
 # -- order grain ----------------------------------------------------------------
 
 def order_delivery_metrics(spark, raw_dir):
+    """Per order: anomaly label, phase durations, variance and late flag."""
     return delivery.order_delivery_metrics(Star.from_raw(spark, raw_dir).orders)
 
 
 def status_anomaly_counts(spark, raw_dir):
+    """Orders delivered without a time and orders canceled yet delivered."""
     return delivery.status_anomaly_counts(order_delivery_metrics(spark, raw_dir))
 
 
 # -- warehouse and views --------------------------------------------------------
 
-def dim_customers(spark, raw_dir): return Star.from_raw(spark, raw_dir).dim_customers
-def dim_products(spark, raw_dir): return Star.from_raw(spark, raw_dir).dim_products
-def dim_sellers(spark, raw_dir): return Star.from_raw(spark, raw_dir).dim_sellers
-def dim_geography(spark, raw_dir): return Star.from_raw(spark, raw_dir).dim_geography
-def dim_payments(spark, raw_dir): return Star.from_raw(spark, raw_dir).dim_payments
-def dim_date(spark, raw_dir): return Star.from_raw(spark, raw_dir).dim_date
-def fact_order_items(spark, raw_dir): return Star.from_raw(spark, raw_dir).fact
-def vw_executive_overview(spark, raw_dir): return Star.from_raw(spark, raw_dir).executive
-def vw_bottleneck_analysis(spark, raw_dir): return Star.from_raw(spark, raw_dir).bottleneck
-def vw_customer_sentiment(spark, raw_dir): return Star.from_raw(spark, raw_dir).sentiment
+def dim_customers(spark, raw_dir):
+    """The person dimension: one city and state per customer_unique_id."""
+    return Star.from_raw(spark, raw_dir).dim_customers
+
+
+def dim_products(spark, raw_dir):
+    """The product dimension: English category, weight and volume."""
+    return Star.from_raw(spark, raw_dir).dim_products
+
+
+def dim_sellers(spark, raw_dir):
+    """The seller dimension: distinct id, city and state combinations."""
+    return Star.from_raw(spark, raw_dir).dim_sellers
+
+
+def dim_geography(spark, raw_dir):
+    """The zip dimension: mean coordinates and greatest state and city."""
+    return Star.from_raw(spark, raw_dir).dim_geography
+
+
+def dim_payments(spark, raw_dir):
+    """The payment dimension: a typed projection of the payments."""
+    return Star.from_raw(spark, raw_dir).dim_payments
+
+
+def dim_date(spark, raw_dir):
+    """The calendar dimension for the configured date range."""
+    return Star.from_raw(spark, raw_dir).dim_date
+
+
+def fact_order_items(spark, raw_dir):
+    """The order-item fact with money and delivery metrics."""
+    return Star.from_raw(spark, raw_dir).fact
+
+
+def vw_executive_overview(spark, raw_dir):
+    """Fact rows with calendar attributes and the buyer's city and state."""
+    return Star.from_raw(spark, raw_dir).executive
+
+
+def vw_bottleneck_analysis(spark, raw_dir):
+    """Fact rows with category, weight, volume and seller state."""
+    return Star.from_raw(spark, raw_dir).bottleneck
+
+
+def vw_customer_sentiment(spark, raw_dir):
+    """Fact rows paired with every review of their order."""
+    return Star.from_raw(spark, raw_dir).sentiment
 
 
 def cross_view_filter(spark, raw_dir, min_transit_days: int = 7):
     """Sentiment rows of orders with a bottleneck row whose transit exceeds the threshold."""
     star = Star.from_raw(spark, raw_dir)
-    return views.cross_view_filter(star.bottleneck, F.col("carrier_transit_days") > min_transit_days,
-                                   star.sentiment)
+    slow = F.col("carrier_transit_days") > min_transit_days
+    return views.cross_view_filter(star.bottleneck, slow, star.sentiment)
 
 
 # -- executive measures ---------------------------------------------------------
 
 def state_monthly_revenue(spark, raw_dir):
+    """Revenue, orders, items and on-time rate per customer state and month."""
     return measures.state_monthly_revenue(Star.from_raw(spark, raw_dir).executive)
 
 
 def total_revenue(spark, raw_dir):
+    """Revenue and items per year and quarter, plus the overall total."""
     return measures.total_revenue(Star.from_raw(spark, raw_dir).executive)
 
 
 def monthly_order_volume(spark, raw_dir):
+    """Distinct orders per calendar month."""
     return measures.monthly_order_volume(Star.from_raw(spark, raw_dir).executive)
 
 
 def approx_monthly_order_volume(spark, raw_dir):
+    """Distinct orders per month and state from a sketch (within a few percent)."""
     return measures.approx_monthly_order_volume(Star.from_raw(spark, raw_dir).executive)
 
 
 def on_time_delivery_rate(spark, raw_dir):
+    """On-time share per customer state over all rows and delivered rows."""
     return measures.on_time_delivery_rate(Star.from_raw(spark, raw_dir).executive)
 
 
 def executive_kpi_cards(spark, raw_dir):
+    """Per year: revenue, orders, on-time rate, delivery days and buyer states."""
     return measures.executive_kpi_cards(Star.from_raw(spark, raw_dir).executive)
 
 
 def kpi_daily_trend(spark, raw_dir):
+    """Daily revenue per state with the lowest and highest day of the state."""
     return sparkline.kpi_daily_trend(Star.from_raw(spark, raw_dir).executive)
 
 
 def sparkline_coordinates(spark, raw_dir):
+    """Each state's daily revenue scaled into a 150 x 50 box."""
     return sparkline.sparkline_coordinates(kpi_daily_trend(spark, raw_dir))
 
 
 def sparkline_last_point(spark, raw_dir):
+    """The sparkline point of each state's latest day."""
     return sparkline.sparkline_last_point(sparkline_coordinates(spark, raw_dir))
 
 
 def sparkline_points(spark, raw_dir):
+    """Each state's polyline points in date order."""
     return sparkline.sparkline_points(sparkline_coordinates(spark, raw_dir))
 
 
 def sparkline_svg_by_state(spark, raw_dir):
+    """One SVG sparkline image address per customer state."""
     coords = sparkline_coordinates(spark, raw_dir)
     return sparkline.sparkline_svg(sparkline.sparkline_points(coords),
                                    sparkline.sparkline_last_point(coords))
@@ -119,54 +201,66 @@ def sparkline_svg_by_state(spark, raw_dir):
 # -- fulfilment measures --------------------------------------------------------
 
 def phase_durations_by_seller_state(spark, raw_dir):
+    """Mean processing and transit days per seller state."""
     return measures.phase_durations(Star.from_raw(spark, raw_dir).bottleneck)
 
 
 def phase_targets(spark, raw_dir):
+    """Mean processing and transit days against their 3- and 7-day targets."""
     return measures.phase_targets(Star.from_raw(spark, raw_dir).bottleneck)
 
 
 def waterfall_days(spark, raw_dir):
+    """Per category, the days of waterfall steps 1 (processing) and 2 (transit)."""
     return measures.waterfall_days(Star.from_raw(spark, raw_dir).bottleneck)
 
 
 def waterfall_cumulative(spark, raw_dir):
+    """Per category, where each waterfall bar starts and ends."""
     return measures.waterfall_cumulative(waterfall_days(spark, raw_dir))
 
 
 def volume_vs_delivery(spark, raw_dir):
+    """Per category, mean volume, weight and delivery days and their correlation."""
     return measures.volume_vs_delivery(Star.from_raw(spark, raw_dir).bottleneck)
 
 
 def category_monthly_trend(spark, raw_dir):
+    """Items, revenue, late rate and delivery days per category and month."""
     star = Star.from_raw(spark, raw_dir)
     return measures.category_monthly_trend(star.fact, star.dim_products)
 
 
 def seller_scorecard_monthly(spark, raw_dir):
+    """Items, orders, revenue, processing days and late rate per seller and month."""
     return measures.seller_scorecard_monthly(Star.from_raw(spark, raw_dir).fact)
 
 
 def payment_mix_by_month(spark, raw_dir):
+    """Payments, orders, value and instalments per payment type and month."""
     star = Star.from_raw(spark, raw_dir)
     return measures.payment_mix_by_month(star.dim_payments, star.orders)
 
 
 def route_risk(spark, raw_dir):
+    """Items, transit days, late rate and review score per seller -> customer state."""
     star = Star.from_raw(spark, raw_dir)
     return measures.route_risk(star.fact, star.dim_sellers, star.dim_customers, star.reviews)
 
 
 def delivery_estimate_accuracy(spark, raw_dir):
+    """Items per month and seller state by how far delivery missed the estimate."""
     star = Star.from_raw(spark, raw_dir)
     return measures.delivery_estimate_accuracy(star.fact, star.dim_sellers)
 
 
 def review_response_time(spark, raw_dir):
+    """Per review month, mean and median hours from creation to answer."""
     return measures.review_response_time(Star.from_raw(spark, raw_dir).reviews)
 
 
 def zip_geography_orphans(spark, raw_dir):
+    """Customer and seller zip prefixes without a geocode."""
     star = Star.from_raw(spark, raw_dir)
     return measures.zip_geography_orphans(star.customers, star.sellers, star.dim_geography)
 
@@ -174,28 +268,34 @@ def zip_geography_orphans(spark, raw_dir):
 # -- sentiment measures ---------------------------------------------------------
 
 def negative_review_rate(spark, raw_dir):
+    """Share of 1- and 2-star scores per seller state."""
     return measures.negative_review_rate(Star.from_raw(spark, raw_dir).sentiment_summary)
 
 
 def late_review_penalty(spark, raw_dir):
+    """Per category, mean score of late rows minus that of other rows."""
     return measures.late_review_penalty(Star.from_raw(spark, raw_dir).sentiment_summary)
 
 
 def review_by_delivery_variance(spark, raw_dir):
+    """Rows and mean score per delivery variance day."""
     return measures.review_by_delivery_variance(Star.from_raw(spark, raw_dir).sentiment_summary)
 
 
 def seller_risk_matrix(spark, raw_dir, min_orders: int = 1):
+    """Sellers ranked by mean review score, worst first, with late and negative rates."""
     return measures.seller_risk_matrix(Star.from_raw(spark, raw_dir).sentiment_summary,
                                        min_orders)
 
 
 def bottleneck_review_impact(spark, raw_dir):
+    """Correlation and slope of score against each fulfilment driver."""
     star = Star.from_raw(spark, raw_dir)
     return measures.bottleneck_review_impact(star.fact, star.reviews, star.dim_products)
 
 
 def review_fanout_audit(spark, raw_dir):
+    """Orders with several reviews: items, reviews and sentiment rows."""
     star = Star.from_raw(spark, raw_dir)
     return measures.review_fanout_audit(star.fact, star.reviews, star.sentiment_summary)
 
@@ -203,18 +303,22 @@ def review_fanout_audit(spark, raw_dir):
 # -- integrity checks -----------------------------------------------------------
 
 def check_primary_keys(spark, raw_dir):
+    """Repeated or null key values of the seven warehouse tables."""
     return constraints.check_primary_keys(Star.from_raw(spark, raw_dir).warehouse_tables())
 
 
 def check_not_null(spark, raw_dir):
+    """Null counts of the required warehouse columns."""
     return constraints.check_not_null(Star.from_raw(spark, raw_dir).warehouse_tables())
 
 
 def check_column_types(spark, raw_dir):
+    """Values over the declared lengths or outside decimal(10,2)."""
     return constraints.check_column_types(Star.from_raw(spark, raw_dir).untyped_warehouse_tables())
 
 
 def check_foreign_keys(spark, raw_dir):
+    """Fact key values without a row in their dimension."""
     tables = Star.from_raw(spark, raw_dir).warehouse_tables()
     return constraints.check_foreign_keys(tables["fact_order_items"], tables)
 
@@ -227,14 +331,17 @@ def _raw(spark, raw_dir) -> dict[str, DataFrame]:
 
 
 def preview_rows(spark, raw_dir, n: int = 5):
+    """The first ``n`` raw orders by order id, untouched."""
     return profiling.preview_rows(RawTables(spark, raw_dir).orders, "order_id", n)
 
 
 def schema_profile(spark, raw_dir):
+    """Type, non-null count and row count of every raw column."""
     return profiling.schema_profile(_raw(spark, raw_dir))
 
 
 def null_profile(spark, raw_dir):
+    """Missing values and missing rate of every raw column."""
     return profiling.null_profile(_raw(spark, raw_dir))
 
 
@@ -243,16 +350,19 @@ DESCRIBED_TABLES = ("raw_order_items", "raw_order_payments", "raw_order_reviews"
 
 
 def describe_numeric(spark, raw_dir, exact: bool = True):
+    """Count, mean, deviation, min, quartiles and max of every numeric raw column."""
     raw = RawTables(spark, raw_dir)
     tables = {name: raw.table(name) for name in DESCRIBED_TABLES}
     return profiling.describe_numeric(spark, tables, profiling.TEXT_NUMBER_COLUMNS, exact)
 
 
 def approx_describe_numeric(spark, raw_dir):
+    """Summary statistics of numeric raw columns with sketched quartiles."""
     return describe_numeric(spark, raw_dir, exact=False)
 
 
 def duplicate_key_count(spark, raw_dir):
+    """Rows beyond the first per expected key of the raw entity tables."""
     raw = RawTables(spark, raw_dir)
     return profiling.duplicate_key_count({
         "raw_customers": (raw.customers, "customer_id"), "raw_orders": (raw.orders, "order_id"),
@@ -261,10 +371,12 @@ def duplicate_key_count(spark, raw_dir):
 
 
 def duplicate_row_count(spark, raw_dir):
+    """Exact repeated rows in every raw table."""
     return profiling.duplicate_row_count(_raw(spark, raw_dir))
 
 
 def value_counts(spark, raw_dir):
+    """Frequency and rank of each order status and product category."""
     raw = RawTables(spark, raw_dir)
     from orderlens.functions.text import strip_ws
     return profiling.value_counts(
@@ -274,18 +386,22 @@ def value_counts(spark, raw_dir):
 
 
 def daily_order_volume(spark, raw_dir):
+    """Orders per purchase date."""
     return profiling.daily_order_volume(Star.from_raw(spark, raw_dir).orders)
 
 
 def order_date_gaps(spark, raw_dir):
+    """Days without orders between the first and last purchase."""
     return profiling.date_gaps(Star.from_raw(spark, raw_dir).orders)
 
 
 def status_null_crosstab(spark, raw_dir):
+    """Order status against missing carrier and delivery timestamps."""
     return profiling.status_null_crosstab(Star.from_raw(spark, raw_dir).orders)
 
 
 def review_chronology_violations(spark, raw_dir):
+    """Reviews answered before they were created."""
     reviews = Star.from_raw(spark, raw_dir).reviews
     return profiling.chronology_violations(reviews, "review_creation_date",
                                            "review_answer_timestamp").select(
@@ -293,24 +409,29 @@ def review_chronology_violations(spark, raw_dir):
 
 
 def products_missing_weight(spark, raw_dir):
+    """Products whose raw weight is missing."""
     products = RawTables(spark, raw_dir).products
     return profiling.rows_missing_value(products, "product_weight_g").select(
         "product_id", "product_category_name")
 
 
 def iqr_bounds(spark, raw_dir):
+    """Exact quartiles and outlier fences of the product measures."""
     return profiling.iqr_bounds(spark, RawTables(spark, raw_dir).products)
 
 
 def approx_iqr_bounds(spark, raw_dir):
+    """Sketched quartiles and outlier fences of the product measures."""
     return profiling.iqr_bounds(spark, RawTables(spark, raw_dir).products, exact=False)
 
 
 def iqr_outliers(spark, raw_dir):
+    """Product measure values strictly outside their fences."""
     return profiling.iqr_outliers(spark, RawTables(spark, raw_dir).products)
 
 
 def short_zip_audit(spark, raw_dir):
+    """Zip prefixes that lost leading zeros, per table."""
     raw = RawTables(spark, raw_dir)
     return profiling.short_zip_audit({
         "raw_customers": (raw.customers, "customer_zip_code_prefix"),
@@ -319,4 +440,5 @@ def short_zip_audit(spark, raw_dir):
 
 
 def eda_quality_audit(spark, raw_dir):
+    """The fixed list of data-quality findings behind the cleaning rules."""
     return profiling.quality_audit(_raw(spark, raw_dir))
