@@ -24,8 +24,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
+    catalog = tmp_path_factory.mktemp("catalog")
     session = build_session("local[4]", app_name="orderlens-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": str(checkpoints)})
+                            extra={"spark.checkpoint.dir": str(checkpoints),
+                                   "spark.sql.warehouse.dir": str(catalog)})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
