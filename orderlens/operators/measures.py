@@ -641,3 +641,36 @@ FROM (SELECT CAST(date_trunc('month', review_creation_date) AS DATE) AS month,
         (epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3.6e9 AS hours
       FROM clean_order_reviews)
 WHERE hours IS NOT NULL GROUP BY 1""")
+
+
+def payment_item_mismatch(items: DataFrame, payments: DataFrame,
+                          tolerance: str = "0.01") -> DataFrame:
+    """Orders whose payment total differs from their item total by more than ``tolerance``.
+
+    Both sides are first reduced to one total per order (partial sums per
+    task), so the outer join meets one row per order from each side; an
+    order missing on one side counts that side as 0.
+    """
+    item_totals = items.groupBy("order_id").agg(
+        F.sum(F.col("price") + F.col("freight_value")).cast(REVENUE).alias("item_total"))
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").cast(REVENUE)
+                                            .alias("payment_total"))
+    joined = item_totals.join(paid, "order_id", "full_outer").select(
+        "order_id", F.coalesce("item_total", F.lit(0).cast(REVENUE)).alias("item_total"),
+        F.coalesce("payment_total", F.lit(0).cast(REVENUE)).alias("payment_total"))
+    diff = (F.col("payment_total") - F.col("item_total")).cast(REVENUE)
+    return (joined.withColumn("difference", diff)
+            .filter(F.abs(F.col("difference")) > F.lit(tolerance).cast("decimal(20,2)")))
+
+
+PAYMENT_ITEM_MISMATCH_SQL = _q("""SELECT order_id, item_total, payment_total,
+  CAST(payment_total - item_total AS DECIMAL(20,2)) AS difference FROM (
+  SELECT coalesce(i.order_id, p.order_id) AS order_id,
+    coalesce(i.item_total, 0)::DECIMAL(20,2) AS item_total,
+    coalesce(p.payment_total, 0)::DECIMAL(20,2) AS payment_total
+  FROM (SELECT order_id, CAST(sum(price + freight_value) AS DECIMAL(20,2)) AS item_total
+        FROM clean_order_items GROUP BY 1) i
+  FULL OUTER JOIN (SELECT order_id, CAST(sum(payment_value) AS DECIMAL(20,2)) AS payment_total
+                   FROM clean_order_payments GROUP BY 1) p
+  ON i.order_id = p.order_id)
+WHERE abs(payment_total - item_total) > 0.01""")

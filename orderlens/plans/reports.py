@@ -259,6 +259,12 @@ def review_response_time(spark, raw_dir):
     return measures.review_response_time(Star.from_raw(spark, raw_dir).reviews)
 
 
+def payment_item_mismatch(spark, raw_dir):
+    """Orders whose payments and items (price plus freight) differ by more than a cent."""
+    star = Star.from_raw(spark, raw_dir)
+    return measures.payment_item_mismatch(star.items, star.payments)
+
+
 def zip_geography_orphans(spark, raw_dir):
     """Customer and seller zip prefixes without a geocode."""
     star = Star.from_raw(spark, raw_dir)
