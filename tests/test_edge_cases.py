@@ -298,3 +298,18 @@ def test_grouped_targets_and_revenue(spark):
     rev = sorted(((r.customer_state or ""), r.revenue, r["items"])
                  for r in measures.total_revenue(ex, by=("customer_state",)).collect())
     assert rev == [("", Decimal("4.75"), 3), ("X", Decimal("3.75"), 2), ("Y", Decimal("1.00"), 1)]
+
+
+def test_payment_item_mismatch_edges(spark):
+    items = spark.createDataFrame(
+        [("a", Decimal("10.00"), Decimal("2.00")), ("b", Decimal("5.00"), Decimal("0.00")),
+         ("c", Decimal("1.00"), Decimal("0.00")), ("d", Decimal("3.00"), Decimal("0.00"))],
+        "order_id string, price decimal(10,2), freight_value decimal(10,2)")
+    payments = spark.createDataFrame(
+        [("a", Decimal("12.00")), ("b", Decimal("5.01")), ("c", Decimal("1.50")),
+         ("e", Decimal("7.00"))], "order_id string, payment_value decimal(10,2)")
+    got = sorted(tuple(r) for r in measures.payment_item_mismatch(items, payments).collect())
+    # a matches, b is within a cent, c is paid 0.50 more, d has no payment, e has no items.
+    assert got == [("c", Decimal("1.00"), Decimal("1.50"), Decimal("0.50")),
+                   ("d", Decimal("3.00"), Decimal("0.00"), Decimal("-3.00")),
+                   ("e", Decimal("0.00"), Decimal("7.00"), Decimal("7.00"))]
