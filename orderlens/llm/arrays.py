@@ -14,7 +14,7 @@ WINDOW_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 
-LETTER, UPPER, DIGIT, SPACE, SYMBOL = 1, 2, 4, 8, 16
+LETTER, UPPER, DIGIT, SPACE, SYMBOL, STOP = 1, 2, 4, 8, 16, 32
 
 
 def _byte_kinds() -> np.ndarray:
@@ -23,6 +23,7 @@ def _byte_kinds() -> np.ndarray:
     kinds[ord("0"):ord("9") + 1] = DIGIT
     kinds[ord("a"):ord("z") + 1] = LETTER
     kinds[ord("A"):ord("Z") + 1] = LETTER | UPPER
+    kinds[[ord(c) for c in ".,;:'?()-"]] = STOP  # marks of ordinary prose
     kinds[128:] = LETTER  # bytes of characters outside ASCII
     return kinds
 

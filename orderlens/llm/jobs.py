@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm.embedding_dedup import embedding_components
 from orderlens.llm.exact_dedup import exact_duplicates
+from orderlens.llm.html_extraction import extract_pages
+from orderlens.llm.language_id import identify_languages
+from orderlens.llm.line_dedup import remove_repeated_lines
+from orderlens.llm.mixing import document_rates, fit_mixture
 from orderlens.llm.packing import pack_documents
+from orderlens.llm.quality import score_quality
 from orderlens.llm.simhash import simhash_components
 from orderlens.llm.token_counts import count_tokens
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
+# Share of each language in the mixture's words.
+LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.18, "fr": 0.18, "es": 0.14}
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -49,3 +57,29 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link embeddings with a cosine of 0.9 or more and keep one of each component."""
     return embedding_components(table(spark, data_dir, "embeddings"), least_cosine=0.9)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article text of every web page."""
+    return extract_pages(table(spark, data_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model learnt from the labelled ones."""
+    return score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every web page, with all documents as labelled texts."""
+    return identify_languages(table(spark, data_dir, "pages"), table(spark, data_dir, "documents"))
+
+
+def language_mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates that bring the languages to their target shares and keep every document at least once."""
+    docs = table(spark, data_dir, "documents")
+    return document_rates(docs, fit_mixture(docs, docs, LANGUAGE_WEIGHTS, least=1.0))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete passages of 50 words or more that an earlier document already has."""
+    return remove_repeated_lines(table(spark, data_dir, "documents"))
