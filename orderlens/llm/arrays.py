@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once: temporary arrays take some 60 times as much memory.
-WINDOW_BYTES = 2_000_000
+WINDOW_BYTES = 1_000_000
 
 # Multiplier of the rolling word hash; odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -87,8 +87,14 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, start: int,
     return np.searchsorted(bounds, first + start, side="right") - 1, hashes
 
 
-def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sum of the values between each pair of neighbouring bounds."""
-    total = np.zeros(len(values) + 1, dtype=np.int64)
-    np.cumsum(values, out=total[1:])
-    return total[bounds[1:]] - total[bounds[:-1]]
+def row_sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Number of set flags in each row."""
+    return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order, by sorting."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.arrays import (DIGIT, KINDS, SPACE, STOP, SYMBOL, UPPER, row_sums, text_bytes, windows,
-                                  word_hashes)
+from orderlens.llm.arrays import (DIGIT, KINDS, SPACE, STOP, SYMBOL, UPPER, distinct, row_sums, text_bytes,
+                                  windows, word_hashes)
 
 BUCKETS = 1 << 14
 FACTORS = 8
@@ -30,19 +30,19 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for start, end in windows(data):
         row, hashes = word_hashes(data, bounds, start, end)
         words += np.bincount(row, minlength=len(column))
-        seen.append(np.unique(row * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64)))
-    keys = np.unique(np.concatenate(seen)) if seen else np.zeros(0, np.int64)
+        seen.append(distinct(row * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64)))
+    keys = distinct(np.concatenate(seen)) if seen else np.zeros(0, np.int64)
     rows, buckets = keys // BUCKETS, keys % BUCKETS
 
     kinds = KINDS[data]
     size = np.maximum(np.diff(bounds), 1)
     share = [row_sums((kinds & kind) > 0, bounds) / size for kind in (UPPER, DIGIT, SPACE, STOP, SYMBOL)]
-    distinct = np.bincount(rows, minlength=len(column))
+    different = np.bincount(rows, minlength=len(column))
     lines = row_sums(data == ord("\n"), bounds) + 1
     statistics = np.stack([
         *share,
         np.minimum(share[4] * 10, 1),
-        distinct / np.maximum(np.minimum(words, BUCKETS), 1),
+        different / np.maximum(np.minimum(words, BUCKETS), 1),
         np.minimum(words / size * 5, 2),
         np.log1p(lines) / 10,
         np.log1p(size) / 20,

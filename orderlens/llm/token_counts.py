@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 512
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 # Ends of a chunk's pieces (places in the chunk) and the tokens up to each end.
 Encoded = tuple[np.ndarray, np.ndarray]
