@@ -17,6 +17,7 @@ from orderlens.llm.arrays import (DIGIT, KINDS, SPACE, STOP, SYMBOL, UPPER, dist
 BUCKETS = 1 << 14
 FACTORS = 8
 SAMPLE_ROWS = 10_000
+ROWS_AT_ONCE = 1_000
 STATISTICS = 10
 
 # A text with fewer words gives each no more weight than this many would have.
@@ -77,7 +78,9 @@ class FactorisationMachine:
         return score + (total ** 2 - squares).sum(axis=1) / 2, total, weight
 
     def probabilities(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.sums(*features(column))[0], -30, 30)))
+        scores = [self.sums(*features(column.slice(at, ROWS_AT_ONCE)))[0]
+                  for at in range(0, len(column), ROWS_AT_ONCE)]
+        return 1 / (1 + np.exp(-np.clip(np.concatenate(scores or [np.zeros(0)]), -30, 30)))
 
 
 def fit_machine(rows: np.ndarray, buckets: np.ndarray, statistics: np.ndarray, labels: np.ndarray,
