@@ -67,7 +67,7 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, id_col: str = "pag
     seen = (base.select("id", "url", "host", "declared", by_text("html").alias("text"))
             .withColumn("domain", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
             .withColumn("suffix", F.regexp_extract("host", r"([^.]+)$", 1)).checkpoint())
-    sums = F.array(*[F.sum(F.col("text")[n]) for n in range(len(names))])
+    sums = F.array(*[F.coalesce(F.sum(F.col("text")[n]), F.lit(0.0)) for n in range(len(names))])
     even = F.array(*[F.lit(1.0 / len(names))] * len(names))
     levels = seen.groupBy("host", "domain", "suffix", "declared").agg(sums.alias("text")).checkpoint()
 
