@@ -9,12 +9,12 @@ from orderlens.functions.durations import (actual_delivery_days, carrier_transit
                                            order_status_label, seller_processing_days,
                                            whole_days)
 from orderlens.functions.parse import (number_or_zero, parse_number, parse_timestamp,
-                                       product_volume, to_money, total_item_value)
+                                       to_money)
 from orderlens.functions.text import category_or_unknown, strip_ws, zip_prefix
 
 __all__ = [
     "actual_delivery_days", "carrier_transit_days", "category_or_unknown", "date_key",
     "delivery_variance_days", "is_late", "number_or_zero", "order_status_label",
-    "parse_number", "parse_timestamp", "product_volume", "seller_processing_days", "strip_ws",
-    "to_money", "total_item_value", "whole_days", "zip_prefix",
+    "parse_number", "parse_timestamp", "seller_processing_days", "strip_ws",
+    "to_money", "whole_days", "zip_prefix",
 ]

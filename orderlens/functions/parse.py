@@ -14,6 +14,8 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 MONEY = DecimalType(10, 2)
+# Holds amounts that a check still has to find too large.
+WIDE_MONEY = DecimalType(30, 2)
 
 
 def _text(c: Column | str, trimmed: bool) -> Column:
@@ -46,14 +48,12 @@ def to_money(c: Column | str) -> Column:
     return col.try_cast(MONEY)
 
 
-def product_volume(length: Column, height: Column, width: Column) -> Column:
-    """Package volume in cubic centimetres as money-style decimal(10,2)."""
-    return to_money(length * height * width)
-
-
-def total_item_value(price: Column, freight: Column) -> Column:
-    """Price plus freight, kept at two decimals."""
-    return to_money(price + freight)
+def amount(name: str, money: DecimalType = MONEY) -> Column:
+    """Like ``to_money`` for a column, but an amount too large for ``money`` is an error that names it."""
+    col, value = F.col(name), F.col(name).try_cast(money)
+    lost = value.isNull() & col.isNotNull() & ~F.isnan(col.cast("double"))
+    message = F.concat(F.lit(f"{name} doesn't fit {money.simpleString()}: "), col.cast("string"))
+    return F.when(lost, F.raise_error(message)).otherwise(value)
 
 
 def parse_timestamp_sql(expr: str) -> str:

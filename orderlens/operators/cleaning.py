@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DecimalType, StringType
 
-from orderlens.functions.parse import (number_or_zero, number_or_zero_sql, parse_timestamp,
-                                       parse_timestamp_sql, to_money, to_money_sql)
+from orderlens.functions.parse import (MONEY, amount, number_or_zero, number_or_zero_sql,
+                                       parse_timestamp, parse_timestamp_sql, to_money_sql)
 from orderlens.functions.text import (category_or_unknown, category_or_unknown_sql, strip_ws,
                                       strip_ws_sql, zip_prefix, zip_prefix_sql)
 from orderlens.schemas import PRODUCT_MEASURES, RAW_SCHEMAS
@@ -44,16 +44,6 @@ def _project(df: DataFrame, rules: dict[str, Column], table: str | None = None)
     return df.select(*cols)
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Strip leading and trailing white space from every string column."""
-    return _project(df, {})
-
-
-def coerce_timestamps(df: DataFrame, cols) -> DataFrame:
-    """Parse text timestamp columns; bad text becomes null."""
-    return df.withColumns({c: parse_timestamp(c) for c in cols})
-
-
 def _ts(name: str) -> Column:
     return parse_timestamp(strip_ws(name), trimmed=True)
 
@@ -68,14 +58,14 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return _project(raw, {c: _ts(c) for c in ORDER_TIMESTAMPS}, "raw_orders")
 
 
-def clean_order_items(raw: DataFrame) -> DataFrame:
+def clean_order_items(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
     return _project(raw, {"shipping_limit_date": _ts("shipping_limit_date"),
-                          "price": to_money("price"),
-                          "freight_value": to_money("freight_value")}, "raw_order_items")
+                          "price": amount("price", money),
+                          "freight_value": amount("freight_value", money)}, "raw_order_items")
 
 
-def clean_order_payments(raw: DataFrame) -> DataFrame:
-    return _project(raw, {"payment_value": to_money("payment_value")}, "raw_order_payments")
+def clean_order_payments(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
+    return _project(raw, {"payment_value": amount("payment_value", money)}, "raw_order_payments")
 
 
 def clean_order_reviews(raw: DataFrame) -> DataFrame:
@@ -125,9 +115,15 @@ CLEANERS = {
 }
 
 
-def clean_table(raw_name: str, df: DataFrame) -> DataFrame:
-    """Apply the cleaning rules registered for a raw table."""
-    return CLEANERS[raw_name](df)
+MONEY_TABLES = ("raw_order_items", "raw_order_payments")
+
+
+def clean_table(raw_name: str, df: DataFrame, money: DecimalType = MONEY) -> DataFrame:
+    """Apply the cleaning rules registered for a raw table.
+
+    An amount that doesn't fit ``money`` stops the job with an error naming its column.
+    """
+    return CLEANERS[raw_name](df, money) if raw_name in MONEY_TABLES else CLEANERS[raw_name](df)
 
 
 # ---------------------------------------------------------------------------

@@ -87,17 +87,16 @@ def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame],
                        references=FOREIGN_KEYS) -> DataFrame:
     """Fact key values with no row in their dimension, and the fact rows holding them.
 
-    Fact keys are counted first, so only distinct values meet the dimension.
+    All keys are unfolded from one reading of the fact and counted first, so
+    only distinct values meet the dimensions.
     """
-    parts = []
-    for fk, col, dim, dim_col in references:
-        held = (fact.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k"))
-                .agg(F.count(F.lit(1)).alias("rows")))
-        known = dims[dim].select(F.col(dim_col).alias("_k"))
-        parts.append(held.join(known, "_k", "left_anti")
-                     .select(F.lit(fk).alias("fk_name"), F.col("_k").cast("string")
-                             .alias("key_value"), "rows"))
-    return _union(parts)
+    keys = [F.struct(F.lit(fk).alias("fk_name"), F.col(col).cast("string").alias("key_value"))
+            for fk, col, _, _ in references]
+    held = (fact.select(_rows_of(keys)).filter("key_value IS NOT NULL")
+            .groupBy("fk_name", "key_value").agg(F.count(F.lit(1)).alias("rows")))
+    known = _union([dims[dim].select(F.lit(fk).alias("fk_name"), F.col(dim_col).cast("string").alias("key_value"))
+                    for fk, _, dim, dim_col in references])
+    return held.join(known, ["fk_name", "key_value"], "left_anti").select("fk_name", "key_value", "rows")
 
 
 # ---------------------------------------------------------------------------

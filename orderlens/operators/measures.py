@@ -88,13 +88,19 @@ def on_time_delivery_rate(executive: DataFrame, by: tuple[str, ...] = ("customer
 
 def executive_kpi_cards(executive: DataFrame) -> DataFrame:
     """Per year: revenue, orders, on-time rate, item-weighted delivery days, buyer states."""
-    return executive.groupBy("year").agg(
-        _revenue().alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-        (1.0 - F.avg("is_late")).alias("on_time_rate"),
-        F.avg("actual_delivery_days").alias("avg_delivery_days"),
-        F.count_distinct("customer_state").alias("customer_states"),
-    )
+    # An order has one buyer and so one state: states count orders, and years count states.
+    days = F.col("actual_delivery_days")
+    per_order = per_order_rollup(executive, ["year", "customer_state"], {
+        "revenue": F.sum("total_item_value"), "late": F.sum("is_late"), "judged": F.count("is_late"),
+        "days": F.sum(days), "delivered": F.count(days)})
+    totals = ("revenue", "late", "judged", "days", "delivered")
+    per_state = per_order.groupBy("year", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"), *[F.sum(c).alias(c) for c in totals])
+    return per_state.groupBy("year").agg(
+        _revenue("revenue").alias("revenue"), F.sum("orders").alias("orders"),
+        (1.0 - F.try_divide(F.sum("late"), F.sum("judged"))).alias("on_time_rate"),
+        F.try_divide(F.sum("days").cast("double"), F.sum("delivered")).alias("avg_delivery_days"),
+        F.count("customer_state").alias("customer_states"))
 
 
 # -- fact-grain reports -----------------------------------------------------
@@ -173,18 +179,6 @@ def phase_durations(bottleneck: DataFrame, by: tuple[str, ...] = ("seller_state"
     )
 
 
-def avg_seller_processing_time(bottleneck: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Mean approval-to-hand-off days, nulls ignored, per group (overall without ``by``)."""
-    return bottleneck.groupBy(*by).agg(F.avg("seller_processing_days")
-                                       .alias("avg_seller_processing_time"))
-
-
-def avg_carrier_transit_time(bottleneck: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Mean hand-off-to-delivery days, nulls ignored, per group (overall without ``by``)."""
-    return bottleneck.groupBy(*by).agg(F.avg("carrier_transit_days")
-                                       .alias("avg_carrier_transit_time"))
-
-
 def phase_targets(bottleneck: DataFrame, processing_target: float = 3.0,
                   transit_target: float = 7.0, by: tuple[str, ...] = ()) -> DataFrame:
     """Mean processing and transit days against their targets (met when strictly below).
@@ -355,7 +349,8 @@ def bottleneck_review_impact(fact: DataFrame, reviews: DataFrame, products: Data
         (F.min("x") == F.max("x")).alias("x_const"),
         (F.min("lo_y") == F.max("hi_y")).alias("y_const"))
     dx = F.col("x") - F.col("mx")
-    sums = long.join(means, "driver").groupBy("driver", "n", "x_const", "y_const").agg(
+    # One row for each driver: always small enough to send to every task.
+    sums = long.join(F.broadcast(means), "driver").groupBy("driver", "n", "x_const", "y_const").agg(
         F.sum(F.col("k") * dx * dx).alias("sxx"),
         F.sum(dx * (F.col("s1") - F.col("k") * F.col("my"))).alias("sxy"),
         F.sum(F.col("s2") - 2 * F.col("my") * F.col("s1")

@@ -164,45 +164,26 @@ def short_zip_audit(tables: dict[str, tuple[DataFrame, str]], width: int = 5) ->
 
 # -- numeric summaries --------------------------------------------------------
 
-def numeric_values(tables: dict[str, DataFrame], text_numbers: dict[str, tuple[str, ...]]
-                   ) -> DataFrame:
-    """Long (table_name, column_name, value) rows of every numeric column.
+def numeric_values(tables: dict[str, DataFrame], columns: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Long (table_name, column_name, value) rows of the given columns.
 
-    ``text_numbers`` names text columns read as numbers.  Null and NaN
-    values are left out.
+    Text columns are read as numbers.  Null and NaN values are left out.
     """
     parts = []
-    for name, df in tables.items():
-        cols = {}
-        for f in df.schema.fields:
-            if isinstance(f.dataType, NumericType):
-                cols[f.name] = F.col(f.name).cast("double")
-            elif f.name in text_numbers.get(name, ()) and isinstance(f.dataType, StringType):
-                cols[f.name] = parse_number(f.name)
-        if not cols:
-            continue
-        parts.append(df.select(_rows_of([
+    for name, wanted in columns.items():
+        kinds = {f.name: f.dataType for f in tables[name].schema.fields}
+        parts.append(tables[name].select(_rows_of([
             F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                     expr.alias("value")) for c, expr in cols.items()])))
+                     (parse_number(c) if isinstance(kinds[c], StringType)
+                      else F.col(c).cast("double")).alias("value")) for c in wanted])))
     values = _union(parts)
     return values.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def numeric_columns(tables: dict[str, DataFrame], text_numbers: dict[str, tuple[str, ...]]
-                    ) -> list[tuple[str, str]]:
-    out = []
-    for name, df in tables.items():
-        for f in df.schema.fields:
-            if isinstance(f.dataType, NumericType) or (
-                    f.name in text_numbers.get(name, ()) and isinstance(f.dataType, StringType)):
-                out.append((name, f.name))
-    return out
-
-
 def describe_numeric(spark: SparkSession, tables: dict[str, DataFrame],
-                     text_numbers: dict[str, tuple[str, ...]], exact: bool = True) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max of every numeric column."""
-    values = numeric_values(tables, text_numbers)
+                     columns: dict[str, tuple[str, ...]], exact: bool = True) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of each given column."""
+    values = numeric_values(tables, columns)
     keys = ["table_name", "column_name"]
     if exact:
         # One scan of the input: everything else reads the compact counts.
@@ -215,7 +196,7 @@ def describe_numeric(spark: SparkSession, tables: dict[str, DataFrame],
             F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
             F.max("value").alias("max"))
         qs = approx_quantiles(values, keys, "value", QUARTILES)
-    every = spark.createDataFrame(numeric_columns(tables, text_numbers),
+    every = spark.createDataFrame([(name, c) for name, wanted in columns.items() for c in wanted],
                                   "table_name string, column_name string")
     return (every.join(moments, keys, "left").join(qs, keys, "left")
             .select(*keys, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
@@ -325,7 +306,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-TEXT_NUMBER_COLUMNS = {"raw_products": PRODUCT_MEASURES}
+# Columns that measure something; ids and line numbers are left out.
+NUMERIC_COLUMNS = {
+    "raw_order_items": ("price", "freight_value"),
+    "raw_order_payments": ("payment_sequential", "payment_installments", "payment_value"),
+    "raw_order_reviews": ("review_score",),
+    "raw_geolocation": ("geolocation_lat", "geolocation_lng"),
+    "raw_products": PRODUCT_MEASURES,
+}
 
 
 # ---------------------------------------------------------------------------
@@ -360,19 +348,15 @@ def _null_profile_sql() -> str:
     return "\nUNION ALL ".join(parts)
 
 
-def _describe_sql(tables: tuple[str, ...]) -> str:
+def _describe_sql() -> str:
     from orderlens.functions.parse import parse_number_sql
     from orderlens.schemas import RAW_SCHEMAS
     parts = []
-    for table in tables:
-        for f in RAW_SCHEMAS[table].fields:
-            if isinstance(f.dataType, NumericType):
-                expr = f"CAST({f.name} AS DOUBLE)"
-            elif f.name in TEXT_NUMBER_COLUMNS.get(table, ()):
-                expr = parse_number_sql(f.name)
-            else:
-                continue
-            parts.append(f"""SELECT '{table}' AS table_name, '{f.name}' AS column_name,
+    for table, columns in NUMERIC_COLUMNS.items():
+        for name in columns:
+            text = isinstance(RAW_SCHEMAS[table][name].dataType, StringType)
+            expr = parse_number_sql(name) if text else f"CAST({name} AS DOUBLE)"
+            parts.append(f"""SELECT '{table}' AS table_name, '{name}' AS column_name,
   count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
   quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
   max(v) AS max
@@ -498,8 +482,7 @@ def _duplicate_keys_sql() -> str:
 PREVIEW_ROWS_SQL = "SELECT * FROM raw_orders ORDER BY order_id LIMIT 5"
 SCHEMA_PROFILE_SQL = _schema_profile_sql()
 NULL_PROFILE_SQL = _null_profile_sql()
-DESCRIBE_NUMERIC_SQL = _describe_sql(("raw_order_items", "raw_order_payments",
-                                      "raw_order_reviews", "raw_geolocation", "raw_products"))
+DESCRIBE_NUMERIC_SQL = _describe_sql()
 DUPLICATE_KEY_COUNT_SQL = _duplicate_keys_sql()
 DUPLICATE_ROW_COUNT_SQL = _duplicate_rows_sql()
 VALUE_COUNTS_SQL = _value_counts_sql()

@@ -48,7 +48,8 @@ def moments_from_counts(freq: DataFrame, keys: list[str], value: str) -> DataFra
              # A constant column has exactly its value as mean (and deviation 0).
              .withColumn("mean", F.when(F.col("min") == F.col("max"), F.col("min"))
                          .otherwise(F.col("_mean"))).drop("_mean"))
-    spread = (freq.join(first.select(*keys, "mean"), keys).groupBy(*keys)
+    # Groups are columns of tables here: few enough to send their means to every task.
+    spread = (freq.join(F.broadcast(first.select(*keys, "mean")), keys).groupBy(*keys)
               .agg(F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_m2")))
     return first.join(spread, keys).select(
         *keys, F.col("count").cast("long").alias("count"), "mean",
@@ -63,29 +64,20 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str,
     With ``counted=True`` the input is already the output of ``counted_values``.
     """
     freq = values if counted else counted_values(values, keys, value)
-    cum = running_total(freq, [F.col(value).asc()], "_c", "_cum", tuple(keys))
-    # The running count of a group's last value is the group's size; reading
-    # it from the checkpointed rows avoids another pass over the input.
-    sizes = cum.groupBy(*keys).agg(F.max("_cum").alias("_n"))
-    targets = []
+    # Every row learns its group's size along with its running count, so the
+    # rows at the wanted ranks are picked without a join on the few group keys.
+    cum = running_total(freq, [F.col(value).asc()], "_c", "_cum", tuple(keys), whole="_n")
+    picked = []
     for q in probs:
-        pos = F.lit(1.0) + F.lit(float(q)) * (F.col("_n") - 1)
-        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            targets.append(F.struct(F.lit(_label(q)).alias("_q"), F.lit(side).alias("_side"),
-                                    rank.cast("long").alias("_r"),
-                                    (pos - F.floor(pos)).alias("_frac")))
-    # (groups x probabilities x 2) target ranks; with few groups adaptive
-    # execution broadcasts this table after measuring it.
-    wanted = sizes.select(*keys, F.inline(F.array(*targets)))
-    hits = (cum.join(wanted, keys)
-            .filter((F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))))
-    picked = hits.groupBy(*keys, "_q").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col(value))).alias("_lo"),
-        F.max(F.when(F.col("_side") == "hi", F.col(value))).alias("_hi"),
-        F.max("_frac").alias("_frac"))
-    interp = F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))
-    return (picked.groupBy(*keys).pivot("_q", [_label(q) for q in probs])
-            .agg(F.first(interp)))
+        place = F.lit(1.0) + F.lit(float(q)) * (F.col("_n") - 1)
+        for side, rank in (("lo", F.floor(place)), ("hi", F.ceil(place))):
+            here = (F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum"))
+            picked.append(F.max(F.when(here, F.col(value))).alias(f"{_label(q)}_{side}"))
+        picked.append(F.max(place - F.floor(place)).alias(f"{_label(q)}_part"))
+    found = cum.groupBy(*keys).agg(*picked)
+    return found.select(*keys, *[
+        (F.col(f"{p}_lo") + F.col(f"{p}_part") * (F.col(f"{p}_hi") - F.col(f"{p}_lo"))).alias(p)
+        for p in map(_label, probs)])
 
 
 def approx_quantiles(values: DataFrame, keys: list[str], value: str,

@@ -17,11 +17,12 @@ from orderlens.session import shared_root
 
 
 def running_total(df: DataFrame, order: list[Column], weight: Column | str, name: str,
-                  partition_by: tuple[str, ...] = ()) -> DataFrame:
+                  partition_by: tuple[str, ...] = (), whole: str | None = None) -> DataFrame:
     """Add ``name`` = sum of ``weight`` over all rows up to and including this one.
 
     Rows are taken in ``order`` (restarting per ``partition_by`` group);
     ``order`` must break every tie.  Partition columns must not be null.
+    ``whole`` names a further column for the sum over all rows of the group.
     """
     shared_root(df.sparkSession)
     keys = [*[F.col(c).asc() for c in partition_by], *order]
@@ -37,7 +38,8 @@ def running_total(df: DataFrame, order: list[Column], weight: Column | str, name
     lower = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *partition_by,
-                            F.coalesce(F.sum("_t").over(lower), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_t").over(lower), F.lit(0)).alias("_offset"),
+                            *([F.sum("_t").over(Window.partitionBy(*partition_by)).alias(whole)] if whole else []))
     if not partition_by:
         offsets = F.broadcast(offsets)
     local = (Window.partitionBy("_pid", *partition_by).orderBy(*order)

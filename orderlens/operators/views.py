@@ -27,7 +27,7 @@ SENTIMENT_COLUMNS = ("order_id", "clean_order_status", "actual_delivery_days",
 
 def executive_overview(fact: DataFrame, calendar: DataFrame, customers: DataFrame) -> DataFrame:
     """Each fact row with its calendar attributes and the buyer's city and state."""
-    dates = F.broadcast(calendar.select("date_key", "date", "year", "quarter", "month_name"))
+    dates = calendar.select("date_key", "date", "year", "quarter", "month_name")
     people = customers.select("customer_unique_id", "customer_city", "customer_state")
     return (fact.join(dates, fact["purchase_date_key"] == dates["date_key"])
             .join(people, "customer_unique_id")

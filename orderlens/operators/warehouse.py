@@ -8,9 +8,7 @@ cross the network once.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.durations import date_key, date_key_sql
@@ -22,39 +20,37 @@ from orderlens.operators.delivery import (METRIC_COLUMNS, ORDER_METRICS_CTES,
 
 CALENDAR_START = "2016-01-01"
 CALENDAR_END = "2018-12-31"
-# A calendar longer than this is refused: it is broadcast to every join.
-MAX_CALENDAR_DAYS = 200_000
-
-
-def calendar_days(start: str, end: str) -> int:
-    return (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
 
 
-def calendar_bounds(orders: DataFrame, ts: str = "order_purchase_timestamp") -> tuple[str, str]:
-    """First and last purchase date of the data, for a calendar that follows it.
-
-    One global min/max aggregation; only two dates reach the driver.
-    """
-    row = orders.agg(F.min(F.to_date(ts)).alias("lo"), F.max(F.to_date(ts)).alias("hi")).first()
-    if row["lo"] is None:
-        return CALENDAR_START, CALENDAR_END
-    return row["lo"].isoformat(), row["hi"].isoformat()
+def days_between(bounds: DataFrame, start: Column, end: Column) -> DataFrame:
+    """One row per day from ``start`` to ``end``, both included; none if either is null."""
+    return bounds.select(F.explode(F.sequence(start, end)).alias("date"))
 
 
 def date_series(spark: SparkSession, start: str = CALENDAR_START,
                 end: str = CALENDAR_END) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included."""
-    if not 0 < calendar_days(start, end) <= MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar {start}..{end} is empty or too long")
-    return spark.range(1).select(
-        F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date"))
+    if start > end:
+        raise ValueError(f"calendar {start}..{end} is empty")
+    return days_between(spark.range(1), F.to_date(F.lit(start)), F.to_date(F.lit(end)))
 
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START,
              end: str = CALENDAR_END) -> DataFrame:
     """Calendar dimension; month and weekday names are blank-padded to nine characters."""
+    return calendar_attributes(date_series(spark, start, end))
+
+
+def calendar_from_orders(orders: DataFrame) -> DataFrame:
+    """A calendar from the first to the last purchase date; empty without any purchase time."""
+    purchased = F.to_date("order_purchase_timestamp")
+    bounds = orders.agg(F.min(purchased).alias("first"), F.max(purchased).alias("last"))
+    return calendar_attributes(days_between(bounds, F.col("first"), F.col("last")))
+
+
+def calendar_attributes(dates: DataFrame) -> DataFrame:
     d = F.col("date")
-    return date_series(spark, start, end).select(
+    return dates.select(
         date_key(d).alias("date_key"),
         d.alias("date"),
         F.year(d).alias("year"),
@@ -109,19 +105,25 @@ def dim_sellers(sellers: DataFrame) -> DataFrame:
 
 def dim_geography(geolocation: DataFrame) -> DataFrame:
     """Per zip prefix: mean coordinates and the greatest state and city, each on its own."""
-    return geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix")).agg(
-        F.avg("geolocation_lat").alias("latitude"),
-        F.avg("geolocation_lng").alias("longitude"),
-        F.max("geolocation_state").alias("state"),
-        F.max("geolocation_city").alias("city"),
-    )
-
-
-def dim_payments(payments: DataFrame) -> DataFrame:
+    # The greatest text needs a sort, so rows are first summed by hashing to
+    # one for each spelling of a place.
+    lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
+    places = (geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
+                                  F.col("geolocation_state").alias("state"),
+                                  F.col("geolocation_city").alias("city"))
+              .agg(F.sum(lat).alias("lat"), F.count(lat).alias("lats"),
+                   F.sum(lng).alias("lng"), F.count(lng).alias("lngs")))
+    return places.groupBy("zip_code_prefix").agg(
+        F.try_divide(F.sum("lat"), F.sum("lats")).alias("latitude"),
+        F.try_divide(F.sum("lng"), F.sum("lngs")).alias("longitude"),
+        F.max("state").alias("state"), F.max("city").alias("city"))
+
+
+def dim_payments(payments: DataFrame, typed: bool = True) -> DataFrame:
     """Typed projection of the staged payments; nothing aggregated."""
     return payments.select("order_id", F.col("payment_sequential").cast("int"), "payment_type",
                            F.col("payment_installments").cast("int"),
-                           F.col("payment_value").cast(MONEY))
+                           F.col("payment_value").cast(MONEY) if typed else F.col("payment_value"))
 
 
 FACT_COLUMNS = ("order_id", "order_item_id", "customer_unique_id", "product_id", "seller_id",

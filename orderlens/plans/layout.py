@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orderlens.sources.tables import (ensure_schema, new_version, publish_version)
+from orderlens.sources.tables import (ensure_schema, new_version, publish_version,
+                                      register_partitioned)
 
 LAYOUT_KEYS = ("purchase_month", "seller_id", "product_id", "customer_unique_id")
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -58,6 +59,7 @@ def write_fact_layout(spark: SparkSession, fact: DataFrame, root: str,
                        sort_by=LAYOUT_KEYS[1:])
     ensure_schema(spark, "analytics", f"{root}/analytics")
     publish_version(spark, root, "analytics", table, path)
+    register_partitioned(spark, "analytics", table, path)
     return path
 
 

@@ -2,7 +2,9 @@
 
 These are the entry points a scheduler or notebook calls.  They read the raw
 tables with declared schemas, clean them on the fly and build only the part
-of the star schema a report needs; Catalyst prunes the rest.
+of the star schema a report needs; Catalyst prunes the rest.  Reports on the
+executive view also take ``calendar_start`` and ``calendar_end``, the days
+that their calendar covers.
 """
 
 from __future__ import annotations
@@ -10,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import (cleaning, constraints, delivery, measures, profiling,
-                                 sparkline, views)
+from orderlens.functions.parse import WIDE_MONEY
+from orderlens.operators import (cleaning, constraints, delivery, measures, profiling, routes,
+                                 sparkline, views, warehouse)
 from orderlens.plans.star import Star
 from orderlens.schemas import RAW_TABLES
 from orderlens.sources.raw import RawTables
@@ -117,9 +120,9 @@ def fact_order_items(spark, raw_dir):
     return Star.from_raw(spark, raw_dir).fact
 
 
-def vw_executive_overview(spark, raw_dir):
+def vw_executive_overview(spark, raw_dir, **calendar):
     """Fact rows with calendar attributes and the buyer's city and state."""
-    return Star.from_raw(spark, raw_dir).executive
+    return Star.from_raw(spark, raw_dir, **calendar).executive
 
 
 def vw_bottleneck_analysis(spark, raw_dir):
@@ -141,39 +144,39 @@ def cross_view_filter(spark, raw_dir, min_transit_days: int = 7):
 
 # -- executive measures ---------------------------------------------------------
 
-def state_monthly_revenue(spark, raw_dir):
+def state_monthly_revenue(spark, raw_dir, **calendar):
     """Revenue, orders, items and on-time rate per customer state and month."""
-    return measures.state_monthly_revenue(Star.from_raw(spark, raw_dir).executive)
+    return measures.state_monthly_revenue(Star.from_raw(spark, raw_dir, **calendar).executive)
 
 
-def total_revenue(spark, raw_dir):
+def total_revenue(spark, raw_dir, **calendar):
     """Revenue and items per year and quarter, plus the overall total."""
-    return measures.total_revenue(Star.from_raw(spark, raw_dir).executive)
+    return measures.total_revenue(Star.from_raw(spark, raw_dir, **calendar).executive)
 
 
-def monthly_order_volume(spark, raw_dir):
+def monthly_order_volume(spark, raw_dir, **calendar):
     """Distinct orders per calendar month."""
-    return measures.monthly_order_volume(Star.from_raw(spark, raw_dir).executive)
+    return measures.monthly_order_volume(Star.from_raw(spark, raw_dir, **calendar).executive)
 
 
-def approx_monthly_order_volume(spark, raw_dir):
+def approx_monthly_order_volume(spark, raw_dir, **calendar):
     """Distinct orders per month and state from a sketch (within a few percent)."""
-    return measures.approx_monthly_order_volume(Star.from_raw(spark, raw_dir).executive)
+    return measures.approx_monthly_order_volume(Star.from_raw(spark, raw_dir, **calendar).executive)
 
 
-def on_time_delivery_rate(spark, raw_dir):
+def on_time_delivery_rate(spark, raw_dir, **calendar):
     """On-time share per customer state over all rows and delivered rows."""
-    return measures.on_time_delivery_rate(Star.from_raw(spark, raw_dir).executive)
+    return measures.on_time_delivery_rate(Star.from_raw(spark, raw_dir, **calendar).executive)
 
 
-def executive_kpi_cards(spark, raw_dir):
+def executive_kpi_cards(spark, raw_dir, **calendar):
     """Per year: revenue, orders, on-time rate, delivery days and buyer states."""
-    return measures.executive_kpi_cards(Star.from_raw(spark, raw_dir).executive)
+    return measures.executive_kpi_cards(Star.from_raw(spark, raw_dir, **calendar).executive)
 
 
-def kpi_daily_trend(spark, raw_dir):
+def kpi_daily_trend(spark, raw_dir, **calendar):
     """Daily revenue per state with the lowest and highest day of the state."""
-    return sparkline.kpi_daily_trend(Star.from_raw(spark, raw_dir).executive)
+    return sparkline.kpi_daily_trend(Star.from_raw(spark, raw_dir, **calendar).executive)
 
 
 def sparkline_coordinates(spark, raw_dir):
@@ -320,7 +323,8 @@ def check_not_null(spark, raw_dir):
 
 def check_column_types(spark, raw_dir):
     """Values over the declared lengths or outside decimal(10,2)."""
-    return constraints.check_column_types(Star.from_raw(spark, raw_dir).untyped_warehouse_tables())
+    return constraints.check_column_types(
+        Star.from_raw(spark, raw_dir, money=WIDE_MONEY).untyped_warehouse_tables())
 
 
 def check_foreign_keys(spark, raw_dir):
@@ -351,15 +355,11 @@ def null_profile(spark, raw_dir):
     return profiling.null_profile(_raw(spark, raw_dir))
 
 
-DESCRIBED_TABLES = ("raw_order_items", "raw_order_payments", "raw_order_reviews",
-                    "raw_geolocation", "raw_products")
-
-
 def describe_numeric(spark, raw_dir, exact: bool = True):
     """Count, mean, deviation, min, quartiles and max of every numeric raw column."""
     raw = RawTables(spark, raw_dir)
-    tables = {name: raw.table(name) for name in DESCRIBED_TABLES}
-    return profiling.describe_numeric(spark, tables, profiling.TEXT_NUMBER_COLUMNS, exact)
+    tables = {name: raw.table(name) for name in profiling.NUMERIC_COLUMNS}
+    return profiling.describe_numeric(spark, tables, profiling.NUMERIC_COLUMNS, exact)
 
 
 def approx_describe_numeric(spark, raw_dir):
@@ -448,3 +448,33 @@ def short_zip_audit(spark, raw_dir):
 def eda_quality_audit(spark, raw_dir):
     """The fixed list of data-quality findings behind the cleaning rules."""
     return profiling.quality_audit(_raw(spark, raw_dir))
+
+
+# -- routes, causes and complaints ----------------------------------------------
+
+def calendar_from_orders(spark, raw_dir):
+    """A calendar from the first to the last purchase, however long."""
+    return warehouse.calendar_from_orders(Star.from_raw(spark, raw_dir).orders)
+
+
+def late_delivery_cause(spark, raw_dir):
+    """Late items per seller by who was late: the seller or the carrier."""
+    star = Star.from_raw(spark, raw_dir)
+    return routes.late_delivery_cause(star.fact, star.dim_sellers)
+
+
+def freight_share_by_route(spark, raw_dir):
+    """Freight as a share of item value per route from seller state to customer state."""
+    star = Star.from_raw(spark, raw_dir)
+    return routes.freight_share_by_route(star.fact, star.dim_sellers, star.dim_customers)
+
+
+def carrier_speed_by_route(spark, raw_dir):
+    """Distance, transit days and speed per route from seller state to customer state."""
+    star = Star.from_raw(spark, raw_dir)
+    return routes.carrier_speed_by_route(star.fact, star.sellers, star.dim_customers, star.dim_geography)
+
+
+def complaint_terms(spark, raw_dir):
+    """Words of review messages with how much they lean towards negative reviews."""
+    return routes.complaint_terms(RawTables(spark, raw_dir).table("raw_order_reviews"))

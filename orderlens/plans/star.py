@@ -11,7 +11,9 @@ from functools import cached_property
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
+from orderlens.functions.parse import MONEY
 from orderlens.operators import cleaning, views, warehouse
 from orderlens.session import require_utc
 from orderlens.sources.raw import RawTables
@@ -30,10 +32,10 @@ class Star:
         self.calendar_end = calendar_end
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, raw_dir: str, **kw) -> "Star":
+    def from_raw(cls, spark: SparkSession, raw_dir: str, money: DecimalType = MONEY, **kw) -> "Star":
         """Clean the raw tables of a folder on the fly."""
         raw = RawTables(spark, raw_dir)
-        return cls(spark, lambda name: cleaning.clean_table(name, raw.table(name)), **kw)
+        return cls(spark, lambda name: cleaning.clean_table(name, raw.table(name), money), **kw)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: dict[str, DataFrame], **kw) -> "Star":
@@ -117,6 +119,7 @@ class Star:
         tables = self.warehouse_tables()
         tables["dim_products"] = warehouse.dim_products(self.products, self.translation,
                                                         typed=False)
+        tables["dim_payments"] = warehouse.dim_payments(self.payments, typed=False)
         tables["fact_order_items"] = warehouse.fact_order_items(self.items, self.orders,
                                                                 self.customers, typed=False)
         return tables

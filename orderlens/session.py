@@ -45,16 +45,18 @@ def sized_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "orderlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs of this package.
 
-    ``master=None`` leaves the choice to spark-submit or the cluster's defaults.
+    ``master=None`` leaves the choice to spark-submit or the cluster's defaults,
+    and so does leaving out ``shuffle_partitions``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

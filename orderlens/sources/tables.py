@@ -80,6 +80,18 @@ def register_table(spark: SparkSession, schema: str, table: str, path: str,
         spark.catalog.createTable(name, path=path, source="parquet")
 
 
+def register_partitioned(spark: SparkSession, schema: str, table: str, path: str) -> None:
+    """Replace the catalog entry of a table whose folder has partition folders.
+
+    The catalog keeps its own list of partitions, which would still be the
+    former version's, or empty.  The files of external tables stay.
+    """
+    name = f"{schema}.{table}"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.recoverPartitions(name)
+
+
 PUBLISHED = "_PUBLISHED"
 
 

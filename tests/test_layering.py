@@ -23,8 +23,13 @@ def _imports(path: pathlib.Path) -> set[str]:
     return names
 
 
+def library_files() -> list[pathlib.Path]:
+    """All modules but those of the training-data operators, which may use more packages."""
+    return [p for p in (ROOT / "orderlens").rglob("*.py") if "llm" not in p.parts]
+
+
 def test_library_imports_only_itself_and_spark():
-    for path in (ROOT / "orderlens").rglob("*.py"):
+    for path in library_files():
         extra = _imports(path) - ALLOWED_TOP
         assert not extra, f"{path.name} imports {sorted(extra)}"
 
@@ -38,3 +43,7 @@ def test_library_names_no_sample_folder():
     for path in (ROOT / "orderlens").rglob("*.py"):
         text = path.read_text()
         assert "testdata" not in text and "sf0." not in text, path.name
+
+
+def test_training_data_operators_can_be_left_out():
+    assert not [p.name for p in library_files() if "orderlens.llm" in p.read_text()]
