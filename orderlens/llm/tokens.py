@@ -19,7 +19,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 WORD = re.compile(f"[^{WHITE}]+")
 
-MEMO_PIECES = 600_000
+MEMO_PIECES = 900_000
 MEMO_CHARS = 64
 JOINED_PIECES = 2_000
 
