@@ -6,7 +6,7 @@ job.  A clean warehouse gives zero violation rows (or zero counts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType
 
@@ -63,6 +63,13 @@ def _does_not_fit(df: DataFrame, name: str):
     return c.isNotNull() & c.try_cast(DecimalType(10, 2)).isNull()
 
 
+def misfits(name: str, df: DataFrame, limits: dict[str, tuple[tuple[str, int], ...]] = STRING_LIMITS,
+            decimals: dict[str, tuple[str, ...]] = DECIMAL_COLUMNS) -> dict[str, Column]:
+    """For each limited column of a table, the count of values that don't fit its declared type."""
+    long = {c: F.count_if(F.length(c) > n) for c, n in limits.get(name, ())}
+    return long | {c: F.count_if(_does_not_fit(df, c)) for c in decimals.get(name, ())}
+
+
 def check_column_types(tables: dict[str, DataFrame],
                        limits: dict[str, tuple[tuple[str, int], ...]] = STRING_LIMITS,
                        decimals: dict[str, tuple[str, ...]] = DECIMAL_COLUMNS) -> DataFrame:
@@ -73,13 +80,11 @@ def check_column_types(tables: dict[str, DataFrame],
     """
     parts = []
     for name in limits.keys() | decimals.keys():
-        df = tables[name]
-        checks = [(c, F.count_if(F.length(c) > n)) for c, n in limits.get(name, ())]
-        checks += [(c, F.count_if(_does_not_fit(df, c))) for c in decimals.get(name, ())]
-        agg = df.agg(*[expr.alias(f"_v{i}") for i, (_, expr) in enumerate(checks)])
+        checks = misfits(name, tables[name], limits, decimals)
+        agg = tables[name].agg(*[expr.alias(f"_v{i}") for i, expr in enumerate(checks.values())])
         parts.append(agg.select(_rows_of([
             F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col(f"_v{i}").alias("violations")) for i, (c, _) in enumerate(checks)])))
+                     F.col(f"_v{i}").alias("violations")) for i, c in enumerate(checks)])))
     return _union(parts)
 
 

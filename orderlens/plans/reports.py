@@ -9,12 +9,14 @@ that their calendar covers.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.parse import WIDE_MONEY
-from orderlens.operators import (cleaning, constraints, delivery, measures, profiling, routes,
-                                 sparkline, views, warehouse)
+from orderlens.operators import (addresses, cleaning, constraints, delivery, forecast, measures,
+                                 profiling, routes, sparkline, views, warehouse)
 from orderlens.plans.star import Star
 from orderlens.schemas import RAW_TABLES
 from orderlens.sources.raw import RawTables
@@ -478,3 +480,17 @@ def carrier_speed_by_route(spark, raw_dir):
 def complaint_terms(spark, raw_dir):
     """Words of review messages with how much they lean towards negative reviews."""
     return routes.complaint_terms(RawTables(spark, raw_dir).table("raw_order_reviews"))
+
+
+# -- people and forecasts ---------------------------------------------------------
+
+def customer_address_history(spark, raw_dir):
+    """Each person's stays at one zip prefix, with the time and orders of each."""
+    star = Star.from_raw(spark, raw_dir)
+    return addresses.customer_address_history(star.orders, star.customers)
+
+
+def late_delivery_forecast(spark, raw_dir, cutoff=dt.datetime(2018, 7, 1)):
+    """Chance of a late delivery for each order from ``cutoff`` on, learnt from the earlier ones."""
+    star = Star.from_raw(spark, raw_dir)
+    return forecast.late_delivery_forecast(star.orders, star.items, star.customers, star.products, star.sellers, cutoff)

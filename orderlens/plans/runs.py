@@ -38,6 +38,12 @@ def raw_to_dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh.raw_to_dashboard_refresh(spark, raw_dir, new_run_dir(spark, "dashboard"))
 
 
+def dashboard_state_selection(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The dashboard's figures with each seller state selected, from the published views."""
+    refresh.publish_dashboard(spark, raw_dir, new_run_dir(spark, "states"))
+    return refresh.dashboard_state_selection(spark)
+
+
 def fact_layout_write(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the fact partitioned by purchase month and report rows per partition."""
     fact = Star.from_raw(spark, raw_dir).fact

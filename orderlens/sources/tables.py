@@ -5,6 +5,9 @@ new version completely, then marks it published and points the catalog
 table at it, so readers never see a half-written table and a rejected
 refresh leaves the previous version current.  Old versions are kept;
 removing them is left to the retention policy of the storage.
+
+Tables that belong together are published by one marker for all of them, so
+they change at the same moment.
 """
 
 from __future__ import annotations
@@ -49,14 +52,10 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def write_parquet_counted(df: DataFrame, path: str, **partitioning) -> int:
+def write_parquet_counted(df: DataFrame, path: str) -> int:
     """Write ``df`` to the new folder ``path``; return the rows written, counted during the write."""
     obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("errorifexists")
-    if partitioning.get("partition_by"):
-        writer = writer.partitionBy(*partitioning["partition_by"])
-    writer.parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return int(obs.get["rows"])
 
 
@@ -108,7 +107,8 @@ def current_version(spark: SparkSession, root: str, schema: str, table: str) ->
     """Path of the newest published version of a table, or None."""
     base = table_root(root, schema, table)
     for name in sorted(list_dirs(spark, base), reverse=True):
-        if name.startswith("version=") and path_exists(spark, f"{base}/{name}/{PUBLISHED}"):
+        if name.startswith("version=") and (path_exists(spark, f"{base}/{name}/{PUBLISHED}")
+                                            or path_exists(spark, f"{root}/{schema}/{PUBLISHED}/{name}")):
             return f"{base}/{name}"
     return None
 
@@ -128,6 +128,19 @@ def publish_version(spark: SparkSession, root: str, schema: str, table: str, pat
     register_table(spark, schema, table, path, columns)
 
 
+def publish_together(spark: SparkSession, root: str, schema: str, version: str,
+                     tables: dict[str, StructType]) -> None:
+    """Make a version of several tables current in one step, then point the catalog at them.
+
+    After a stop between two catalog entries, ``read_current`` already gives the
+    new version of every table, and the next publish mends the catalog.
+    """
+    ensure_schema(spark, schema, f"{root}/{schema}")
+    write_marker(spark, f"{root}/{schema}/{PUBLISHED}/version={version}")
+    for table, columns in tables.items():
+        register_table(spark, schema, table, f"{table_root(root, schema, table)}/version={version}", columns)
+
+
 def run_concurrently(tasks: dict, workers: int = 8) -> dict:
     """Run independent Spark actions from several driver threads; returns their results.
 
