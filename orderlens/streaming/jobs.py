@@ -11,7 +11,9 @@ Exactly-once output comes from two mechanisms:
   batch writes into its own ``batch_id=N/attempt=<id>`` folder, which Spark
   marks with ``_SUCCESS`` only when complete; readers take one finished
   attempt of the newest batch, so a read costs one small table however long
-  the stream has run, and a replayed batch never duplicates rows.
+  the stream has run, and a replayed batch never duplicates rows;
+* sums that need a join are taken within each batch and written in the same
+  way; readers add up one finished attempt of every batch.
 
 No watermark is set: late rows (purchases long before their neighbours)
 must still count.  The aggregation state is one row per group (a calendar
@@ -78,29 +80,39 @@ def append_stream(df: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
          .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
 
 
+def write_attempt(batch: DataFrame, sink_dir: str, batch_id: int) -> None:
+    """Write a batch's result to a folder of its own; a replay writes another one."""
+    batch.write.mode("errorifexists").parquet(f"{sink_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
 def aggregate_stream(df: DataFrame, keys: list[Column], aggs: list[Column], sink_dir: str,
                      checkpoint_dir: str, state_partitions: int = STATE_PARTITIONS) -> None:
     """Maintain ``aggs`` per group; each batch writes the full current table once."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(
-            f"{sink_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-
     grouped = df.groupBy(*keys).agg(*aggs)
-    _run(grouped.writeStream.outputMode("complete").foreachBatch(write_batch)
+    _run(grouped.writeStream.outputMode("complete")
+         .foreachBatch(lambda batch, batch_id: write_attempt(batch, sink_dir, batch_id))
          .option("checkpointLocation", checkpoint_dir), df.sparkSession, state_partitions)
 
 
-def latest_groups(spark: SparkSession, sink_dir: str, keys: list[str] | None = None
-                  ) -> DataFrame:
+def finished_batches(spark: SparkSession, sink_dir: str) -> dict[int, str]:
+    """One finished attempt of every batch that has any."""
+    found = {}
+    for name in list_dirs(spark, sink_dir):
+        if name.startswith("batch_id="):
+            folder = f"{sink_dir}/{name}"
+            done = [attempt for attempt in sorted(list_dirs(spark, folder))
+                    if path_exists(spark, f"{folder}/{attempt}/_SUCCESS")]
+            if done:
+                found[int(name.split("=", 1)[1])] = f"{folder}/{done[0]}"
+    if not found:
+        raise FileNotFoundError(f"no finished batch under {sink_dir}")
+    return found
+
+
+def latest_groups(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current table: one finished attempt of the newest batch."""
-    batches = sorted((int(n.split("=", 1)[1]) for n in list_dirs(spark, sink_dir)
-                      if n.startswith("batch_id=")), reverse=True)
-    for batch_id in batches:
-        folder = f"{sink_dir}/batch_id={batch_id}"
-        for attempt in sorted(list_dirs(spark, folder)):
-            if path_exists(spark, f"{folder}/{attempt}/_SUCCESS"):
-                return spark.read.parquet(f"{folder}/{attempt}")
-    raise FileNotFoundError(f"no finished batch under {sink_dir}")
+    batches = finished_batches(spark, sink_dir)
+    return spark.read.parquet(batches[max(batches)])
 
 
 # -- the jobs -----------------------------------------------------------------
@@ -148,20 +160,32 @@ def review_daily_scores(spark: SparkSession, source_dir: str, sink_dir: str,
 
 def item_daily_revenue(spark: SparkSession, source_dir: str, orders: DataFrame, sink_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Running items and revenue per purchase date of arriving items joined to static orders.
+    """Items and revenue per purchase date of arriving items joined to static orders.
 
-    ``orders`` is the cleaned orders table; each micro-batch joins its items
-    to it on order_id (unmatched items drop out, repeated orders multiply).
+    ``orders`` is the cleaned orders table (unmatched items drop out, repeated
+    orders multiply).  Each batch first sums its items by order, so an order
+    with many items is one row in the join.  ``daily_revenue`` adds up the batches.
     """
     items = cleaning.clean_order_items(
         read_raw_stream(spark, "raw_order_items", source_dir, max_files_per_trigger))
     dated = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
-    matched = items.join(dated, "order_id")
-    aggregate_stream(matched, [F.col("purchase_date")],
-                     [F.count(F.lit(1)).alias("items"),
-                      F.sum(F.col("price") + F.col("freight_value")).cast("decimal(20,2)")
-                      .alias("revenue")],
-                     sink_dir, checkpoint_dir)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sold = batch.groupBy("order_id").agg(
+            F.count(F.lit(1)).alias("items"), F.sum(F.col("price") + F.col("freight_value")).alias("revenue"))
+        write_attempt(_add_up(sold.join(dated, "order_id")), sink_dir, batch_id)
+
+    _run(items.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
+
+
+def _add_up(sold: DataFrame) -> DataFrame:
+    return sold.groupBy("purchase_date").agg(
+        F.sum("items").alias("items"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+
+
+def daily_revenue(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Items and revenue per purchase date over all batches of ``item_daily_revenue``."""
+    return _add_up(spark.read.parquet(*finished_batches(spark, sink_dir).values()))
 
 
 def read_appended(spark: SparkSession, sink_dir: str) -> DataFrame:

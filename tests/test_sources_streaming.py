@@ -77,13 +77,37 @@ def test_orders_stream_with_restart_equals_batch(spark, odd_dir):
     metrics = with_delivery_metrics(clean)
     expected = metrics.groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date"),
                                "clean_order_status").agg(F.count(F.lit(1)).alias("orders"))
-    got = jobs.latest_groups(spark, f"{run}/counts", ["purchase_date", "clean_order_status"])
+    got = jobs.latest_groups(spark, f"{run}/counts")
     assert_same_rows(got.collect(), expected.collect(), "counts")
     alerts = metrics.filter("is_late = 1").select(*jobs.ALERT_COLUMNS)
     assert_same_rows(jobs.read_appended(spark, f"{run}/alerts").collect(), alerts.collect(),
                      "alerts")
 
 
+def test_items_and_reviews_streams_with_restart_equal_batch(spark, odd_dir):
+    orders = cleaning.clean_orders(read_raw(spark, odd_dir, "raw_orders"))
+    raw_items, raw_reviews = (read_raw(spark, odd_dir, f"raw_order_{name}") for name in ("items", "reviews"))
+    run = new_run_dir(spark, "test-items")
+    item_names, move_items = _arrive(spark, raw_items, f"{run}/items")
+    review_names, move_reviews = _arrive(spark, raw_reviews, f"{run}/reviews")
+    for part in (slice(0, 2), slice(2, None)):
+        move_items(item_names[part])
+        jobs.item_daily_revenue(spark, f"{run}/items/landing", orders, f"{run}/revenue", f"{run}/ck1", 1)
+        move_reviews(review_names[part])
+        jobs.review_daily_scores(spark, f"{run}/reviews/landing", f"{run}/scores", f"{run}/ck2", 1)
+    # A replay of a batch leaves a second finished attempt, which must not count.
+    batches = jobs.finished_batches(spark, f"{run}/revenue")
+    jobs.write_attempt(spark.read.parquet(batches[0]), f"{run}/revenue", 0)
+
+    sold = cleaning.clean_order_items(raw_items).join(orders, "order_id")
+    revenue = sold.groupBy(F.to_date("order_purchase_timestamp")).agg(
+        F.count(F.lit(1)), F.sum(F.col("price") + F.col("freight_value")))
+    assert_same_rows(jobs.daily_revenue(spark, f"{run}/revenue").collect(), revenue.collect(), "revenue")
+    scores = cleaning.clean_order_reviews(raw_reviews).groupBy(F.to_date("review_creation_date")).agg(
+        F.count(F.lit(1)), F.avg("review_score"), F.count_if(F.col("review_score") <= 2))
+    assert_same_rows(jobs.latest_groups(spark, f"{run}/scores").collect(), scores.collect(), "scores")
+
+
 def test_csv_scan_typed_or_inferred(spark, small_dir):
     run = new_run_dir(spark, "test-scan")
     payments = read_raw(spark, small_dir, "raw_order_payments")
