@@ -1,9 +1,8 @@
 """The three serving views over the star schema, and cross-view filtering.
 
-The calendar is broadcast: its size is fixed by its date range, which the
-builder checks.  Every other join is left to adaptive execution, which
-broadcasts a side only after measuring it and splits skewed keys (one
-seller or product may hold a large share of the items).
+All joins are left to adaptive execution, which broadcasts a side only after
+measuring it and splits skewed keys (one seller or product may hold a large
+share of the items).
 """
 
 from __future__ import annotations
@@ -114,26 +113,22 @@ def cross_view_filter(source: DataFrame, predicate: Column, target: DataFrame,
     return target.join(keys, on, "left_semi")
 
 
-VIEW_SELECTS = {
-    "vw_executive_overview": """SELECT f.order_id, f.clean_order_status, f.purchase_date_key,
-  d.date, d.year, d.quarter, d.month_name, c.customer_state, c.customer_city, f.price,
-  f.freight_value, f.total_item_value, f.actual_delivery_days, f.is_late
-FROM fact_order_items f JOIN dim_date d ON f.purchase_date_key = d.date_key
-JOIN dim_customers c ON f.customer_unique_id = c.customer_unique_id""",
-    "vw_bottleneck_analysis": """SELECT f.order_id, f.order_item_id,
-  p.product_category_name_english, p.product_weight_g, p.product_volume_cm3, s.seller_state,
-  f.seller_processing_days, f.carrier_transit_days, f.actual_delivery_days,
-  f.delivery_variance_days, f.is_late
-FROM fact_order_items f JOIN dim_products p ON f.product_id = p.product_id
-JOIN dim_sellers s ON f.seller_id = s.seller_id""",
-    "vw_customer_sentiment": """SELECT f.order_id, f.clean_order_status, f.actual_delivery_days,
-  f.delivery_variance_days, f.is_late, f.seller_id, s.seller_state,
-  p.product_category_name_english, r.review_score, f.total_item_value
-FROM fact_order_items f JOIN clean_order_reviews r ON f.order_id = r.order_id
-JOIN dim_sellers s ON f.seller_id = s.seller_id
-JOIN dim_products p ON f.product_id = p.product_id""",
-}
+def view_selects(warehouse: str = "", reviews: str = "clean_order_reviews") -> dict[str, str]:
+    """SQL of the three views; ``warehouse`` goes before the name of each warehouse table."""
+    fact, products, sellers = (f"{warehouse}{name}" for name in ("fact_order_items", "dim_products", "dim_sellers"))
+    return {
+        "vw_executive_overview": f"""SELECT {', '.join(EXECUTIVE_COLUMNS)}
+FROM {fact} JOIN {warehouse}dim_date ON purchase_date_key = date_key
+JOIN {warehouse}dim_customers USING (customer_unique_id)""",
+        "vw_bottleneck_analysis": f"""SELECT {', '.join(BOTTLENECK_COLUMNS)}
+FROM {fact} JOIN {products} USING (product_id) JOIN {sellers} USING (seller_id)""",
+        "vw_customer_sentiment": f"""SELECT {', '.join(SENTIMENT_COLUMNS)}
+FROM {fact} JOIN {reviews} USING (order_id) JOIN {sellers} USING (seller_id)
+JOIN {products} USING (product_id)""",
+    }
 
+
+VIEW_SELECTS = view_selects()
 VIEW_CTES = WAREHOUSE_CTES + "".join(f",\n{name} AS ({sql})" for name, sql in VIEW_SELECTS.items())
 
 VW_EXECUTIVE_OVERVIEW_SQL = f"WITH {VIEW_CTES}\nSELECT * FROM vw_executive_overview"

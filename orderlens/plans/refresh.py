@@ -146,28 +146,7 @@ def warehouse_refresh(spark: SparkSession, root: str, calendar_start: str = CALE
 
 # Serving views in Spark SQL over the catalog tables, so they follow every
 # later refresh without being registered again.
-VIEW_SQL = {
-    "vw_executive_overview": """SELECT f.order_id, f.clean_order_status, f.purchase_date_key,
-  d.date, d.year, d.quarter, d.month_name, c.customer_state, c.customer_city, f.price,
-  f.freight_value, f.total_item_value, f.actual_delivery_days, f.is_late
-FROM analytics.fact_order_items f
-JOIN analytics.dim_date d ON f.purchase_date_key = d.date_key
-JOIN analytics.dim_customers c ON f.customer_unique_id = c.customer_unique_id""",
-    "vw_bottleneck_analysis": """SELECT f.order_id, f.order_item_id,
-  p.product_category_name_english, p.product_weight_g, p.product_volume_cm3, s.seller_state,
-  f.seller_processing_days, f.carrier_transit_days, f.actual_delivery_days,
-  f.delivery_variance_days, f.is_late
-FROM analytics.fact_order_items f
-JOIN analytics.dim_products p ON f.product_id = p.product_id
-JOIN analytics.dim_sellers s ON f.seller_id = s.seller_id""",
-    "vw_customer_sentiment": """SELECT f.order_id, f.clean_order_status, f.actual_delivery_days,
-  f.delivery_variance_days, f.is_late, f.seller_id, s.seller_state,
-  p.product_category_name_english, r.review_score, f.total_item_value
-FROM analytics.fact_order_items f
-JOIN staging.stg_order_reviews r ON f.order_id = r.order_id
-JOIN analytics.dim_sellers s ON f.seller_id = s.seller_id
-JOIN analytics.dim_products p ON f.product_id = p.product_id""",
-}
+VIEW_SQL = views.view_selects(f"{ANALYTICS}.", f"{STAGING}.stg_order_reviews")
 
 
 def view_publish(spark: SparkSession) -> DataFrame:
