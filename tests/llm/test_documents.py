@@ -41,12 +41,11 @@ def test_exact_duplicates(odd, empty):
     groups = defaultdict(list)
     for row in odd.collect():
         groups[row.text or ""].append(row.doc_id)
-    for text, ids in groups.items():
-        for row in exact_dedup.exact_duplicates(odd).where(F.col("doc_id").isin(ids)).collect():
-            assert (row.keep_id, row.group_size, row.kept) == (max(ids), len(ids), row.doc_id == max(ids))
-            assert row.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
-        break
-    assert exact_dedup.exact_duplicates(odd).count() == odd.count()
+    want = [(n, max(ids), len(ids), n == max(ids), hashlib.sha256(text.encode()).hexdigest())
+            for text, ids in groups.items() for n in ids]
+    assert sorted(map(tuple, exact_dedup.exact_duplicates(odd).collect())) == sorted(want)
+    unnamed = odd.withColumn("doc_id", F.lit(None).cast("long"))
+    assert all(row.kept and row.keep_id is None for row in exact_dedup.exact_duplicates(unnamed).collect())
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
@@ -80,21 +79,21 @@ def test_close_links_of_large_groups(spark):
     values = {int(c) ^ sum(1 << int(b) for b in random.choice(60, random.integers(0, 4), replace=False))
               for c in centres for _ in range(60)}
     prints = spark.createDataFrame([(v,) for v in values], "print long")
-    links = simhash.close_links(prints, 3, block_rows=20).collect()
-    parent = {v: v for v in values}
-
-    def root(v):
-        while parent[v] != v:
-            v = parent[v]
-        return v
-
-    for link in links:
-        assert ((link.a ^ link.b) & (2**64 - 1)).bit_count() <= 64
-        parent[root(link.a)] = root(link.b)
-    for a in values:
-        for b in values:
-            if ((a ^ b) & (2**64 - 1)).bit_count() <= 3:
-                assert root(a) == root(b)
+    near = [(a, b) for a in values for b in values if ((a ^ b) & (2**64 - 1)).bit_count() <= 3]
+    links = [tuple(link) for link in simhash.close_links(prints, 3, block_rows=20).collect()]
+
+    def components(pairs) -> dict[int, int]:
+        label = {v: v for v in values}
+        changed = True
+        while changed:
+            changed = False
+            for a, b in pairs:
+                least = min(label[a], label[b])
+                changed |= label[a] != label[b]
+                label[a] = label[b] = least
+        return label
+
+    assert components(links) == components(near)
 
 
 def test_token_counts_equal_the_tokenizer(odd, empty):
