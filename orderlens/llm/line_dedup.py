@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,9 +14,6 @@ from orderlens.session import shared_root
 # A passage is the shortest run of lines with this many words.
 PASSAGE_WORDS = 50
 
-# Of so many neighbouring passages, the one with the smallest hash is a fingerprint.
-WINDOW_PASSAGES = 3
-
 
 def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Signed hash of every line, white space at its ends aside, and its number of words."""
@@ -26,81 +25,51 @@ def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
             np.fromiter((len(line.split()) for line in lines), np.int64, len(lines)))
 
 
-def winnow(lines: np.ndarray, words: np.ndarray, passage_words: int,
-           window: int) -> tuple[np.ndarray, np.ndarray]:
-    """First line and hash of the passages chosen as fingerprints.
+def passages(lines: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, line after the last, and hash of every passage.
 
-    Two texts that share a run of lines share all passages within it.  Each
-    window of neighbouring passages gives its smallest hash, so a shared run
-    with ``window`` passages always has a fingerprint in common.  A text with
-    fewer passages gives the smallest of them.
+    A passage is the shortest run with ``least`` words from a line on, or up to
+    a line.  Each line of a longer run is part of a passage within that run, so
+    two texts that share the run share passages that cover all of it.
     """
+    count = len(lines)
     total = np.concatenate([[0], np.cumsum(words)])
-    ends = np.searchsorted(total, total[:-1] + passage_words)
-    starts = np.flatnonzero((ends <= len(lines)) & (words > 0))
-    if not len(starts):
-        return starts, starts
+    onward = np.searchsorted(total, total[:-1] + least)
+    back = np.searchsorted(total, total[1:] - least, side="right") - 1
+    at = np.arange(count)
+    places = np.unique(np.concatenate([(at * (count + 1) + onward)[onward <= count],
+                                       (back * (count + 1) + at + 1)[back >= 0]]))
+    starts, ends = np.divmod(places, count + 1)
     # The hash of a passage: a sum of its lines' hashes, each multiplied by a power for its place.
     factor = np.uint64(0x9E3779B97F4A7C15)
-    power = np.cumprod(np.full(len(lines), factor))
-    back = np.cumprod(np.full(len(lines), np.uint64(pow(int(factor), -1, 2**64))))
+    power = np.cumprod(np.full(count, factor))
+    inverse = np.cumprod(np.full(count, np.uint64(pow(int(factor), -1, 2**64))))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(lines.astype(np.uint64) * power)])
-    hashes = ((sums[ends[starts]] - sums[starts]) * back[starts])
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    width = min(window, len(hashes))
-    views = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    chosen = np.unique(np.arange(len(views)) + views.argmin(axis=1))
-    return starts[chosen], hashes[chosen].view(np.int64)
-
-
-def repeated_lines(own: np.ndarray, other: np.ndarray, shift: int, places: np.ndarray) -> np.ndarray:
-    """Lines of ``own`` in equal runs around ``places``, where line i is held against i - ``shift``."""
-    low, high = max(0, shift), min(len(own), len(other) + shift)
-    equal = own[low:high] == other[low - shift:high - shift]
-    run = np.cumsum(np.append(True, equal[1:] != equal[:-1])) if len(equal) else equal
-    inside = places[(places >= low) & (places < high)] - low
-    wanted = np.unique(run[inside[equal[inside]]])
-    return np.flatnonzero(np.isin(run, wanted) & equal) + low
-
-
-def find_repeats(docs: DataFrame, id_col: str, text_col: str, passage_words: int = PASSAGE_WORDS,
-                 window: int = WINDOW_PASSAGES) -> DataFrame:
-    """Lines to delete: (doc, lines), where doc holds a document's id and a hash of its text."""
+    hashes = (sums[ends] - sums[starts]) * inverse[starts]
+    return starts, ends, hashes.view(np.int64)
+
+
+def find_repeats(docs: DataFrame, id_col: str, text_col: str, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Runs of lines to delete: (doc, runs), where doc holds a document's id and a hash of its text."""
     shared_root(docs.sparkSession)
 
-    @F.arrow_udf("struct<lines: array<long>, places: array<int>, prints: array<long>>")
+    @F.arrow_udf("struct<starts: array<int>, ends: array<int>, prints: array<long>>")
     def sketch(texts: pa.Array) -> pa.Array:
-        found: list[list[np.ndarray]] = [[], [], []]
-        for text in texts:
-            lines, words = line_hashes(text.as_py())
-            place, chosen = winnow(lines, words, passage_words, window)
-            for column, values in zip(found, (lines, place.astype(np.int32), chosen)):
-                column.append(values)
-        kinds = (pa.int64(), pa.int32(), pa.int64())
-        return pa.StructArray.from_arrays([pa.array(column, pa.list_(kind)) for column, kind in zip(found, kinds)],
-                                          names=["lines", "places", "prints"])
+        found = [passages(*line_hashes(text.as_py()), passage_words) for text in texts]
+        kinds = (pa.int32(), pa.int32(), pa.int64())
+        return pa.StructArray.from_arrays(
+            [pa.array([values.astype(kind.to_pandas_dtype()) for values in column], pa.list_(kind))
+             for column, kind in zip(zip(*found) if found else ((), (), ()), kinds)],
+            names=["starts", "ends", "prints"])
 
     sketches = docs.select(document(id_col, text_col), sketch(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
     sketches = sketches.select("doc", "s.*").checkpoint()
-    prints = sketches.select("doc", F.inline(F.arrays_zip("places", "prints")).alias("place", "print"))
-    # The earliest place of each fingerprint that occurs more than once.
-    first = (prints.groupBy("print").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
+    prints = sketches.select("doc", F.inline(F.arrays_zip("starts", "ends", "prints")).alias("start", "end", "print"))
+    # The earliest place of each passage that occurs more than once.
+    first = (prints.groupBy("print").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("print", "first").checkpoint())
-    later = (prints.join(first, "print").where(F.struct("doc", "place") != F.col("first"))
-             .groupBy("doc", F.col("first.doc").alias("first_doc"), (F.col("place") - F.col("first.place")).alias("shift"))
-             .agg(F.collect_set("place").alias("places")).checkpoint())
-    lines = sketches.select("doc", "lines").dropDuplicates(["doc"]).checkpoint()
-    paired = later.join(lines.toDF("first_doc", "first_lines"), "first_doc").drop("first_doc").checkpoint()
-
-    @F.arrow_udf("array<int>")
-    def extend(own_lines: pa.Array, first_lines: pa.Array, shift: pa.Array, places: pa.Array) -> pa.Array:
-        rows = zip(own_lines, first_lines, shift.to_pylist(), places.to_pylist())
-        return pa.array([repeated_lines(np.array(a.as_py()), np.array(b.as_py()), s, np.array(p)).astype(np.int32)
-                         for a, b, s, p in rows], pa.list_(pa.int32()))
-
-    return (paired.join(lines, "doc")
-            .select("doc", extend("lines", "first_lines", "shift", "places").alias("found"))
-            .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("lines")))
+    return (prints.join(first, "print").where(F.struct("doc", "start") != F.col("first"))
+            .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
 
 
 def document(id_col: str, text_col: str) -> Column:
@@ -109,31 +78,38 @@ def document(id_col: str, text_col: str) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          passage_words: int = PASSAGE_WORDS, window: int = WINDOW_PASSAGES) -> DataFrame:
+                          passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Delete runs of lines that repeat an earlier run, and keep the first.
 
-    Documents are ordered by id, and a run by its place in its document.  A
-    repeated run of ``window`` passages of ``passage_words`` words is always found
-    and then extended line by line in both directions; runs shorter than one
-    passage stay.  Every deleted line is still in an earlier place.
+    Documents are ordered by id, and a run by its place in its document.  Every
+    repeated run of ``passage_words`` words or more is deleted whole; shorter
+    ones stay.  Every deleted line is still in an earlier place.
 
     Returns (id, text, n_lines, n_removed) for every row.  A null text counts as
     empty.  Rows that share id and text are one document and are cut alike; a
     null id is the earliest.  Other columns are ignored.
     """
     rows = docs.select(document(id_col, text_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    repeats = find_repeats(docs, id_col, text_col, passage_words, window).checkpoint()
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        result = []
-        for text, numbers in zip(texts.to_pylist(), removed.to_pylist()):
-            gone = set(numbers or ())
-            result.append("\n".join([line for at, line in enumerate(text.split("\n")) if at not in gone])
-                          if gone else text)
-        return pa.array(result, pa.string())
-
-    return rows.join(repeats, "doc", "left").select(
-        F.col("doc.id").alias(id_col), cut("text", "lines").alias("text"),
+    repeats = find_repeats(docs, id_col, text_col, passage_words).checkpoint()
+
+    @F.arrow_udf("struct<text: string, n_removed: int>")
+    def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        left, removed = [], []
+        for text, runs in zip(texts.to_pylist(), repeated):
+            gone = 0
+            if runs.is_valid:
+                lines = text.split("\n")
+                starts, ends = (runs.values.field(name).to_numpy() for name in ("start", "end"))
+                size = len(lines) + 1
+                stays = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))[:-1] == 0
+                text = "\n".join(compress(lines, stays))
+                gone = len(lines) - int(stays.sum())
+            left.append(text)
+            removed.append(gone)
+        return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, pa.int32())],
+                                          names=["text", "n_removed"])
+
+    return rows.join(repeats, "doc", "left").withColumn("cut", cut("text", "runs")).select(
+        F.col("doc.id").alias(id_col), F.col("cut.text").alias("text"),
         (F.length("text") - F.length(F.translate("text", "\n", "")) + 1).alias("n_lines"),
-        F.coalesce(F.size("lines"), F.lit(0)).alias("n_removed"))
+        F.col("cut.n_removed").alias("n_removed"))

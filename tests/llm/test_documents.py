@@ -206,6 +206,25 @@ def test_repeated_lines(spark, odd, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
+def test_every_repeated_passage_goes(spark):
+    random = np.random.default_rng(4)
+    lines = [" ".join(f"w{n}x{i}" for i in range(random.integers(0, 70))) for n in range(40)]  # made-up words
+    texts = []
+    for n in range(60):
+        at, size = random.integers(0, 36), random.integers(1, 5)
+        texts.append("\n".join([f"own {n}", *lines[at:at + size], f"end {n}"]))
+    earlier, want = set(), []
+    for text in texts:
+        own = text.split("\n")
+        runs = [(a, b) for a in range(len(own)) for b in range(a + 1, len(own) + 1)
+                if len(" ".join(own[a:b]).split()) >= 50]
+        gone = {at for a, b in runs if tuple(own[a:b]) in earlier for at in range(a, b)}
+        want.append("\n".join(line for at, line in enumerate(own) if at not in gone))
+        earlier |= {tuple(own[a:b]) for a, b in runs}
+    got = by_id(remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[n].text for n in range(len(texts))] == want
+
+
 def test_pipeline_stages_pass_documents_on(spark, medium_dir):
     import corpus_pipeline
     packed = corpus_pipeline.run(spark, medium_dir)
