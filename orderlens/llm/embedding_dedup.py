@@ -66,8 +66,24 @@ def k_means(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def fit_index(sample: np.ndarray, lists: int) -> Index:
+def merge_close(centres: np.ndarray, sizes: np.ndarray, radius: float) -> np.ndarray:
+    """Centres without those within ``radius`` of one with more rows.
+
+    Rows that all lie within ``radius`` of each other are left with one centre.
+    """
+    left = centres[np.argsort(-sizes, kind="stable")]
+    kept = []
+    while len(left):
+        kept.append(left[0])
+        left = left[((left - left[0]) ** 2).sum(axis=1) > radius ** 2]
+    return np.array(kept)
+
+
+def fit_index(sample: np.ndarray, lists: int, radius: float) -> Index:
+    """Fit lists and codes; no two centres lie within ``radius``, so that a dense group shares a list."""
     centres = k_means(sample, lists)
+    sizes = np.bincount(nearest(sample, centres, 1)[:, 0], minlength=len(centres))
+    centres = merge_close(centres, sizes, radius)
     rest = pad(sample - centres[nearest(sample, centres, 1)[:, 0]], SUBSPACES)
     return Index(centres, np.stack([pad_codes(k_means(part, CODES))
                                     for part in np.split(rest, SUBSPACES, axis=1)]))
@@ -133,9 +149,10 @@ def embedding_components(vectors: DataFrame, least_cosine: float = 0.9, id_col:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), alone,
                            F.lit(True).alias("kept"))
     distinct = distinct.where(F.size("vector") == common["length"])
+    radius = max(2 - 2 * least_cosine, 0.0) ** 0.5  # the longest distance of a link
     sample = distinct.select("vector", F.xxhash64("node").alias("order")).orderBy("order").limit(SAMPLE_ROWS)
     index = fit_index(unit_rows(sample.toArrow().column("vector").combine_chunks(), np.float32),
-                      min(int(2 * common["count"] ** 0.5) + 1, MOST_LISTS))
+                      min(int(2 * common["count"] ** 0.5) + 1, MOST_LISTS), radius)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

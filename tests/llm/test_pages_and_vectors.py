@@ -67,6 +67,17 @@ def test_embedding_links_equal_all_pairs(spark):
     assert embedding_components(table.limit(0)).count() == 0
 
 
+def test_links_within_a_large_dense_group(spark):
+    random = np.random.default_rng(6)
+    group = random.normal(size=64) + random.normal(scale=0.27, size=(1_000, 64))
+    vectors = np.concatenate([group, random.normal(size=(2_000, 64))]).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in embedding_components(table).collect()}
+    assert links.sum() > 500_000 and [got[n] for n in range(len(vectors))] == links.tolist()
+
+
 def test_components_of_long_paths(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
