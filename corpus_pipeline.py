@@ -44,12 +44,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of rarer languages until the languages have their target shares."""
-    return mix_documents(docs, fit_mixture(docs, docs, jobs.LANGUAGE_WEIGHTS, least=1.0))
+    tokenizer = jobs.tokenizer_file(jobs.PACKING_TOKENIZER)
+    return mix_documents(docs, fit_mixture(docs, docs, jobs.LANGUAGE_WEIGHTS, tokenizer, least=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place all documents in sequences of 4096 tokens."""
-    return pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), end_id=jobs.END_ID,
+    return pack_documents(docs, jobs.tokenizer_file(jobs.PACKING_TOKENIZER), end_id=jobs.END_ID,
                           capacity=jobs.SEQUENCE_TOKENS)
 
 

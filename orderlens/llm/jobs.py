@@ -19,8 +19,9 @@ from orderlens.llm.token_counts import count_tokens
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
-# Share of each language in the mixture's words.
+# Share of each language in the mixture's tokens.
 LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.18, "fr": 0.18, "es": 0.14}
 
 
@@ -35,7 +36,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in training sequences of 4096 tokens."""
-    return pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
+    return pack_documents(table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER),
                           end_id=END_ID, capacity=SEQUENCE_TOKENS)
 
 
@@ -77,7 +78,8 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates that bring the languages to their target shares and keep every document at least once."""
     docs = table(spark, data_dir, "documents")
-    return document_rates(docs, fit_mixture(docs, docs, LANGUAGE_WEIGHTS, least=1.0))
+    mixture = fit_mixture(docs, docs, LANGUAGE_WEIGHTS, tokenizer_file(PACKING_TOKENIZER), least=1.0)
+    return document_rates(docs, mixture)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

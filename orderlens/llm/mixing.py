@@ -7,24 +7,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.arrays import DIGIT, KINDS, LETTER, row_sums, text_bytes
 from orderlens.llm.language_id import text_posteriors
 from orderlens.llm.text_classes import TextClasses, fit_text_classes
+from orderlens.llm.token_counts import BATCH_CHARS, grouped
 from orderlens.session import shared_root
 
 MOST_STEPS = 60
 TOLERANCE = 1e-3
 
 
-def word_counts(column: pa.Array) -> np.ndarray:
-    """Runs of letters and digits in each text."""
-    data, bounds = text_bytes(column)
-    inside = (KINDS[data] & (LETTER | DIGIT)) > 0
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
-    edges = bounds[:-1][np.diff(bounds) > 0]
-    starts[edges] = inside[edges]
-    return row_sums(starts, bounds)
+def token_totals(column: pa.Array, tokenizer_path: str) -> np.ndarray:
+    """Tokens of each text; a null text has none."""
+    from orderlens.llm.tokens import word_encoder
+
+    encoder = word_encoder(tokenizer_path, True)
+    return np.array([len(encoder.ids(pieces)) // 4
+                     for group in grouped(column.fill_null("").to_pylist(), BATCH_CHARS)
+                     for pieces in encoder.pieces(group)], dtype=np.int64)
 
 
 def rates(posteriors: np.ndarray, steps: np.ndarray, least: float) -> np.ndarray:
@@ -38,12 +37,12 @@ def rates(posteriors: np.ndarray, steps: np.ndarray, least: float) -> np.ndarray
 def fit_steps(measured: DataFrame, targets: np.ndarray, least: float) -> np.ndarray:
     """Projected gradient descent on the squared misses of the domains' token totals.
 
-    ``measured`` has (words, posterior).  A document's rate follows from its
+    ``measured`` has (tokens, posterior).  A document's rate follows from its
     posterior and the steps so far, so only one number for each domain goes to
     the tasks and comes back in a step, whatever the number of documents.
     """
     size = len(targets)
-    cells = [F.sum(F.col("words") * F.col("posterior")[a] * F.col("posterior")[b]).alias(f"m{a}_{b}")
+    cells = [F.sum(F.col("tokens") * F.col("posterior")[a] * F.col("posterior")[b]).alias(f"m{a}_{b}")
              for a in range(size) for b in range(size)]
     overlap = np.array(list(measured.agg(*cells).first()), dtype=float).reshape(size, size)
     scale = np.maximum(np.diag(overlap), 1e-9)
@@ -57,7 +56,7 @@ def fit_steps(measured: DataFrame, targets: np.ndarray, least: float) -> np.ndar
         def current(posterior: pa.Array) -> pa.Array:
             return pa.array(rates(posterior.flatten().to_numpy().reshape(-1, size), known, least))
 
-        rated = measured.withColumn("expected", F.col("words") * current("posterior"))
+        rated = measured.withColumn("expected", F.col("tokens") * current("posterior"))
         totals = np.array(list(rated.agg(*[F.sum(F.col("expected") * F.col("posterior")[n])
                                            for n in range(size)]).first()), dtype=float)
         miss = totals - targets
@@ -85,13 +84,15 @@ class Mixture:
         return compute(text)
 
 
-def fit_mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], text_col: str = "text",
-                domain_col: str = "lang", least: float = 0.0, total_words: float | None = None) -> Mixture:
-    """Fit document rates with which the expected words of each domain match ``weights``.
+def fit_mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], tokenizer_path: str,
+                text_col: str = "text", domain_col: str = "lang", least: float = 0.0,
+                total_tokens: float | None = None) -> Mixture:
+    """Fit document rates with which the expected tokens of each domain match ``weights``.
 
+    Tokens are those of the ``tokenizers`` file that the mixture is packed with.
     ``labelled`` holds texts of known domain; a classifier learnt from them gives
     every document its probabilities of belonging to each domain.  No rate is
-    below ``least``.  ``total_words`` is the size of the mixture; by default no
+    below ``least``.  ``total_tokens`` is the size of the mixture; by default no
     domain has to shrink.  Domains without weight get weight 0, and weights of
     domains that no labelled text has are left out.
     """
@@ -102,20 +103,21 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
         return Mixture(model, np.zeros((0, len(share))), least)
     share /= share.sum()
 
-    @F.arrow_udf("struct<words: long, posterior: array<double>>")
+    @F.arrow_udf("struct<tokens: long, posterior: array<double>>")
     def measure(column: pa.Array) -> pa.Array:
         posterior = pa.array(list(text_posteriors(model, column)), pa.list_(pa.float64()))
-        return pa.StructArray.from_arrays([pa.array(word_counts(column)), posterior], names=["words", "posterior"])
+        return pa.StructArray.from_arrays([pa.array(token_totals(column, tokenizer_path)), posterior],
+                                          names=["tokens", "posterior"])
 
-    measured = docs.select(measure(text_col).alias("m")).select("m.words", "m.posterior").checkpoint()
-    found = measured.agg(*[F.coalesce(F.sum(F.col("words") * F.col("posterior")[n]), F.lit(0.0))
+    measured = docs.select(measure(text_col).alias("m")).select("m.tokens", "m.posterior").checkpoint()
+    found = measured.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col("posterior")[n]), F.lit(0.0))
                            for n in range(len(share))]).first()
     available = np.array(list(found), dtype=float)
     if not available.sum():
         return Mixture(model, np.zeros((0, len(share))), least)
-    if total_words is None:
-        total_words = (available[share > 0] / share[share > 0]).max()
-    return Mixture(model, fit_steps(measured, share * total_words, least), least)
+    if total_tokens is None:
+        total_tokens = (available[share > 0] / share[share > 0]).max()
+    return Mixture(model, fit_steps(measured, share * total_tokens, least), least)
 
 
 def copies(rate: Column, id_col: str, text_col: str) -> Column:

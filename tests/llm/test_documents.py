@@ -183,14 +183,16 @@ def test_interactions_in_linear_time():
 def test_mixture_reaches_its_weights(spark, medium_dir, odd, empty):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     weights = {"en": 0.25, "de": 0.25, "fr": 0.25, "es": 0.25}
-    mixture = mixing.fit_mixture(docs, docs, weights, total_words=100_000)
-    words = docs.select("lang", mixture.rate(F.col("text")).alias("rate"),
-                        F.size(F.regexp_extract_all("text", F.lit(r"([\p{L}\p{N}]+)"))).alias("n"))
-    shares = {r.lang: r.n / 100_000 for r in words.groupBy("lang").agg(F.sum(F.expr("rate * n")).alias("n")).collect()}
-    assert all(abs(shares[name] - 0.25) < 0.03 for name in weights)
-    kept = mixing.mix_documents(odd, mixing.fit_mixture(odd, docs, weights, least=1.0))
+    path = jobs.tokenizer_file("word_bpe_49k.json")
+    mixture = mixing.fit_mixture(docs, docs, weights, path, total_tokens=250_000)
+    # Each document is packed with an end token, which isn't part of its text.
+    sizes = packing.token_pieces(docs, path, 1, 4096).groupBy("doc_id").agg((F.sum("length") - 1).alias("n"))
+    rated = docs.select("doc_id", "lang", mixture.rate(F.col("text")).alias("rate")).join(sizes, "doc_id")
+    shares = {r.lang: r.n / 250_000 for r in rated.groupBy("lang").agg(F.sum(F.expr("rate * n")).alias("n")).collect()}
+    assert all(abs(shares[name] - 0.25) < 0.01 for name in weights), shares
+    kept = mixing.mix_documents(odd, mixing.fit_mixture(odd, docs, weights, path, least=1.0))
     assert kept.columns == odd.columns and {r.doc_id for r in kept.collect()} == set(range(len(ODD_TEXTS)))
-    assert mixing.mix_documents(empty, mixing.fit_mixture(empty, empty, weights)).count() == 0
+    assert mixing.mix_documents(empty, mixing.fit_mixture(empty, empty, weights, path)).count() == 0
 
 
 def test_repeated_lines(spark, odd, empty):
