@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,12 @@ MAIN_TAGS = frozenset(["article", "main"])
 
 # Words in the class of an article that is a reader's comment.
 COMMENT_WORDS = frozenset(["comment", "comments", "reply"])
+
+# Words in a class that tells how a page is laid out, as in has-sidebar.
+LAYOUT_WORDS = frozenset(["has", "no", "not", "with", "without", "layout"])
+
+# Elements that hold parts of a page rather than single paragraphs.
+PART_TAGS = frozenset(["body", "div", "section", "table", "td", "center", "form"])
 WORDS = re.compile(r"[a-z]+")
 SPACES = re.compile(r"\s+")
 
@@ -50,17 +57,22 @@ class LineReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, bool]] = []  # text, in an aside, in a main element
+        # Text, in an aside, kind of main element around it, numbers of the parts around it, is a title.
+        self.lines: list[tuple[str, bool, int, tuple[int, ...], bool]] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it is an aside
+        self.open: list[tuple[str, bool, bool]] = []  # tag, whether it is an aside, and one of comments
         self.asides = 0
         self.mains = 0
+        self.around = 0  # asides around the open main element, which don't count within it
+        self.kind = 0  # 2 in a main element, 1 if an aside by name holds the article
+        self.places: list[int] = []
+        self.count = 0
 
-    def end_line(self) -> None:
+    def end_line(self, title: bool = False) -> None:
         text = SPACES.sub(" ", "".join(self.parts)).strip()
         self.parts.clear()
         if text:
-            self.lines.append((text, self.asides > 0, self.mains > 0))
+            self.lines.append((text, self.asides > 0, self.kind, tuple(self.places), title))
 
     def is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE_TAGS:
@@ -74,7 +86,16 @@ class LineReader(HTMLParser):
         if "hidden" in given or given.get("aria-hidden") == "true":
             return True
         named = " ".join(given.get(name) or "" for name in ("class", "id", "role"))
-        return not ASIDE_WORDS.isdisjoint(WORDS.findall(named.lower()))
+        names = [set(WORDS.findall(name)) for name in named.lower().split()]
+        return any(words & ASIDE_WORDS and not words & LAYOUT_WORDS for words in names)
+
+    def enter_main(self, tag: str) -> None:
+        """Asides by name don't count within a main element, unless they hold comments."""
+        self.kind = 2
+        if self.asides and not any(aside and (name in ASIDE_TAGS - PART_TAGS or comments)
+                                   for name, aside, comments in self.open):
+            self.kind = 2 if tag == "main" else 1
+            self.around, self.asides = self.asides, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -86,8 +107,14 @@ class LineReader(HTMLParser):
         aside = self.is_aside(tag, attrs)
         if aside and tag in INLINE_TAGS:
             self.end_line()
-        self.open.append((tag, aside))
+        if tag in MAIN_TAGS and not self.mains:
+            self.enter_main(tag)
+        named = (dict(attrs).get("class") or "") + " " + (dict(attrs).get("id") or "") if aside else ""
+        self.open.append((tag, aside, not COMMENT_WORDS.isdisjoint(WORDS.findall(named.lower()))))
         self.asides += aside
+        if tag in PART_TAGS:
+            self.count += 1
+            self.places.append(self.count)
         self.mains += tag in MAIN_TAGS
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,16 +125,22 @@ class LineReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if tag not in INLINE_TAGS:
-            self.end_line()
+            self.end_line(tag == "h1")
         if at is None:
             return
-        if tag in INLINE_TAGS and any(name not in INLINE_TAGS for name, _ in self.open[at + 1:]):
+        if tag in INLINE_TAGS and any(name not in INLINE_TAGS for name, *_ in self.open[at + 1:]):
             return  # an inline end tag closes no blocks
-        if any(aside for _, aside in self.open[at:]):
+        if any(aside for _, aside, _ in self.open[at:]):
             self.end_line()
-        for name, aside in self.open[at:]:
+        for name, aside, _ in reversed(self.open[at:]):
             self.asides -= aside
-            self.mains -= name in MAIN_TAGS
+            if name in PART_TAGS:
+                self.places.pop()
+            if name in MAIN_TAGS:
+                self.mains -= 1
+                if not self.mains:
+                    self.asides += self.around
+                    self.around = self.kind = 0
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
@@ -142,27 +175,33 @@ def text_runs(lengths: np.ndarray, window: int = WINDOW_LINES, surge: int = SURG
 def main_text(html: str) -> str:
     """The blocks of a page's article, joined by an empty line.
 
-    Lines in menus, headers, footers and the like count as empty lines, which
-    makes the text dive there.  Where the page marks its article or main part,
-    the lines outside are empty too, and any text left is a surge.
+    Menus, headers, footers and the like are left out.  Where the page marks its
+    article or main part, all other text of that part stays.  Elsewhere the
+    surges of text tell where the article is, and all other text of the smallest
+    part of the page that holds them and the title before them stays.
     """
     reader = LineReader()
     reader.feed(html)
     reader.close()
     reader.end_line()
-    marked = any(main and not aside for _, aside, main in reader.lines)
-    lengths: list[int] = []
-    texts: list[str] = []
-    for text, aside, main in reader.lines:
-        keep = not aside and (main or not marked)
-        # An aside is as wide as a window, so that no window reaches across it.
-        for part in ([text] if keep else [""] * WINDOW_LINES):
-            texts.append(part)
-            lengths.append(len(part))
-    runs = text_runs(np.array(lengths, dtype=np.int64), surge=1 if marked else SURGE_CHARS)
-    if not runs:
-        runs = [(0, len(texts))]
-    return "\n\n".join(text for start, end in runs for text in texts[start:end] if text)
+    lines = reader.lines
+    kind = max((main for _, aside, main, *_ in lines if not aside), default=0)
+    if kind == 1:
+        # An article in an aside by name is the page's own if it has most of the text.
+        sizes = [sum(len(text) for text, aside, main, *_ in lines if not aside and main == n) for n in (0, 1)]
+        kind = int(sizes[1] > sizes[0])
+    if kind:
+        return "\n\n".join(text for text, aside, main, *_ in lines if not aside and main == kind)
+    # An aside is as wide as a window, so that no window reaches across it.
+    spread = [at for at, (_, aside, main, *_) in enumerate(lines)
+              for at in ([-1] * WINDOW_LINES if aside or main else [at])]
+    runs = text_runs(np.array([len(lines[at][0]) if at >= 0 else 0 for at in spread], dtype=np.int64))
+    surging = [at for start, end in runs for at in spread[start:end] if at >= 0]
+    titles = [at for at in spread if at >= 0 and lines[at][4]]
+    if surging and titles and titles[0] < surging[0]:
+        surging.append(max(at for at in titles if at < surging[0]))
+    part = commonprefix([lines[at][3] for at in surging])
+    return "\n\n".join(lines[at][0] for at in spread if at >= 0 and lines[at][3][:len(part)] == tuple(part))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -25,6 +25,22 @@ def test_main_text_keeps_the_article_only():
     assert [main_text(x) for x in ("", "<p></p>", "<nav>only</nav>")] == ["", "", ""]
 
 
+def test_short_parts_of_an_unmarked_article_stay():
+    long = "<p>" + "sentence " * 20 + "</p>"
+    page = f"<div>Unmarked</div><nav>n</nav><div><h1>Title</h1><div class='share'>Share</div>{long}{long}" \
+           "<div class='ad'>Buy</div><p>The end.</p></div><div class='site-footer'>Us</div>"
+    got = main_text(page).split("\n\n")
+    assert (got[0], got[-1], len(got)) == ("Title", "The end.", 4)
+
+
+def test_layout_classes_hide_no_article():
+    for name in ("has-sidebar", "no-sidebar", "content-sidebar-wrap"):
+        for tag in ("article", "main"):
+            assert main_text(f"<div class='{name}'><{tag}><p>Text of it</p></{tag}></div><p>Us</p>") == "Text of it"
+    assert main_text("<div class='no-sidebar'><p>Text</p></div>") == "Text"
+    assert main_text("<article>Own</article><div class='related'><article>A longer teaser</article></div>") == "Own"
+
+
 def test_pages_and_their_languages(spark):
     rows = [(1, "http://a.example.fr/x", PAGE, "c"), (2, None, None, None), (2, None, None, None), (3, "no address", "", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
