@@ -11,7 +11,7 @@ from orderlens.llm.exact_dedup import exact_duplicates
 from orderlens.llm.html_extraction import extract_pages
 from orderlens.llm.language_id import identify_languages
 from orderlens.llm.line_dedup import remove_repeated_lines
-from orderlens.llm.mixing import document_rates, fit_mixture
+from orderlens.llm.mixing import Mixture, document_rates, fit_mixture, learn_domains, measure_documents
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.quality import score_quality
 from orderlens.llm.simhash import simhash_components
@@ -75,11 +75,19 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(table(spark, data_dir, "pages"), table(spark, data_dir, "documents"))
 
 
+def language_mixture(docs: DataFrame) -> tuple[DataFrame, Mixture]:
+    """Documents with their tokens and languages, and the mixture that brings the languages to their target shares.
+
+    Every document appears at least once.
+    """
+    model = learn_domains(docs, "doc_id", "text", "lang")
+    measured = measure_documents(docs, model, tokenizer_file(PACKING_TOKENIZER), "doc_id", "text")
+    return measured, fit_mixture(measured, model, LANGUAGE_WEIGHTS, least=1.0)
+
+
 def language_mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates that bring the languages to their target shares and keep every document at least once."""
-    docs = table(spark, data_dir, "documents")
-    mixture = fit_mixture(docs, docs, LANGUAGE_WEIGHTS, tokenizer_file(PACKING_TOKENIZER), least=1.0)
-    return document_rates(docs, mixture)
+    return document_rates(*language_mixture(table(spark, data_dir, "documents")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 
@@ -19,7 +19,9 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 WORD = re.compile(f"[^{WHITE}]+")
 
-MEMO_PIECES = 900_000
+# Bytes that a memo takes at most, and those of an entry beside its letters and ids, about.
+MEMO_BYTES = 100_000_000
+ENTRY_BYTES = 150
 MEMO_CHARS = 64
 JOINED_PIECES = 2_000
 
@@ -29,7 +31,8 @@ class WordEncoder:
 
     A piece is a word with the white space before it.  ``folds`` states that
     the tokenizer drops white space and ignores case: a piece is then the bare
-    word in lower case, which makes far fewer distinct pieces.
+    word in lower case, which makes far fewer distinct pieces.  A full memo
+    forgets the older half of its pieces.
     """
 
     def __init__(self, path: str, folds: bool = False):
@@ -38,6 +41,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.folds = folds
         self.memo: dict[str, bytes] = {}
+        self.held = 0
 
     def _cut(self, text: str) -> list[str]:
         if not self.folds:
@@ -45,12 +49,15 @@ class WordEncoder:
         # Special strings are matched with their case, and a capital sigma's
         # lower case depends on its place in a word: such texts stay as they are.
         plain = "<|" not in text and "\N{GREEK CAPITAL LETTER SIGMA}" not in text
-        return WORD.findall(text.lower() if plain else text)
+        text = text.lower() if plain else text
+        # str.split also cuts at four control characters that aren't white space here.
+        return WORD.findall(text) if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
 
     def pieces(self, texts: list[str]) -> list[list[str]]:
         """Cut each text into pieces and learn the ids of those not seen before."""
-        if len(self.memo) > MEMO_PIECES:
-            self.memo.clear()
+        if self.held > MEMO_BYTES:
+            self.memo = dict(islice(self.memo.items(), len(self.memo) // 2, None))
+            self.held //= 2
         cut = [self._cut(text) for text in texts]
         new = list(set().union(*cut).difference(self.memo))
         # Pieces that begin with white space can be encoded as one text.
@@ -61,6 +68,7 @@ class WordEncoder:
         alone = [p for p in new if p not in self.memo]
         for piece, found in zip(alone, self.tokenizer.encode_batch(alone, add_special_tokens=False)):
             self.memo[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        self.held += sum(ENTRY_BYTES + len(piece) + len(self.memo[piece]) for piece in new)
         return cut
 
     def _learn(self, pieces: list[str]) -> None:

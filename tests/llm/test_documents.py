@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import zlib
 from collections import defaultdict
@@ -12,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import exact_dedup, jobs, mixing, packing, quality, simhash, token_counts
 from orderlens.llm.line_dedup import remove_repeated_lines
 
@@ -184,15 +184,43 @@ def test_mixture_reaches_its_weights(spark, medium_dir, odd, empty):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     weights = {"en": 0.25, "de": 0.25, "fr": 0.25, "es": 0.25}
     path = jobs.tokenizer_file("word_bpe_49k.json")
-    mixture = mixing.fit_mixture(docs, docs, weights, path, total_tokens=250_000)
+    model = mixing.learn_domains(docs, "doc_id", "text", "lang")
+    measured = mixing.measure_documents(docs, model, path, "doc_id", "text")
+    mixture = mixing.fit_mixture(measured, model, weights, total_tokens=250_000)
     # Each document is packed with an end token, which isn't part of its text.
     sizes = packing.token_pieces(docs, path, 1, 4096).groupBy("doc_id").agg((F.sum("length") - 1).alias("n"))
+    assert measured.join(sizes, F.col("id") == F.col("doc_id")).where("tokens <> n").count() == 0
     rated = docs.select("doc_id", "lang", mixture.rate(F.col("text")).alias("rate")).join(sizes, "doc_id")
     shares = {r.lang: r.n / 250_000 for r in rated.groupBy("lang").agg(F.sum(F.expr("rate * n")).alias("n")).collect()}
-    assert all(abs(shares[name] - 0.25) < 0.01 for name in weights), shares
-    kept = mixing.mix_documents(odd, mixing.fit_mixture(odd, docs, weights, path, least=1.0))
+    assert mixture.miss < 0.001 and all(abs(shares[name] - 0.25) < 0.01 for name in weights), shares
+    known = mixing.document_rates(measured, mixture).join(rated.withColumnRenamed("rate", "again"), "doc_id")
+    assert known.where("abs(rate - again) > 1e-9").count() == 0
+    few = mixing.fit_mixture(mixing.measure_documents(odd, model, path, "doc_id", "text"), model, weights, least=1.0)
+    kept = mixing.mix_documents(odd, few)
     assert kept.columns == odd.columns and {r.doc_id for r in kept.collect()} == set(range(len(ODD_TEXTS)))
-    assert mixing.mix_documents(empty, mixing.fit_mixture(empty, empty, weights, path)).count() == 0
+    nothing = mixing.learn_domains(empty, "doc_id", "text", "lang")
+    measured = mixing.measure_documents(empty, nothing, path, "doc_id", "text")
+    assert mixing.document_rates(measured, mixing.fit_mixture(measured, nothing, weights)).count() == 0
+
+
+def test_domains_from_fewer_labelled_texts(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    model = mixing.learn_domains(docs, "doc_id", "text", "lang", labelled_rows=200)
+    assert sorted(model.names) == ["de", "en", "es", "fr"]
+    names = mixing.text_posteriors(model, docs.select("text").toArrow().column("text").combine_chunks()).argmax(axis=1)
+    langs = [row.lang for row in docs.select("lang").collect()]
+    assert np.mean([model.names[n] == lang for n, lang in zip(names, langs)]) > 0.95
+
+
+def test_a_full_memo_forgets_its_older_half(monkeypatch):
+    from orderlens.llm import tokens
+    monkeypatch.setattr(tokens, "MEMO_BYTES", 20_000)
+    encoder = tokens.WordEncoder(jobs.tokenizer_file("word_bpe_49k.json"), True)
+    for n in range(60):
+        text = " ".join(f"word{i}" for i in range(n * 10, n * 10 + 30)) + "\x1cend"
+        ids = np.frombuffer(encoder.ids(encoder.pieces([text])[0]), "<u4").tolist()
+        assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.memo) < 200
 
 
 def test_repeated_lines(spark, odd, empty):
@@ -228,8 +256,34 @@ def test_every_repeated_passage_goes(spark):
 
 
 def test_pipeline_stages_pass_documents_on(spark, medium_dir):
-    import corpus_pipeline
     packed = corpus_pipeline.run(spark, medium_dir)
-    assert os.path.basename(corpus_pipeline.__file__) == "corpus_pipeline.py" and packed.count() > 500
+    assert packed.count() > 500
     lengths = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"))
     assert lengths.where("n > 4096").count() == 0
+
+
+@pytest.fixture(scope="module")
+def shared_ids(spark, medium_dir):
+    """Sample documents, some of them with made-up ids that are null or shared by different texts."""
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").withColumn("key", F.lit("of the table"))
+    few = docs.where("doc_id < 40")
+    return docs.union(few).union(few.withColumn("doc_id", F.lit(None).cast("long"))).union(
+        docs.where("doc_id BETWEEN 40 AND 80").withColumn("doc_id", F.lit(7).cast("long"))).union(
+        few.limit(2).withColumn("text", F.lit(None).cast("string"))).checkpoint()
+
+
+@pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_stages_keep_columns_and_take_odd_rows(spark, shared_ids, medium_dir, stage):
+    run = dict(corpus_pipeline.STAGES)[stage]
+    kept = run(spark, shared_ids, medium_dir)
+    assert kept.columns == shared_ids.columns and kept.count() > 0
+    assert run(spark, shared_ids.limit(0), medium_dir).count() == 0
+
+
+def test_every_distinct_text_stays_once(spark, shared_ids, medium_dir):
+    texts = {row.text or "" for row in shared_ids.collect()}
+    kept = corpus_pipeline.drop_exact_copies(spark, shared_ids, medium_dir)
+    assert sorted(row.text or "" for row in kept.collect()) == sorted(texts)
+    groups = simhash.simhash_components(kept.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("name"), "text"), id_col="name")
+    left = corpus_pipeline.drop_near_copies(spark, kept.checkpoint(), medium_dir)
+    assert left.count() == groups.select("component_id").distinct().count()
