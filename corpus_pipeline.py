@@ -6,12 +6,12 @@ writes every stage's result to the shared folder and hands it to the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import jobs
 from orderlens.llm.exact_dedup import exact_duplicates
-from orderlens.llm.mixing import fit_mixture, mix_documents
+from orderlens.llm.mixing import mix_documents
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.quality import quality_score, train_quality_model
 from orderlens.llm.simhash import simhash_components
@@ -20,9 +20,14 @@ from orderlens.session import new_run_dir
 QUALITY_THRESHOLD = 0.5
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't in ``dropped``."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def row_key() -> Column:
+    """What tells documents apart: the id and a digest of the text, since ids may be null or repeated."""
+    return F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key isn't in ``keys`` (key)."""
+    return docs.join(keys, row_key().eqNullSafe(keys["key"]), "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,20 +37,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each distinct text."""
-    return without(docs, exact_duplicates(docs).where("NOT kept"))
+    """Keep one document of each distinct text, the one with the largest id."""
+    found = exact_duplicates(docs.select(row_key().alias("key"), "text"), id_col="key").checkpoint()
+    repeated = found.where("kept").groupBy("key").count().where("count > 1").select("key").checkpoint()
+    left = without(docs, found.where("NOT kept").select("key").union(repeated))
+    if repeated.isEmpty():
+        return left
+    # Rows with equal ids and texts stay or go together; of those that stay, one is taken.
+    once = docs.join(repeated, row_key().eqNullSafe(repeated["key"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.union(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash_components(docs, shingle_words=3, max_bits=3)
-    return without(docs, groups.where("doc_id <> component_id"))
+    groups = simhash_components(docs.select(row_key().alias("key"), "text"), shingle_words=3, max_bits=3, id_col="key")
+    return without(docs, groups.where("key <> component_id").select("key"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of rarer languages until the languages have their target shares."""
-    tokenizer = jobs.tokenizer_file(jobs.PACKING_TOKENIZER)
-    return mix_documents(docs, fit_mixture(docs, docs, jobs.LANGUAGE_WEIGHTS, tokenizer, least=1.0))
+    return mix_documents(docs, jobs.language_mixture(docs)[1])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
