@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,15 @@ ASIDE_WORDS = frozenset("""
     pagination pager toolbar widget search skip copyright contentinfo complementary dialog
     """.split())
 
+# Those of them that also name ordinary parts of an article, as in related-work or social-impact.
+DOUBTFUL_WORDS = frozenset("""
+    side header footer foot notice alert share sharing social related recommended respond discussion
+    search skip widget promotion login copyright complementary
+    """.split())
+
+# Headings and paragraphs, whose names often come from their own words.
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+
 MAIN_TAGS = frozenset(["article", "main"])
 
 # Words in the class of an article that is a reader's comment.
@@ -52,15 +62,29 @@ WORDS = re.compile(r"[a-z]+")
 SPACES = re.compile(r"\s+")
 
 
+class Line(NamedTuple):
+    """One block of text and what it stands in."""
+
+    text: str
+    aside: bool
+    kind: int  # of main element around it
+    places: tuple[int, ...]  # numbers of the parts of the page around it
+    title: bool
+    doubt: int  # number of the doubtful part of an article around it, or 0
+    unlinked: int  # characters outside links
+
+
 class LineReader(HTMLParser):
     """Turns a page into lines of text, one for each block, with what each line stands in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Text, in an aside, kind of main element around it, numbers of the parts around it, is a title.
-        self.lines: list[tuple[str, bool, int, tuple[int, ...], bool]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, whether it is an aside, and one of comments
+        self.linked = 0  # characters of the line within links
+        self.links = 0
+        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, whether it is an aside, one of comments, doubtful
+        self.doubts: list[int] = []
         self.asides = 0
         self.mains = 0
         self.around = 0  # asides around the open main element, which don't count within it
@@ -72,7 +96,9 @@ class LineReader(HTMLParser):
         text = SPACES.sub(" ", "".join(self.parts)).strip()
         self.parts.clear()
         if text:
-            self.lines.append((text, self.asides > 0, self.kind, tuple(self.places), title))
+            self.lines.append(Line(text, self.asides > 0, self.kind, tuple(self.places), title,
+                                   self.doubts[0] if self.doubts else 0, len(text) - self.linked))
+        self.linked = 0
 
     def is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE_TAGS:
@@ -85,15 +111,26 @@ class LineReader(HTMLParser):
             return False
         if "hidden" in given or given.get("aria-hidden") == "true":
             return True
+        if tag in TEXT_TAGS:
+            return False
+        words = self.marking_words(given)
+        return bool(words - DOUBTFUL_WORDS if self.mains else words)
+
+    def marking_words(self, given: dict[str, str | None]) -> set[str]:
+        """Words in an element's names that can mark an aside."""
         named = " ".join(given.get(name) or "" for name in ("class", "id", "role"))
         names = [set(WORDS.findall(name)) for name in named.lower().split()]
-        return any(words & ASIDE_WORDS and not words & LAYOUT_WORDS for words in names)
+        return set().union(*(words & ASIDE_WORDS for words in names if not words & LAYOUT_WORDS))
+
+    def is_doubtful(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether only the text can tell if this part of an article is an aside."""
+        return bool(self.mains and tag not in INLINE_TAGS | TEXT_TAGS | MAIN_TAGS and self.marking_words(dict(attrs)))
 
     def enter_main(self, tag: str) -> None:
         """Asides by name don't count within a main element, unless they hold comments."""
         self.kind = 2
         if self.asides and not any(aside and (name in ASIDE_TAGS - PART_TAGS or comments)
-                                   for name, aside, comments in self.open):
+                                   for name, aside, comments, _ in self.open):
             self.kind = 2 if tag == "main" else 1
             self.around, self.asides = self.asides, 0
 
@@ -110,8 +147,13 @@ class LineReader(HTMLParser):
         if tag in MAIN_TAGS and not self.mains:
             self.enter_main(tag)
         named = (dict(attrs).get("class") or "") + " " + (dict(attrs).get("id") or "") if aside else ""
-        self.open.append((tag, aside, not COMMENT_WORDS.isdisjoint(WORDS.findall(named.lower()))))
+        doubtful = not aside and self.is_doubtful(tag, attrs)
+        self.open.append((tag, aside, not COMMENT_WORDS.isdisjoint(WORDS.findall(named.lower())), doubtful))
         self.asides += aside
+        self.links += tag == "a"
+        if doubtful:
+            self.count += 1
+            self.doubts.append(self.count)
         if tag in PART_TAGS:
             self.count += 1
             self.places.append(self.count)
@@ -130,10 +172,13 @@ class LineReader(HTMLParser):
             return
         if tag in INLINE_TAGS and any(name not in INLINE_TAGS for name, *_ in self.open[at + 1:]):
             return  # an inline end tag closes no blocks
-        if any(aside for _, aside, _ in self.open[at:]):
+        if any(aside for _, aside, *_ in self.open[at:]):
             self.end_line()
-        for name, aside, _ in reversed(self.open[at:]):
+        for name, aside, _, doubtful in reversed(self.open[at:]):
             self.asides -= aside
+            self.links -= name == "a"
+            if doubtful:
+                self.doubts.pop()
             if name in PART_TAGS:
                 self.places.pop()
             if name in MAIN_TAGS:
@@ -145,6 +190,7 @@ class LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
+        self.linked += len(data.strip()) if self.links else 0
 
 
 def text_runs(lengths: np.ndarray, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> list[tuple[int, int]]:
@@ -176,32 +222,37 @@ def main_text(html: str) -> str:
     """The blocks of a page's article, joined by an empty line.
 
     Menus, headers, footers and the like are left out.  Where the page marks its
-    article or main part, all other text of that part stays.  Elsewhere the
-    surges of text tell where the article is, and all other text of the smallest
-    part of the page that holds them and the title before them stays.
+    article or main part, all other text of that part stays; a part of it whose
+    name could mean an aside or a topic stays if text surges there outside links.
+    Elsewhere the surges of text tell where the article is, and all other text of
+    the smallest part of the page that holds them and the title before them stays.
     """
     reader = LineReader()
     reader.feed(html)
     reader.close()
     reader.end_line()
     lines = reader.lines
-    kind = max((main for _, aside, main, *_ in lines if not aside), default=0)
+    kind = max((line.kind for line in lines if not line.aside), default=0)
     if kind == 1:
         # An article in an aside by name is the page's own if it has most of the text.
-        sizes = [sum(len(text) for text, aside, main, *_ in lines if not aside and main == n) for n in (0, 1)]
+        sizes = [sum(len(line.text) for line in lines if not line.aside and line.kind == n) for n in (0, 1)]
         kind = int(sizes[1] > sizes[0])
     if kind:
-        return "\n\n".join(text for text, aside, main, *_ in lines if not aside and main == kind)
+        article = [line for line in lines if not line.aside and line.kind == kind]
+        doubtful: dict[int, list[int]] = {}
+        for line in article:
+            doubtful.setdefault(line.doubt, []).append(line.unlinked)
+        kept = {part for part, sizes in doubtful.items() if not part or text_runs(np.array(sizes + [0] * (WINDOW_LINES - 1)))}
+        return "\n\n".join(line.text for line in article if line.doubt in kept)
     # An aside is as wide as a window, so that no window reaches across it.
-    spread = [at for at, (_, aside, main, *_) in enumerate(lines)
-              for at in ([-1] * WINDOW_LINES if aside or main else [at])]
-    runs = text_runs(np.array([len(lines[at][0]) if at >= 0 else 0 for at in spread], dtype=np.int64))
+    spread = [at for at, line in enumerate(lines) for at in ([-1] * WINDOW_LINES if line.aside or line.kind else [at])]
+    runs = text_runs(np.array([len(lines[at].text) if at >= 0 else 0 for at in spread], dtype=np.int64))
     surging = [at for start, end in runs for at in spread[start:end] if at >= 0]
-    titles = [at for at in spread if at >= 0 and lines[at][4]]
+    titles = [at for at in spread if at >= 0 and lines[at].title]
     if surging and titles and titles[0] < surging[0]:
         surging.append(max(at for at in titles if at < surging[0]))
-    part = commonprefix([lines[at][3] for at in surging])
-    return "\n\n".join(lines[at][0] for at in spread if at >= 0 and lines[at][3][:len(part)] == tuple(part))
+    part = commonprefix([lines[at].places for at in surging])
+    return "\n\n".join(lines[at].text for at in spread if at >= 0 and lines[at].places[:len(part)] == tuple(part))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.embedding_dedup import embedding_components
+from orderlens.llm.embedding_dedup import embedding_components, find_links
 from orderlens.llm.html_extraction import extract_pages, main_text
 from orderlens.llm.language_id import identify_languages
 
@@ -41,6 +41,18 @@ def test_layout_classes_hide_no_article():
     assert main_text("<article>Own</article><div class='related'><article>A longer teaser</article></div>") == "Own"
 
 
+def test_names_made_from_titles_hide_no_text():
+    long = "A sentence of the section that has some forty letters. " * 3
+    body = f"""<h2 id="search">Search</h2><h2 id="social-impact">Impact</h2><p id="side-effects">Effects</p>
+        <section id="related-work"><h2>Related work</h2><p>{long}</p><p>End.</p></section>"""
+    aside = """<div class="related"><a href="/a">A long title of another article on this site</a>
+        <a href="/b">And one more title that is about as long as the first</a></div>
+        <div class="share">Share this</div><div class="ad">Buy this now</div><div class="menu"><p>Home</p></div>"""
+    comments = f"<div class='comments'><p>{long}</p></div><div class='sponsored-post'><p>{long}</p></div>"
+    want = ["Search", "Impact", "Effects", "Related work", long.strip(), "End."]
+    assert main_text(f"<article>{body}{aside}{comments}</article>").split("\n\n") == want
+
+
 def test_pages_and_their_languages(spark):
     rows = [(1, "http://a.example.fr/x", PAGE, "c"), (2, None, None, None), (2, None, None, None), (3, "no address", "", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
@@ -94,6 +106,36 @@ def test_links_within_a_large_dense_group(spark):
     assert links.sum() > 500_000 and [got[n] for n in range(len(vectors))] == links.tolist()
 
 
+def links_of(vectors: np.ndarray) -> list[int]:
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    return ((units @ units.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+def test_vectors_of_several_lengths_and_without_ids(spark):
+    random = np.random.default_rng(8)
+    rows, want = [], []
+    for length, groups in ((16, 20), (5, 6), (3, 2)):
+        vectors = np.repeat(random.normal(size=(groups, length)), 5, axis=0) + random.normal(scale=0.1, size=(5 * groups, length))
+        vectors = vectors.astype(np.float32)
+        rows += vectors.tolist()
+        want += links_of(vectors)
+    assert sum(want[100:]) > 100
+    ids = [None if n % 5 == 0 or n >= 130 else n for n in range(len(rows))]
+    table = spark.createDataFrame([*zip(ids, rows, range(len(rows)))], "vec_id long, embedding array<float>, place long")
+    found = embedding_components(table).collect()
+    assert sorted((r.vec_id or -1, r.n_links) for r in found) == sorted((n or -1, links) for n, links in zip(ids, want))
+    assert all(r.component_id is not None for r in found if r.vec_id is not None)
+
+
+def test_lists_of_centres_and_offsets(spark):
+    random = np.random.default_rng(9)
+    vectors = np.repeat(random.normal(size=(600, 24)), 4, axis=0) + random.normal(scale=0.15, size=(2_400, 24))
+    vectors = vectors.astype(np.float32)
+    table = spark.createDataFrame([(v, n, 1) for n, v in enumerate(vectors.tolist())], "vector array<float>, node long, copies long")
+    found = find_links(table, len(vectors), 0.9, most_centres=20).groupBy("node").agg(F.sum("links").alias("n")).collect()
+    assert sum(row.n for row in found) >= 0.95 * sum(links_of(vectors))
+
+
 def test_components_of_long_paths(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
