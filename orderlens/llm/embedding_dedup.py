@@ -15,7 +15,7 @@ from orderlens.llm.simhash import join_roots, whole_groups
 from orderlens.session import shared_root
 
 SAMPLE_ROWS = 16_384
-MOST_LISTS = 4_096
+MOST_CENTRES = 4_096
 PROBES = 8
 SUBSPACES = 8
 CODES = 256
@@ -25,11 +25,30 @@ QUERIES_AT_ONCE = 256
 
 @dataclass
 class Index:
-    """Centres of the inverted lists, and codebooks for what is left of a vector in each subspace."""
+    """Centres of the inverted lists, and codebooks for what is left of a vector in each subspace.
 
-    centres: np.ndarray  # (lists, dimensions)
+    A list's centre is the sum of one of ``centres`` and one of ``offsets``, so
+    there can be as many lists as there are pairs of them.
+    """
+
+    centres: np.ndarray  # (centres, dimensions)
+    offsets: np.ndarray  # (offsets, dimensions)
     codebooks: np.ndarray  # (subspaces, codes, dimensions of a subspace)
 
+    def centre(self, number: int) -> np.ndarray:
+        at, offset = divmod(number, len(self.offsets))
+        return self.centres[at] + self.offsets[offset]
+
+    def nearest_lists(self, rows: np.ndarray, count: int) -> np.ndarray:
+        """Numbers of nearby lists for each row: the nearest pairs of a nearby centre and an offset."""
+        near = nearest(rows, self.centres, count)
+        if len(self.offsets) == 1:
+            return near
+        rest = rows[:, None] - self.centres[near]
+        scores = ((self.offsets ** 2).sum(axis=1) - 2 * rest @ self.offsets.T + (rest ** 2).sum(axis=2, keepdims=True))
+        best = np.argpartition(scores.reshape(len(rows), -1), count - 1, axis=1)[:, :count]
+        return np.take_along_axis(near, best // len(self.offsets), axis=1) * len(self.offsets) + best % len(self.offsets)
+
     def residual_codes(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Nearest code of every subspace, and the length of the error that the codes leave."""
         codes = np.stack([nearest(part, book, 1)[:, 0] for part, book
@@ -79,14 +98,22 @@ def merge_close(centres: np.ndarray, sizes: np.ndarray, radius: float) -> np.nda
     return np.array(kept)
 
 
-def fit_index(sample: np.ndarray, lists: int, radius: float) -> Index:
-    """Fit lists and codes; no two centres lie within ``radius``, so that a dense group shares a list."""
-    centres = k_means(sample, lists)
+def fit_centres(sample: np.ndarray, count: int, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of which no two lie within ``radius``, so that a dense group shares one, and what they leave."""
+    centres = k_means(sample, count)
     sizes = np.bincount(nearest(sample, centres, 1)[:, 0], minlength=len(centres))
     centres = merge_close(centres, sizes, radius)
-    rest = pad(sample - centres[nearest(sample, centres, 1)[:, 0]], SUBSPACES)
-    return Index(centres, np.stack([pad_codes(k_means(part, CODES))
-                                    for part in np.split(rest, SUBSPACES, axis=1)]))
+    return centres, sample - centres[nearest(sample, centres, 1)[:, 0]]
+
+
+def fit_index(sample: np.ndarray, lists: int, radius: float, most_centres: int = MOST_CENTRES) -> Index:
+    """Fit about ``lists`` lists, and the codes of what they leave of a vector."""
+    centres, rest = fit_centres(sample, min(lists, most_centres), radius)
+    offsets = np.zeros((1, sample.shape[1]), sample.dtype)
+    if lists > most_centres:
+        offsets, rest = fit_centres(rest, -(-lists // most_centres), radius)
+    return Index(centres, offsets, np.stack([pad_codes(k_means(part, CODES))
+                                             for part in np.split(pad(rest, SUBSPACES), SUBSPACES, axis=1)]))
 
 
 def pad_codes(book: np.ndarray) -> np.ndarray:
@@ -126,44 +153,28 @@ def linked_pairs(index: Index, centre: np.ndarray, rows: np.ndarray,
                 yield a[near], b[near]
 
 
-def embedding_components(vectors: DataFrame, least_cosine: float = 0.9, id_col: str = "vec_id",
-                         vector_col: str = "embedding") -> DataFrame:
-    """Link vectors by cosine and name the connected component of each.
+def find_links(vectors: DataFrame, count: int, least: float, most_centres: int = MOST_CENTRES) -> DataFrame:
+    """Links among ``count`` distinct vectors (vector, node, copies) of one length: (node, links, other).
 
-    Returns (id, n_links, component_id, kept) for every row.  Equal vectors are
-    first taken together.  Each distinct vector stands in its ``PROBES`` nearest
-    lists, and two vectors are compared in the first list that they share.
-    Lists are fitted on at most ``SAMPLE_ROWS`` vectors and hold all of them.
-    Vectors that are null, zero, hold a null or a non-finite number, or differ in
-    length from most others link with nothing.  Other columns are ignored.
+    ``links`` counts the rows that one list links to the node, and ``other`` is
+    a node that it is connected with there.
     """
-    shared_root(vectors.sparkSession)
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-    usable = rows.where(F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    distinct = (usable.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-                .checkpoint())
-    common = distinct.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    alone = F.col("id").alias("component_id")
-    if common is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), alone,
-                           F.lit(True).alias("kept"))
-    distinct = distinct.where(F.size("vector") == common["length"])
-    radius = max(2 - 2 * least_cosine, 0.0) ** 0.5  # the longest distance of a link
-    sample = distinct.select("vector", F.xxhash64("node").alias("order")).orderBy("order").limit(SAMPLE_ROWS)
+    radius = max(2 - 2 * least, 0.0) ** 0.5  # the longest distance of a link
+    sample = vectors.select("vector", F.xxhash64("node").alias("order")).orderBy("order").limit(SAMPLE_ROWS)
     index = fit_index(unit_rows(sample.toArrow().column("vector").combine_chunks(), np.float32),
-                      min(int(2 * common["count"] ** 0.5) + 1, MOST_LISTS), radius)
+                      int(2 * count ** 0.5) + 1, radius, most_centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                lists = np.sort(nearest(unit_rows(batch.column(0), np.float32), index.centres, PROBES), axis=1)
+                lists = np.sort(index.nearest_lists(unit_rows(batch.column(0), np.float32), PROBES), axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(lists.astype(np.int32).tolist(), pa.list_(pa.int32()))],
                     names=["vector", "node", "copies", "lists"])
 
-    kind = rows.schema["vector"].dataType.simpleString()
-    assigned = distinct.mapInArrow(assign, f"vector {kind}, node long, copies long, lists array<int>").checkpoint()
+    kind = vectors.schema["vector"].dataType.simpleString()
+    assigned = (vectors.select("vector", "node", "copies")
+                .mapInArrow(assign, f"vector {kind}, node long, copies long, lists array<int>").checkpoint())
     blocks = deal_into_blocks(assigned.withColumn("list", F.explode("lists")), ["list"], "node", BLOCK_ROWS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,9 +192,9 @@ def embedding_components(vectors: DataFrame, least_cosine: float = 0.9, id_col:
         mixed = (part != part[0]).any()
         links = np.zeros(len(node), dtype=np.int64)
         root = np.arange(len(node))
-        for a, b in linked_pairs(index, index.centres[number], units, least_cosine):
+        for a, b in linked_pairs(index, index.centre(number), units, least):
             shared = (lists[a][:, :, None] == lists[b][:, None, :]).any(axis=2)
-            first = np.where(shared, lists[a], MOST_LISTS).min(axis=1) == number
+            first = np.where(shared, lists[a], np.iinfo(np.int32).max).min(axis=1) == number
             first &= (part[a] != part[b]) | (not mixed)
             a, b = a[first], b[first]
             np.add.at(links, a, copies[b])
@@ -193,16 +204,42 @@ def embedding_components(vectors: DataFrame, least_cosine: float = 0.9, id_col:
         return pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(links[linked]),
                                            pa.array(node[root[linked]])], names=["node", "links", "other"])
 
-    found = (blocks.select("list", "block", "part", "node", "copies", "lists", "vector")
-             .repartition("list", "block").sortWithinPartitions("list", "block")
-             .mapInArrow(compare, "node long, links long, other long").checkpoint())
+    return (blocks.select("list", "block", "part", "node", "copies", "lists", "vector")
+            .repartition("list", "block").sortWithinPartitions("list", "block")
+            .mapInArrow(compare, "node long, links long, other long").checkpoint())
+
+
+def embedding_components(vectors: DataFrame, least_cosine: float = 0.9, id_col: str = "vec_id",
+                         vector_col: str = "embedding") -> DataFrame:
+    """Link vectors by cosine and name the connected component of each.
+
+    Returns (id, n_links, component_id, kept) for every row.  Equal vectors are
+    first taken together.  Each distinct vector stands in its ``PROBES`` nearest
+    lists, and two vectors are compared in the first list that they share.
+    Lists are fitted on at most ``SAMPLE_ROWS`` vectors, hold all of them, and
+    grow in number with the square root of the rows.  Vectors of each length are
+    searched by themselves.  Vectors that are null, zero, or hold a null or a
+    non-finite number link with nothing.  A null id never names a component
+    unless all ids of the component are null.  Other columns are ignored.
+    """
+    shared_root(vectors.sparkSession)
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+    usable = rows.where(F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    distinct = (usable.groupBy("vector").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
+                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().where("count > 1").collect()
+    found = rows.sparkSession.createDataFrame([], "node long, links long, other long")
+    for length, count in sorted(map(tuple, lengths)):
+        found = found.union(find_links(distinct.where(F.size("vector") == length), count, least_cosine))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    result = (distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-              .join(components, "node", "left")
-              .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component", "node").alias("component")).checkpoint())
+    named = (distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+             .join(components, "node", "left")
+             .select("vector", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "node").alias("component")).checkpoint())
+    owners = named.groupBy("component").agg(F.min("least").alias("component_id"), F.lit(True).alias("known"))
+    result = named.join(owners, "component").select("vector", "n_links", "component_id", "known")
+    owner = F.when(F.col("known"), F.col("component_id")).otherwise(F.col("id"))
     return (rows.join(result, "vector", "left")
-            .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
-            .select(F.col("id").alias(id_col), "n_links", "component_id",
-                    F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    owner.alias("component_id"), F.col("id").eqNullSafe(owner).alias("kept")))
