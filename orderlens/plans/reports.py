@@ -4,7 +4,8 @@ These are the entry points a scheduler or notebook calls.  They read the raw
 tables with declared schemas, clean them on the fly and build only the part
 of the star schema a report needs; Catalyst prunes the rest.  Reports on the
 executive view also take ``calendar_start`` and ``calendar_end``, the days
-that their calendar covers.
+that their calendar covers.  Reports on the star schema take a ``Star`` in
+place of the folder, such as the published warehouse (``PublishedStar``).
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.parse import WIDE_MONEY
-from orderlens.operators import (addresses, cleaning, constraints, delivery, forecast, measures,
-                                 profiling, routes, sparkline, views, warehouse)
+from orderlens.operators import (addresses, anomalies, cleaning, constraints, delivery, effects, forecast,
+                                 measures, places, profiling, routes, sparkline, views, warehouse)
 from orderlens.plans.star import Star
 from orderlens.schemas import RAW_TABLES
 from orderlens.sources.raw import RawTables
@@ -77,7 +78,7 @@ def clean_category_translation(spark, raw_dir):
 
 def order_delivery_metrics(spark, raw_dir):
     """Per order: anomaly label, phase durations, variance and late flag."""
-    return delivery.order_delivery_metrics(Star.from_raw(spark, raw_dir).orders)
+    return delivery.order_delivery_metrics(Star.of(spark, raw_dir).orders)
 
 
 def status_anomaly_counts(spark, raw_dir):
@@ -89,57 +90,57 @@ def status_anomaly_counts(spark, raw_dir):
 
 def dim_customers(spark, raw_dir):
     """The person dimension: one city and state per customer_unique_id."""
-    return Star.from_raw(spark, raw_dir).dim_customers
+    return Star.of(spark, raw_dir).dim_customers
 
 
 def dim_products(spark, raw_dir):
     """The product dimension: English category, weight and volume."""
-    return Star.from_raw(spark, raw_dir).dim_products
+    return Star.of(spark, raw_dir).dim_products
 
 
 def dim_sellers(spark, raw_dir):
     """The seller dimension: distinct id, city and state combinations."""
-    return Star.from_raw(spark, raw_dir).dim_sellers
+    return Star.of(spark, raw_dir).dim_sellers
 
 
 def dim_geography(spark, raw_dir):
     """The zip dimension: mean coordinates and greatest state and city."""
-    return Star.from_raw(spark, raw_dir).dim_geography
+    return Star.of(spark, raw_dir).dim_geography
 
 
 def dim_payments(spark, raw_dir):
     """The payment dimension: a typed projection of the payments."""
-    return Star.from_raw(spark, raw_dir).dim_payments
+    return Star.of(spark, raw_dir).dim_payments
 
 
 def dim_date(spark, raw_dir):
     """The calendar dimension for the configured date range."""
-    return Star.from_raw(spark, raw_dir).dim_date
+    return Star.of(spark, raw_dir).dim_date
 
 
 def fact_order_items(spark, raw_dir):
     """The order-item fact with money and delivery metrics."""
-    return Star.from_raw(spark, raw_dir).fact
+    return Star.of(spark, raw_dir).fact
 
 
 def vw_executive_overview(spark, raw_dir, **calendar):
     """Fact rows with calendar attributes and the buyer's city and state."""
-    return Star.from_raw(spark, raw_dir, **calendar).executive
+    return Star.of(spark, raw_dir, **calendar).executive
 
 
 def vw_bottleneck_analysis(spark, raw_dir):
     """Fact rows with category, weight, volume and seller state."""
-    return Star.from_raw(spark, raw_dir).bottleneck
+    return Star.of(spark, raw_dir).bottleneck
 
 
 def vw_customer_sentiment(spark, raw_dir):
     """Fact rows paired with every review of their order."""
-    return Star.from_raw(spark, raw_dir).sentiment
+    return Star.of(spark, raw_dir).sentiment
 
 
 def cross_view_filter(spark, raw_dir, min_transit_days: int = 7):
     """Sentiment rows of orders with a bottleneck row whose transit exceeds the threshold."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     slow = F.col("carrier_transit_days") > min_transit_days
     return views.cross_view_filter(star.bottleneck, slow, star.sentiment)
 
@@ -148,37 +149,37 @@ def cross_view_filter(spark, raw_dir, min_transit_days: int = 7):
 
 def state_monthly_revenue(spark, raw_dir, **calendar):
     """Revenue, orders, items and on-time rate per customer state and month."""
-    return measures.state_monthly_revenue(Star.from_raw(spark, raw_dir, **calendar).executive)
+    return measures.state_monthly_revenue(Star.of(spark, raw_dir, **calendar).executive)
 
 
 def total_revenue(spark, raw_dir, **calendar):
     """Revenue and items per year and quarter, plus the overall total."""
-    return measures.total_revenue(Star.from_raw(spark, raw_dir, **calendar).executive)
+    return measures.total_revenue(Star.of(spark, raw_dir, **calendar).executive)
 
 
 def monthly_order_volume(spark, raw_dir, **calendar):
     """Distinct orders per calendar month."""
-    return measures.monthly_order_volume(Star.from_raw(spark, raw_dir, **calendar).executive)
+    return measures.monthly_order_volume(Star.of(spark, raw_dir, **calendar).executive)
 
 
 def approx_monthly_order_volume(spark, raw_dir, **calendar):
     """Distinct orders per month and state from a sketch (within a few percent)."""
-    return measures.approx_monthly_order_volume(Star.from_raw(spark, raw_dir, **calendar).executive)
+    return measures.approx_monthly_order_volume(Star.of(spark, raw_dir, **calendar).executive)
 
 
 def on_time_delivery_rate(spark, raw_dir, **calendar):
     """On-time share per customer state over all rows and delivered rows."""
-    return measures.on_time_delivery_rate(Star.from_raw(spark, raw_dir, **calendar).executive)
+    return measures.on_time_delivery_rate(Star.of(spark, raw_dir, **calendar).executive)
 
 
 def executive_kpi_cards(spark, raw_dir, **calendar):
     """Per year: revenue, orders, on-time rate, delivery days and buyer states."""
-    return measures.executive_kpi_cards(Star.from_raw(spark, raw_dir, **calendar).executive)
+    return measures.executive_kpi_cards(Star.of(spark, raw_dir, **calendar).executive)
 
 
 def kpi_daily_trend(spark, raw_dir, **calendar):
     """Daily revenue per state with the lowest and highest day of the state."""
-    return sparkline.kpi_daily_trend(Star.from_raw(spark, raw_dir, **calendar).executive)
+    return sparkline.kpi_daily_trend(Star.of(spark, raw_dir, **calendar).executive)
 
 
 def sparkline_coordinates(spark, raw_dir):
@@ -207,17 +208,17 @@ def sparkline_svg_by_state(spark, raw_dir):
 
 def phase_durations_by_seller_state(spark, raw_dir):
     """Mean processing and transit days per seller state."""
-    return measures.phase_durations(Star.from_raw(spark, raw_dir).bottleneck)
+    return measures.phase_durations(Star.of(spark, raw_dir).bottleneck)
 
 
 def phase_targets(spark, raw_dir):
     """Mean processing and transit days against their 3- and 7-day targets."""
-    return measures.phase_targets(Star.from_raw(spark, raw_dir).bottleneck)
+    return measures.phase_targets(Star.of(spark, raw_dir).bottleneck)
 
 
 def waterfall_days(spark, raw_dir):
     """Per category, the days of waterfall steps 1 (processing) and 2 (transit)."""
-    return measures.waterfall_days(Star.from_raw(spark, raw_dir).bottleneck)
+    return measures.waterfall_days(Star.of(spark, raw_dir).bottleneck)
 
 
 def waterfall_cumulative(spark, raw_dir):
@@ -227,52 +228,52 @@ def waterfall_cumulative(spark, raw_dir):
 
 def volume_vs_delivery(spark, raw_dir):
     """Per category, mean volume, weight and delivery days and their correlation."""
-    return measures.volume_vs_delivery(Star.from_raw(spark, raw_dir).bottleneck)
+    return measures.volume_vs_delivery(Star.of(spark, raw_dir).bottleneck)
 
 
 def category_monthly_trend(spark, raw_dir):
     """Items, revenue, late rate and delivery days per category and month."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return measures.category_monthly_trend(star.fact, star.dim_products)
 
 
 def seller_scorecard_monthly(spark, raw_dir):
     """Items, orders, revenue, processing days and late rate per seller and month."""
-    return measures.seller_scorecard_monthly(Star.from_raw(spark, raw_dir).fact)
+    return measures.seller_scorecard_monthly(Star.of(spark, raw_dir).fact)
 
 
 def payment_mix_by_month(spark, raw_dir):
     """Payments, orders, value and instalments per payment type and month."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return measures.payment_mix_by_month(star.dim_payments, star.orders)
 
 
 def route_risk(spark, raw_dir):
     """Items, transit days, late rate and review score per seller -> customer state."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return measures.route_risk(star.fact, star.dim_sellers, star.dim_customers, star.reviews)
 
 
 def delivery_estimate_accuracy(spark, raw_dir):
     """Items per month and seller state by how far delivery missed the estimate."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return measures.delivery_estimate_accuracy(star.fact, star.dim_sellers)
 
 
 def review_response_time(spark, raw_dir):
     """Per review month, mean and median hours from creation to answer."""
-    return measures.review_response_time(Star.from_raw(spark, raw_dir).reviews)
+    return measures.review_response_time(Star.of(spark, raw_dir).reviews)
 
 
 def payment_item_mismatch(spark, raw_dir):
     """Orders whose payments and items (price plus freight) differ by more than a cent."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return measures.payment_item_mismatch(star.items, star.payments)
 
 
 def zip_geography_orphans(spark, raw_dir):
     """Customer and seller zip prefixes without a geocode."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return measures.zip_geography_orphans(star.customers, star.sellers, star.dim_geography)
 
 
@@ -280,34 +281,34 @@ def zip_geography_orphans(spark, raw_dir):
 
 def negative_review_rate(spark, raw_dir):
     """Share of 1- and 2-star scores per seller state."""
-    return measures.negative_review_rate(Star.from_raw(spark, raw_dir).sentiment_summary)
+    return measures.negative_review_rate(Star.of(spark, raw_dir).sentiment_summary)
 
 
 def late_review_penalty(spark, raw_dir):
     """Per category, mean score of late rows minus that of other rows."""
-    return measures.late_review_penalty(Star.from_raw(spark, raw_dir).sentiment_summary)
+    return measures.late_review_penalty(Star.of(spark, raw_dir).sentiment_summary)
 
 
 def review_by_delivery_variance(spark, raw_dir):
     """Rows and mean score per delivery variance day."""
-    return measures.review_by_delivery_variance(Star.from_raw(spark, raw_dir).sentiment_summary)
+    return measures.review_by_delivery_variance(Star.of(spark, raw_dir).sentiment_summary)
 
 
 def seller_risk_matrix(spark, raw_dir, min_orders: int = 1):
     """Sellers ranked by mean review score, worst first, with late and negative rates."""
-    return measures.seller_risk_matrix(Star.from_raw(spark, raw_dir).sentiment_summary,
+    return measures.seller_risk_matrix(Star.of(spark, raw_dir).sentiment_summary,
                                        min_orders)
 
 
 def bottleneck_review_impact(spark, raw_dir):
     """Correlation and slope of score against each fulfilment driver."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return measures.bottleneck_review_impact(star.fact, star.reviews, star.dim_products)
 
 
 def review_fanout_audit(spark, raw_dir):
     """Orders with several reviews: items, reviews and sentiment rows."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return measures.review_fanout_audit(star.fact, star.reviews, star.sentiment_summary)
 
 
@@ -315,23 +316,23 @@ def review_fanout_audit(spark, raw_dir):
 
 def check_primary_keys(spark, raw_dir):
     """Repeated or null key values of the seven warehouse tables."""
-    return constraints.check_primary_keys(Star.from_raw(spark, raw_dir).warehouse_tables())
+    return constraints.check_primary_keys(Star.of(spark, raw_dir).warehouse_tables())
 
 
 def check_not_null(spark, raw_dir):
     """Null counts of the required warehouse columns."""
-    return constraints.check_not_null(Star.from_raw(spark, raw_dir).warehouse_tables())
+    return constraints.check_not_null(Star.of(spark, raw_dir).warehouse_tables())
 
 
 def check_column_types(spark, raw_dir):
     """Values over the declared lengths or outside decimal(10,2)."""
     return constraints.check_column_types(
-        Star.from_raw(spark, raw_dir, money=WIDE_MONEY).untyped_warehouse_tables())
+        Star.of(spark, raw_dir, money=WIDE_MONEY).untyped_warehouse_tables())
 
 
 def check_foreign_keys(spark, raw_dir):
     """Fact key values without a row in their dimension."""
-    tables = Star.from_raw(spark, raw_dir).warehouse_tables()
+    tables = Star.of(spark, raw_dir).warehouse_tables()
     return constraints.check_foreign_keys(tables["fact_order_items"], tables)
 
 
@@ -395,22 +396,22 @@ def value_counts(spark, raw_dir):
 
 def daily_order_volume(spark, raw_dir):
     """Orders per purchase date."""
-    return profiling.daily_order_volume(Star.from_raw(spark, raw_dir).orders)
+    return profiling.daily_order_volume(Star.of(spark, raw_dir).orders)
 
 
 def order_date_gaps(spark, raw_dir):
     """Days without orders between the first and last purchase."""
-    return profiling.date_gaps(Star.from_raw(spark, raw_dir).orders)
+    return profiling.date_gaps(Star.of(spark, raw_dir).orders)
 
 
 def status_null_crosstab(spark, raw_dir):
     """Order status against missing carrier and delivery timestamps."""
-    return profiling.status_null_crosstab(Star.from_raw(spark, raw_dir).orders)
+    return profiling.status_null_crosstab(Star.of(spark, raw_dir).orders)
 
 
 def review_chronology_violations(spark, raw_dir):
     """Reviews answered before they were created."""
-    reviews = Star.from_raw(spark, raw_dir).reviews
+    reviews = Star.of(spark, raw_dir).reviews
     return profiling.chronology_violations(reviews, "review_creation_date",
                                            "review_answer_timestamp").select(
         "review_id", "order_id", "review_creation_date", "review_answer_timestamp")
@@ -456,24 +457,24 @@ def eda_quality_audit(spark, raw_dir):
 
 def calendar_from_orders(spark, raw_dir):
     """A calendar from the first to the last purchase, however long."""
-    return warehouse.calendar_from_orders(Star.from_raw(spark, raw_dir).orders)
+    return warehouse.calendar_from_orders(Star.of(spark, raw_dir).orders)
 
 
 def late_delivery_cause(spark, raw_dir):
     """Late items per seller by who was late: the seller or the carrier."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return routes.late_delivery_cause(star.fact, star.dim_sellers)
 
 
 def freight_share_by_route(spark, raw_dir):
     """Freight as a share of item value per route from seller state to customer state."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return routes.freight_share_by_route(star.fact, star.dim_sellers, star.dim_customers)
 
 
 def carrier_speed_by_route(spark, raw_dir):
     """Distance, transit days and speed per route from seller state to customer state."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return routes.carrier_speed_by_route(star.fact, star.sellers, star.dim_customers, star.dim_geography)
 
 
@@ -486,11 +487,58 @@ def complaint_terms(spark, raw_dir):
 
 def customer_address_history(spark, raw_dir):
     """Each person's stays at one zip prefix, with the time and orders of each."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return addresses.customer_address_history(star.orders, star.customers)
 
 
 def late_delivery_forecast(spark, raw_dir, cutoff=dt.datetime(2018, 7, 1)):
     """Chance of a late delivery for each order from ``cutoff`` on, learnt from the earlier ones."""
-    star = Star.from_raw(spark, raw_dir)
+    star = Star.of(spark, raw_dir)
     return forecast.late_delivery_forecast(star.orders, star.items, star.customers, star.products, star.sellers, cutoff)
+
+
+# -- places, buyers and what lateness costs ---------------------------------------
+
+def zip_position_fill(spark, raw_dir):
+    """A position for every customer and seller zip prefix, from the nearest known one where it has none."""
+    star = Star.of(spark, raw_dir)
+    return places.zip_position_fill(star.customers, star.sellers, star.dim_geography)
+
+
+def city_name_unify(spark, raw_dir):
+    """One name for the different spellings of a city within its state."""
+    star = Star.of(spark, raw_dir)
+    return places.city_name_unify(star.customers, star.sellers, star.geolocation)
+
+
+def order_level_shifts(spark, raw_dir):
+    """Weeks in which a state's order volume moved to a lasting new level."""
+    star = Star.of(spark, raw_dir)
+    return anomalies.order_level_shifts(star.orders, star.customers)
+
+
+def odd_product_measures(spark, raw_dir):
+    """How badly the weight and sizes of each product fit together."""
+    return anomalies.odd_product_measures(Star.of(spark, raw_dir).products)
+
+
+def late_penalty_interval(spark, raw_dir):
+    """The late-delivery penalty of each product category with its 95% interval."""
+    return effects.late_penalty_interval(Star.of(spark, raw_dir).sentiment_summary)
+
+
+def review_score_drivers(spark, raw_dir):
+    """Stars that lateness, processing, transit, weight and volume each cost when the others stay the same."""
+    star = Star.of(spark, raw_dir)
+    return effects.review_score_drivers(star.fact, star.reviews, star.dim_products)
+
+
+def retention_after_late_delivery(spark, raw_dir):
+    """Whether buyers return after a late first order, by the month of its delivery."""
+    return effects.retention_after_late_delivery(Star.of(spark, raw_dir).fact)
+
+
+def fulfilment_backlog(spark, raw_dir):
+    """Orders that wait at the seller, are with the carrier or are overdue, per day and seller state."""
+    star = Star.of(spark, raw_dir)
+    return effects.fulfilment_backlog(star.orders, star.items, star.dim_sellers)

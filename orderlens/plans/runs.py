@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import layout, refresh
+from orderlens.operators import buyers
+from orderlens.plans import dashboard, layout, lookups, refresh
 from orderlens.plans.star import Star
 from orderlens.session import new_run_dir
 
@@ -49,3 +50,24 @@ def fact_layout_write(spark: SparkSession, raw_dir: str) -> DataFrame:
     fact = Star.from_raw(spark, raw_dir).fact
     path = layout.write_fact_layout(spark, fact, new_run_dir(spark, "layout"))
     return layout.partition_report(layout.read_fact_layout(spark, path, fact.schema))
+
+
+def fact_lookup_write(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the fact for lookups by product, customer and category, and report the files that these read."""
+    star, root = Star.of(spark, raw_dir), new_run_dir(spark, "lookups")
+    lookups.store_lookups(spark, root, lookups.with_category(star.fact, star.dim_products))
+    return lookups.lookup_report(spark, root)
+
+
+def buyers_in_any_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store daily summaries of buyers, and estimate from them the buyers between any two months."""
+    star, path = Star.of(spark, raw_dir), f"{new_run_dir(spark, 'buyers')}/daily"
+    buyers.daily_buyers(star.executive, star.fact).write.parquet(path)
+    return buyers.buyers_by_months(spark.read.parquet(path))
+
+
+def dashboard_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the warehouse and its views, and store the data behind every visual of the dashboard."""
+    root = new_run_dir(spark, "visuals")
+    refresh.publish_dashboard(spark, raw_dir, root)
+    return dashboard.store_measures(spark, root)

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from orderlens.functions.parse import MONEY
 from orderlens.operators import cleaning, views, warehouse
+from orderlens.schemas import STAGING_MANIFEST
 from orderlens.session import require_utc
 from orderlens.sources.raw import RawTables
 
@@ -37,6 +38,11 @@ class Star:
         raw = RawTables(spark, raw_dir)
         return cls(spark, lambda name: cleaning.clean_table(name, raw.table(name), money), **kw)
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Star, **kw) -> Star:
+        """A star as it is, or one made from the raw tables of a folder."""
+        return source if isinstance(source, Star) else cls.from_raw(spark, source, **kw)
+
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: dict[str, DataFrame], **kw) -> "Star":
         """Use already cleaned tables keyed by raw table name (e.g. staged copies)."""
@@ -143,3 +149,20 @@ class Star:
         """The sentiment view's measures' input without item x review pairs."""
         return views.sentiment_summary(self.fact, self.reviews, self.dim_sellers,
                                        self.dim_products)
+
+
+class PublishedStar(Star):
+    """The published warehouse and its views, read from the catalog instead of being built."""
+
+    def __init__(self, spark: SparkSession):
+        staged = dict(STAGING_MANIFEST)
+        super().__init__(spark, lambda name: spark.table(f"staging.{staged[name]}"))
+
+    dim_customers, dim_products, dim_sellers, dim_geography, dim_payments, dim_date, fact = (
+        property(lambda self, name=name: self.spark.table(f"analytics.{name}"))
+        for name in ("dim_customers", "dim_products", "dim_sellers", "dim_geography", "dim_payments", "dim_date",
+                     "fact_order_items"))
+
+    executive, bottleneck, sentiment, sentiment_summary = (
+        property(lambda self, name=name: self.spark.table(f"analytics.{name}"))
+        for name in ("vw_executive_overview", "vw_bottleneck_analysis", "vw_customer_sentiment", "vw_customer_sentiment"))

@@ -9,7 +9,7 @@ import pathlib
 ROOT = pathlib.Path(__file__).resolve().parent.parent
 ALLOWED_TOP = {"orderlens", "pyspark", "py4j", "__future__", "argparse", "collections",
                "concurrent", "datetime", "functools", "inspect", "sys", "tempfile", "typing",
-               "uuid", "re", "math", "os"}
+               "uuid", "re", "math", "os", "unicodedata"}
 
 
 def _imports(path: pathlib.Path) -> set[str]:
