@@ -240,63 +240,46 @@ def iqr_outliers(spark: SparkSession, products: DataFrame,
 # -- quality audit ------------------------------------------------------------
 
 def quality_audit(raw: dict[str, DataFrame]) -> DataFrame:
-    """The fixed list of data-quality findings behind the cleaning rules, 0 when clean."""
-    t = {name: df for name, df in raw.items()}
-    findings: list[tuple[str, str, DataFrame]] = []
+    """The fixed list of data-quality findings behind the cleaning rules, 0 when clean.
 
-    def extra_keys(table: str, key: str) -> DataFrame:
-        per_key = t[table].groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        return per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("n"))
-
-    findings += [("duplicate_customer_id", "raw_customers", extra_keys("raw_customers", "customer_id")),
-                 ("duplicate_order_id", "raw_orders", extra_keys("raw_orders", "order_id")),
-                 ("duplicate_product_id", "raw_products", extra_keys("raw_products", "product_id")),
-                 ("duplicate_seller_id", "raw_sellers", extra_keys("raw_sellers", "seller_id"))]
+    Each table is read once: its rows are counted by key first, so that repeated
+    keys and all other findings come from one aggregate.
+    """
+    def audit(table: str, key: str | None = None, repeated: str | None = None, **findings: Column) -> DataFrame:
+        """(finding, table_name, n): rows beyond the first of each key, and how often each finding occurs."""
+        counts = [F.sum(F.coalesce(found.cast("long"), F.lit(0))).alias(name) for name, found in findings.items()]
+        rows = raw[table]
+        if key:
+            by_key = rows.groupBy(key).agg((F.count(F.lit(1)) - 1).alias(repeated), *counts)
+            counts = [F.sum(name).alias(name) for name in (repeated, *findings)]
+            rows = by_key
+        names = [repeated, *findings] if key else list(findings)
+        return rows.agg(*counts).select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("finding"), F.lit(table).alias("table_name"),
+                     F.coalesce(name, F.lit(0)).cast("bigint").alias("n")) for name in names])))
+
+    def short(column: str) -> Column:
+        return F.length(F.substring_index(strip_ws(column), ".", 1)) < 5
 
-    orders = t["raw_orders"]
     status = strip_ws("order_status")
     delivered = parse_timestamp("order_delivered_customer_date")
-    unparsable = sum((F.when(F.col(c).isNotNull() & parse_timestamp(c).isNull(), 1).otherwise(0)
-                      for c in ORDER_TIMESTAMPS), F.lit(0))
-    order_counts = orders.agg(
-        F.count_if((status == DELIVERED) & delivered.isNull()).alias("a"),
-        F.count_if((status == CANCELED) & delivered.isNotNull()).alias("b"),
-        F.sum(unparsable).alias("c"))
-    reviews = t["raw_order_reviews"]
-    review_counts = reviews.agg(
-        F.count_if(parse_timestamp("review_answer_timestamp")
-                   < parse_timestamp("review_creation_date")).alias("a"),
-        F.count_if(F.col("review_comment_title").isNull()).alias("b"),
-        F.count_if(F.col("review_comment_message").isNull()).alias("c"))
+    unparsable = sum(((F.col(c).isNotNull() & parse_timestamp(c).isNull()).cast("int") for c in ORDER_TIMESTAMPS), F.lit(0))
     category = strip_ws("product_category_name")
-    product_counts = t["raw_products"].agg(
-        F.count_if(category.isNull() | (category == "nan")).alias("a"),
-        F.count_if(F.col("product_weight_g").isNull()).alias("b"))
-
-    def short(table: str, col: str) -> DataFrame:
-        head = F.substring_index(strip_ws(col), ".", 1)
-        return t[table].agg(F.count_if(head.isNotNull() & (F.length(head) < 5)).alias("n"))
-
-    findings += [
-        ("delivered_without_time", "raw_orders", order_counts.select(F.col("a").alias("n"))),
-        ("canceled_but_delivered", "raw_orders", order_counts.select(F.col("b").alias("n"))),
-        ("review_answered_before_created", "raw_order_reviews",
-         review_counts.select(F.col("a").alias("n"))),
-        ("product_without_category", "raw_products", product_counts.select(F.col("a").alias("n"))),
-        ("product_without_weight", "raw_products", product_counts.select(F.col("b").alias("n"))),
-        ("short_customer_zip", "raw_customers", short("raw_customers", "customer_zip_code_prefix")),
-        ("short_seller_zip", "raw_sellers", short("raw_sellers", "seller_zip_code_prefix")),
-        ("short_geolocation_zip", "raw_geolocation",
-         short("raw_geolocation", "geolocation_zip_code_prefix")),
-        ("review_title_missing", "raw_order_reviews", review_counts.select(F.col("b").alias("n"))),
-        ("review_message_missing", "raw_order_reviews",
-         review_counts.select(F.col("c").alias("n"))),
-        ("unparsable_order_timestamp", "raw_orders",
-         order_counts.select(F.coalesce(F.col("c"), F.lit(0)).alias("n"))),
-    ]
-    return _union([df.select(F.lit(f).alias("finding"), F.lit(tb).alias("table_name"),
-                             F.col("n").cast("bigint").alias("n"))
-                   for f, tb, df in findings])
+    return _union([
+        audit("raw_customers", "customer_id", "duplicate_customer_id", short_customer_zip=short("customer_zip_code_prefix")),
+        audit("raw_orders", "order_id", "duplicate_order_id",
+              delivered_without_time=(status == DELIVERED) & delivered.isNull(),
+              canceled_but_delivered=(status == CANCELED) & delivered.isNotNull(), unparsable_order_timestamp=unparsable),
+        audit("raw_products", "product_id", "duplicate_product_id",
+              product_without_category=category.isNull() | (category == "nan"),
+              product_without_weight=F.col("product_weight_g").isNull()),
+        audit("raw_sellers", "seller_id", "duplicate_seller_id", short_seller_zip=short("seller_zip_code_prefix")),
+        audit("raw_order_reviews",
+              review_answered_before_created=parse_timestamp("review_answer_timestamp") < parse_timestamp("review_creation_date"),
+              review_title_missing=F.col("review_comment_title").isNull(),
+              review_message_missing=F.col("review_comment_message").isNull()),
+        audit("raw_geolocation", short_geolocation_zip=short("geolocation_zip_code_prefix")),
+    ])
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -46,6 +46,44 @@ def sparkline_coordinates(trend: DataFrame, by: tuple[str, ...] = ("customer_sta
     return framed.select(*by, "date", x.cast("int").alias("x"), y.cast("int").alias("y"))
 
 
+def largest_triangles(series: list[tuple], points: int) -> list[tuple]:
+    """At most ``points`` of a series of (place, value, ...) that keep its shape.
+
+    The first, last, lowest and highest point always stay.  The others come one
+    from each of equally long stretches: the one that spans the largest triangle
+    with the point kept before it and the mean of the next stretch.
+    """
+    if len(series) <= points:
+        return series
+    last = len(series) - 1
+    kept = {0, last, *(choose(range(len(series)), key=lambda n: series[n][1]) for choose in (min, max))}
+    stretches = points - 4
+    edges = [1 + n * (last - 1) // stretches for n in range(stretches + 1)] + [last + 1]
+    before = series[0]
+    for start, end, after in zip(edges, edges[1:], edges[2:]):
+        ahead = series[end:max(after, end + 1)]
+        x, y = (sum(point[axis] for point in ahead) / len(ahead) for axis in (0, 1))
+        best = max(range(start, end), key=lambda n: abs((before[0] - x) * (series[n][1] - before[1])
+                                                        - (before[0] - series[n][0]) * (y - before[1])))
+        before = series[best]
+        kept.add(best)
+    return [series[n] for n in sorted(kept)]
+
+
+def sampled_trend(trend: DataFrame, by: tuple[str, ...] = ("customer_state",), points: int = WIDTH) -> DataFrame:
+    """The days of a trend that a sparkline of ``points`` pixels can show, with all columns of the trend.
+
+    Series of at most ``points`` days stay whole.  A series has one row for each
+    day, so it fits in a task whatever the number of items behind it.
+    """
+    day = F.struct(F.unix_date("date").cast("double").alias("place"), F.col("value").cast("double").alias("amount"), "date")
+    series = trend.groupBy(*by).agg(F.array_sort(F.collect_list(day)).alias("days"))
+    choose = F.udf(lambda days: [row[2] for row in largest_triangles(days, points)], "array<date>", useArrow=False)
+    chosen = series.select(*by, F.explode(choose("days")).alias("date"))
+    same = [trend[name].eqNullSafe(chosen[name]) for name in (*by, "date")]
+    return trend.join(chosen, same, "left_semi")
+
+
 def sparkline_last_point(coords: DataFrame, by: tuple[str, ...] = ("customer_state",)
                          ) -> DataFrame:
     """x and y at each group's latest date."""

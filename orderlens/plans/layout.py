@@ -51,6 +51,16 @@ def write_table_layout(df: DataFrame, path: str, partition_by: tuple[str, ...] =
         writer.parquet(path)
 
 
+def write_buckets(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` in ``buckets`` files by a hash of ``key``, so that joins on it needn't shuffle these rows again.
+
+    Spark knows a table's buckets from the catalog only, where it is ``table``.
+    """
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).format("parquet")
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
 def write_fact_layout(spark: SparkSession, fact: DataFrame, root: str,
                       table: str = "fact_order_items_by_month") -> str:
     """Write a new version of the laid-out fact and publish it; returns its path."""

@@ -204,6 +204,11 @@ def sparkline_svg_by_state(spark, raw_dir):
                                    sparkline.sparkline_last_point(coords))
 
 
+def sparkline_sampled(spark, raw_dir):
+    """Sparkline coordinates of at most 150 days for each state, which keep the shape of a long series."""
+    return sparkline.sparkline_coordinates(sparkline.sampled_trend(kpi_daily_trend(spark, raw_dir)))
+
+
 # -- fulfilment measures --------------------------------------------------------
 
 def phase_durations_by_seller_state(spark, raw_dir):

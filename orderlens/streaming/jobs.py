@@ -159,25 +159,34 @@ def review_daily_scores(spark: SparkSession, source_dir: str, sink_dir: str,
 
 
 def item_daily_revenue(spark: SparkSession, source_dir: str, orders: DataFrame, sink_dir: str,
-                       checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
+                       checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                       buckets: int | None = None) -> None:
     """Items and revenue per purchase date of arriving items joined to static orders.
 
     ``orders`` is the cleaned orders table (unmatched items drop out, repeated
     orders multiply).  Each batch first sums its items by order, so an order
     with many items is one row in the join.  ``daily_revenue`` adds up the batches.
+
+    If ``orders`` is a table in ``buckets`` by order_id (``layout.write_buckets``),
+    only the batch's rows move to meet it.
     """
     items = cleaning.clean_order_items(
         read_raw_stream(spark, "raw_order_items", source_dir, max_files_per_trigger))
     dated = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sold = batch.groupBy("order_id").agg(
-            F.count(F.lit(1)).alias("items"), F.sum(F.col("price") + F.col("freight_value")).alias("revenue"))
-        write_attempt(_add_up(sold.join(dated, "order_id")), sink_dir, batch_id)
+        write_attempt(_add_up(sold_orders(batch, buckets).join(dated, "order_id")), sink_dir, batch_id)
 
     _run(items.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
 
 
+def sold_orders(items: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Items and revenue by order, dealt like a table of orders in ``buckets``."""
+    dealt = items.repartition(buckets, "order_id") if buckets else items
+    return dealt.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(F.col("price") + F.col("freight_value")).alias("revenue"))
+
+
 def _add_up(sold: DataFrame) -> DataFrame:
     return sold.groupBy("purchase_date").agg(
         F.sum("items").alias("items"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from orderlens.operators import anomalies, effects, places
+from orderlens.operators import anomalies, effects, places, sparkline
 from orderlens.plans import reports
 from orderlens.plans.star import Star
 from tests.conftest import duck_for
@@ -177,3 +177,25 @@ def test_score_drivers_equal_a_fit_over_all_pairs(spark, medium_dir, odd_dir):
     star = Star.from_raw(spark, medium_dir)
     constant = effects.review_score_drivers(star.fact.where("is_late = 0"), star.reviews, star.dim_products).collect()
     assert all(r.n > 0 and r.slope is r.stars_per_sd is r.r_squared is None for r in constant)
+
+
+def test_sampled_sparklines_keep_their_shape(spark, medium_dir):
+    draw = random.Random(6)
+    for size in (3, 150, 151, 152, 400, 5_000):
+        series = [(n, draw.gauss(0, 1) + 5 * math.sin(n / 40)) for n in range(size)]
+        kept = sparkline.largest_triangles(series, 150)
+        assert len(kept) == min(size, len(kept)) <= 150 and kept == sorted(kept) and set(kept) <= set(series)
+        assert {series[0], series[-1], min(series, key=lambda p: p[1]), max(series, key=lambda p: p[1])} <= set(kept)
+    # A straight line between the points that stay is near to those left out.
+    smooth = [(n, math.sin(n / 80)) for n in range(3_000)]
+    kept = sparkline.largest_triangles(smooth, 150)
+    assert np.abs(np.interp(range(3_000), *zip(*kept)) - [y for _, y in smooth]).max() < 0.05
+    whole = reports.sparkline_coordinates(spark, medium_dir).collect()
+    found = reports.sparkline_sampled(spark, medium_dir).collect()
+    assert set(found) <= set(whole) and max(Counter(r.customer_state for r in found).values()) <= 150
+    assert max(Counter(r.customer_state for r in whole).values()) > 150
+
+
+def test_audit_reads_each_table_once(spark, small_dir):
+    plan = reports.eda_quality_audit(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 6

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import cleaning
 from orderlens.operators.delivery import with_delivery_metrics
 from orderlens.schemas import RAW_SCHEMAS
+from orderlens.plans.layout import write_buckets
 from orderlens.session import new_run_dir
 from orderlens.sources import csv
 from orderlens.sources.raw import read_raw
@@ -108,6 +109,22 @@ def test_items_and_reviews_streams_with_restart_equal_batch(spark, odd_dir):
     assert_same_rows(jobs.latest_groups(spark, f"{run}/scores").collect(), scores.collect(), "scores")
 
 
+def test_item_batches_leave_bucketed_orders_in_place(spark, small_dir):
+    run = new_run_dir(spark, "test-buckets")
+    orders = cleaning.clean_orders(read_raw(spark, small_dir, "raw_orders"))
+    stored = write_buckets(orders, f"{run}/orders", f"orders_{run[-12:]}", "order_id", 6)
+    items = cleaning.clean_order_items(read_raw(spark, small_dir, "raw_order_items"))
+    # Without broadcasts, as with orders that are too many for them.
+    joined = jobs.sold_orders(items, 6).join(stored.hint("merge"), "order_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
+    names, move = _arrive(spark, read_raw(spark, small_dir, "raw_order_items"), f"{run}/items")
+    move(names)
+    for name, table, buckets in (("plain", orders, None), ("dealt", stored, 6)):
+        jobs.item_daily_revenue(spark, f"{run}/items/landing", table, f"{run}/{name}", f"{run}/ck-{name}", buckets=buckets)
+    assert_same_rows(jobs.daily_revenue(spark, f"{run}/dealt").collect(), jobs.daily_revenue(spark, f"{run}/plain").collect())
+
+
 def test_csv_scan_typed_or_inferred(spark, small_dir):
     run = new_run_dir(spark, "test-scan")
     payments = read_raw(spark, small_dir, "raw_order_payments")
