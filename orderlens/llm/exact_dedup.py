@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlens.session import new_run_dir, shared_root
 
-# The directory has at most 2 ** MOST_BITS slots, so it is always small.
-MOST_BITS = 12
 BUCKET_ENTRIES = 100_000
 
+# The directory has at most 2 ** MOST_BITS slots, 16 bytes each; buckets then hold more entries.
+MOST_BITS = 20
+
 
 def leading_bits(key: Column, bits: int) -> Column:
     """The slot of a 64-bit key in a directory of 2 ** ``bits`` slots."""
@@ -34,28 +35,38 @@ def split_buckets(slots: dict[int, int], bits: int, capacity: int) -> list[tuple
     return buckets
 
 
+def make_directory(keys: DataFrame, capacity: int) -> DataFrame:
+    """The directory of an index over distinct keys: (slot, bucket, bits), with a bucket named by its first slot.
+
+    The number of distinct keys of each slot is estimated, so copies of a text
+    split no bucket.  ``bits`` is the directory's depth, the same in all rows.
+    """
+    bits = min(max((keys.count() // capacity).bit_length() + 2, 4), MOST_BITS)
+    sizes = keys.groupBy(leading_bits(F.col("key"), bits).alias("slot")).agg(F.approx_count_distinct("key").alias("n")).collect()
+    buckets = split_buckets({row["slot"]: row["n"] for row in sizes}, bits, capacity)
+    slots = [(slot, low) for low, high, _ in buckets for slot in range(low, high + 1)]
+    return keys.sparkSession.createDataFrame(slots, "slot long, bucket long").withColumn("bits", F.lit(bits))
+
+
 def build_index(docs: DataFrame, text_col: str, id_col: str, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """Write one entry for each distinct text to shared files and return them.
+    """Write one entry for each distinct text to shared files and return them: (bucket, key, text_sha256, keep_id, group_size).
 
-    Texts are grouped by their 64-bit key and then by their bytes, so texts
-    whose keys collide form a chain of entries.  Copies are taken together
-    before they are sent, which leaves nothing of a text's frequency in the
-    work of a bucket.  Files hold whole ranges of buckets in key order.
+    Texts go to the bucket that the directory names for their 64-bit key.  Within
+    a bucket, entries with equal keys form a chain, in which texts are told apart
+    by their bytes.  Copies are taken together before they are sent, so a
+    frequent text adds nothing to the work of a bucket.  Files hold whole ranges
+    of buckets in key order, which the tasks of a later join share out.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
+    directory = make_directory(docs.select(F.xxhash64(text).alias("key")), capacity)
+    bits = directory.first()["bits"]
     entries = (docs.select(F.xxhash64(text).alias("key"), text.alias("body"), F.col(id_col).alias("id"))
-               .groupBy("key", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-               .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
-               .checkpoint())
-    sizes = entries.groupBy(leading_bits(F.col("key"), MOST_BITS).alias("slot")).count().collect()
-    buckets = split_buckets({row["slot"]: row["count"] for row in sizes}, MOST_BITS, capacity)
-    directory = spark.createDataFrame(
-        [(slot, low) for low, high, _ in buckets for slot in range(low, high + 1)], "slot long, bucket long")
+               .withColumn("slot", leading_bits(F.col("key"), bits)).join(F.broadcast(directory.drop("bits")), "slot")
+               .groupBy("bucket", "key", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+               .select("bucket", "key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size").checkpoint())
     path = f"{new_run_dir(spark, 'text-index')}/entries"
-    (entries.withColumn("slot", leading_bits(F.col("key"), MOST_BITS))
-     .join(F.broadcast(directory), "slot").drop("slot")
-     .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key").write.parquet(path))
+    entries.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key").write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -25,50 +25,86 @@ def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
             np.fromiter((len(line.split()) for line in lines), np.int64, len(lines)))
 
 
-def passages(lines: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, line after the last, and hash of every passage.
+def windows(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and line after the last of every passage.
 
     A passage is the shortest run with ``least`` words from a line on, or up to
     a line.  Each line of a longer run is part of a passage within that run, so
     two texts that share the run share passages that cover all of it.
     """
-    count = len(lines)
+    count = len(words)
     total = np.concatenate([[0], np.cumsum(words)])
     onward = np.searchsorted(total, total[:-1] + least)
     back = np.searchsorted(total, total[1:] - least, side="right") - 1
     at = np.arange(count)
     places = np.unique(np.concatenate([(at * (count + 1) + onward)[onward <= count],
                                        (back * (count + 1) + at + 1)[back >= 0]]))
-    starts, ends = np.divmod(places, count + 1)
-    # The hash of a passage: a sum of its lines' hashes, each multiplied by a power for its place.
-    factor = np.uint64(0x9E3779B97F4A7C15)
-    power = np.cumprod(np.full(count, factor))
-    inverse = np.cumprod(np.full(count, np.uint64(pow(int(factor), -1, 2**64))))
+    return np.divmod(places, count + 1)
+
+
+def run_hashes(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray, factor: int) -> np.ndarray:
+    """Hash of each run of lines: a sum of their hashes, each multiplied by a power for its place."""
+    power = np.cumprod(np.full(len(lines), np.uint64(factor)))
+    inverse = np.cumprod(np.full(len(lines), np.uint64(pow(factor, -1, 2**64))))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(lines.astype(np.uint64) * power)])
-    hashes = (sums[ends] - sums[starts]) * inverse[starts]
-    return starts, ends, hashes.view(np.int64)
+    return ((sums[ends] - sums[starts]) * inverse[starts]).view(np.int64)
+
+
+def window_minima(lines: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least hash of a line with words in each passage."""
+    ranked = np.append(np.where(words > 0, lines, np.iinfo(np.int64).max), np.iinfo(np.int64).max)
+    return np.minimum.reduceat(ranked, np.stack([starts, ends], axis=1).ravel())[::2] if len(starts) else starts
+
+
+def sketch_text(text: str, least: int) -> tuple[np.ndarray, ...]:
+    """Passages of a text (starts, ends, two hashes, minimum), and the distinct lines that are minima."""
+    lines, words = line_hashes(text)
+    starts, ends = windows(words, least)
+    minima = window_minima(lines, words, starts, ends)
+    chosen = lines[np.isin(lines, minima)]
+    return (starts, ends, run_hashes(lines, starts, ends, 0x9E3779B97F4A7C15), run_hashes(lines, starts, ends, 0xD6E8FEB86659FD93),
+            minima, chosen)
 
 
 def find_repeats(docs: DataFrame, id_col: str, text_col: str, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Runs of lines to delete: (doc, runs), where doc holds a document's id and a hash of its text."""
+    """Runs of lines to delete: (doc, runs), where doc holds a document's id and a hash of its text.
+
+    The least line hash of each passage is a fingerprint: equal passages have
+    equal ones, wherever they stand.  Only lines that are a fingerprint in more
+    than one place can belong to a repeated run.  The passages around these are
+    compared by two hashes, 128 bits together, and those that follow one another
+    make up the whole run in both directions.
+    """
     shared_root(docs.sparkSession)
 
-    @F.arrow_udf("struct<starts: array<int>, ends: array<int>, prints: array<long>>")
+    @F.arrow_udf("struct<starts: array<int>, ends: array<int>, prints: array<long>, checks: array<long>, "
+                 "minima: array<long>, chosen: array<long>>")
     def sketch(texts: pa.Array) -> pa.Array:
-        found = [passages(*line_hashes(text.as_py()), passage_words) for text in texts]
-        kinds = (pa.int32(), pa.int32(), pa.int64())
+        found = [sketch_text(text.as_py(), passage_words) for text in texts]
+        kinds = (pa.int32(), pa.int32(), *[pa.int64()] * 4)
         return pa.StructArray.from_arrays(
             [pa.array([values.astype(kind.to_pandas_dtype()) for values in column], pa.list_(kind))
-             for column, kind in zip(zip(*found) if found else ((), (), ()), kinds)],
-            names=["starts", "ends", "prints"])
+             for column, kind in zip(zip(*found) if found else [()] * 6, kinds)],
+            names=["starts", "ends", "prints", "checks", "minima", "chosen"])
 
     sketches = docs.select(document(id_col, text_col), sketch(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
-    sketches = sketches.select("doc", "s.*").checkpoint()
-    prints = sketches.select("doc", F.inline(F.arrays_zip("starts", "ends", "prints")).alias("start", "end", "print"))
+    sketches = sketches.select("doc", "s.*").where(F.size("starts") > 0).checkpoint()
+    places = sketches.select("doc", F.explode("chosen").alias("mark"))
+    shared = places.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    known = places.join(shared, "mark").groupBy("doc").agg(F.collect_set("mark").alias("marks"))
+
+    @F.arrow_udf("array<boolean>")
+    def among(minima: pa.Array, marks: pa.Array) -> pa.Array:
+        found = [np.isin(row.values.to_numpy(), known.values.to_numpy()) for row, known in zip(minima, marks)]
+        return pa.array(found, pa.list_(pa.bool_()))
+
+    passages = F.arrays_zip("starts", "ends", "prints", "checks", among("minima", "marks"))
+    prints = (sketches.join(known, "doc").select("doc", F.inline(passages).alias("start", "end", "print", "check", "shared"))
+              .where("shared").drop("shared"))
     # The earliest place of each passage that occurs more than once.
-    first = (prints.groupBy("print").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("print", "first").checkpoint())
-    return (prints.join(first, "print").where(F.struct("doc", "start") != F.col("first"))
+    first = (prints.groupBy("print", "check").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("print", "check", "first").checkpoint())
+    return (prints.join(first, ["print", "check"]).where(F.struct("doc", "start") != F.col("first"))
             .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
 
 
