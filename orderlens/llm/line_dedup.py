@@ -59,9 +59,11 @@ def window_minima(lines: np.ndarray, words: np.ndarray, starts: np.ndarray, ends
 def sketch_text(text: str, least: int) -> tuple[np.ndarray, ...]:
     """Passages of a text (starts, ends, two hashes, minimum), and the distinct lines that are minima."""
     lines, words = line_hashes(text)
+    if words.sum() < least:
+        return (np.zeros(0, np.int64),) * 6
     starts, ends = windows(words, least)
     minima = window_minima(lines, words, starts, ends)
-    chosen = lines[np.isin(lines, minima)]
+    chosen = np.array(list(filter(set(minima.tolist()).__contains__, lines.tolist())), dtype=np.int64)
     return (starts, ends, run_hashes(lines, starts, ends, 0x9E3779B97F4A7C15), run_hashes(lines, starts, ends, 0xD6E8FEB86659FD93),
             minima, chosen)
 
@@ -88,7 +90,7 @@ def find_repeats(docs: DataFrame, id_col: str, text_col: str, passage_words: int
             names=["starts", "ends", "prints", "checks", "minima", "chosen"])
 
     sketches = docs.select(document(id_col, text_col), sketch(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
-    sketches = sketches.select("doc", "s.*").where(F.size("starts") > 0).checkpoint()
+    sketches = sketches.select("doc", "s.*").checkpoint().where(F.size("starts") > 0)
     places = sketches.select("doc", F.explode("chosen").alias("mark"))
     shared = places.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
     known = places.join(shared, "mark").groupBy("doc").agg(F.collect_set("mark").alias("marks"))
