@@ -13,6 +13,7 @@ from orderlens.llm.token_counts import BATCH_CHARS, grouped
 from orderlens.session import shared_root
 
 LABELLED_ROWS = 20_000
+ROWS_AT_ONCE = 1_000
 MOST_STEPS = 60
 TOLERANCE = 1e-3
 
@@ -114,8 +115,10 @@ def measure_documents(docs: DataFrame, model: TextClasses, tokenizer_path: str,
 
     @F.arrow_udf("struct<tokens: long, posterior: array<double>>")
     def measure(column: pa.Array) -> pa.Array:
-        posterior = pa.array(list(text_posteriors(model, column)), pa.list_(pa.float64()))
-        return pa.StructArray.from_arrays([pa.array(token_totals(column, tokenizer_path)), posterior],
+        parts = [column.slice(at, ROWS_AT_ONCE) for at in range(0, len(column), ROWS_AT_ONCE)]
+        tokens = [n for part in parts for n in token_totals(part, tokenizer_path)]
+        posterior = [row for part in parts for row in text_posteriors(model, part)]
+        return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(posterior, pa.list_(pa.float64()))],
                                           names=["tokens", "posterior"])
 
     return (docs.select(F.col(id_col).alias("id"), chance(id_col, text_col).alias("chance"), measure(text_col).alias("m"))

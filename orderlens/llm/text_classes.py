@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.arrays import LOWER, text_bytes
 
 BUCKETS = 1 << 15
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 250_000
 
 
 def triples(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import accumulate
 
 import numpy as np
 
@@ -20,7 +20,7 @@ PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 WORD = re.compile(f"[^{WHITE}]+")
 
 # Bytes that a memo takes at most, and those of an entry beside its letters and ids, about.
-MEMO_BYTES = 100_000_000
+MEMO_BYTES = 60_000_000
 ENTRY_BYTES = 150
 MEMO_CHARS = 64
 JOINED_PIECES = 2_000
@@ -32,7 +32,7 @@ class WordEncoder:
     A piece is a word with the white space before it.  ``folds`` states that
     the tokenizer drops white space and ignores case: a piece is then the bare
     word in lower case, which makes far fewer distinct pieces.  A full memo
-    forgets the older half of its pieces.
+    forgets the longer half of its pieces.
     """
 
     def __init__(self, path: str, folds: bool = False):
@@ -56,7 +56,10 @@ class WordEncoder:
     def pieces(self, texts: list[str]) -> list[list[str]]:
         """Cut each text into pieces and learn the ids of those not seen before."""
         if self.held > MEMO_BYTES:
-            self.memo = dict(islice(self.memo.items(), len(self.memo) // 2, None))
+            # Short words are the frequent ones.
+            for piece in sorted(self.memo, key=len)[len(self.memo) // 2:]:
+                del self.memo[piece]
+            self.memo = dict(self.memo)  # in a smaller table
             self.held //= 2
         cut = [self._cut(text) for text in texts]
         new = list(set().union(*cut).difference(self.memo))
