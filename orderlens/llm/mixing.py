@@ -164,7 +164,8 @@ def mix_documents(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", tex
     """
     given = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"),
                         copies(mixture.rate(F.col(text_col)), chance(id_col, text_col)).alias("copies"))
-    repeated = given.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    # A filter on the copies would have each text classified twice, once below the filter and once above.
+    repeated = given.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies"))))
     return repeated.select("row.*")
 
 
