@@ -39,7 +39,7 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, id_col: str = "pag
     language; how often pages of a language declare what the page declares in
     its markup; the same for the suffix of the address; and the languages of the
     host, smoothed towards its domain and that towards all pages.  These shares
-    come from sums of the text's probabilities over groups of pages.
+    come from sums of the text's probabilities over groups of other pages.
 
     Returns (id, url, lang, probability, declared, host).  A null or textless
     page is judged by the other evidence.  A null address belongs to the host ''.
@@ -73,23 +73,31 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, id_col: str = "pag
 
     found = levels.agg(blend(sums, even).alias("share")).first()["share"]
     whole = F.array(*[F.lit(float(share)) for share in found])
-    domains = levels.groupBy("domain").agg(blend(sums, whole).alias("share"))
-    hosts = (levels.groupBy("host", "domain").agg(sums.alias("n")).join(domains, "domain")
-             .select("host", blend(F.col("n"), F.col("share")).alias("prior")))
-
-    def likelihoods(name: str) -> DataFrame:
-        """For each value, its share among the pages of each language against its share among all."""
-        shares = levels.groupBy(name).agg(blend(sums, whole).alias("share"))
-        return shares.select(name, F.zip_with("share", whole, lambda a, b: a / b).alias(f"{name}_ratio"))
-
-    known = (levels.select("host", "declared", "suffix").distinct().join(hosts, "host")
-             .join(likelihoods("declared"), "declared").join(likelihoods("suffix"), "suffix")
-             .select("host", "declared", "prior", "declared_ratio", "suffix_ratio").checkpoint())
+
+    def totals(name: str) -> DataFrame:
+        return levels.groupBy(name).agg(sums.alias(f"{name}_sums"))
+
+    known = (levels.select("host", "domain", "declared", "suffix").distinct()
+             .join(totals("host"), "host").join(totals("domain"), "domain")
+             .join(totals("declared"), "declared").join(totals("suffix"), "suffix")
+             .drop("domain", "suffix").checkpoint())
+
+    def others(name: str) -> Column:
+        """Sums of a group without the page itself, whose text is evidence already."""
+        return F.zip_with(f"{name}_sums", "text", lambda group, page: F.greatest(group - page, F.lit(0.0)))
+
+    def ratio(name: str) -> Column:
+        """A value's share among the pages of each language against its share among all."""
+        return F.zip_with(blend(others(name), whole), whole, lambda a, b: a / b)
+
+    judged = seen.join(known, ["host", "declared"]).select(
+        "id", "url", "text", "declared", "host", blend(others("host"), blend(others("domain"), whole)).alias("prior"),
+        ratio("declared").alias("declared_ratio"), ratio("suffix").alias("suffix_ratio"))
     weights = [F.col("text")[n] * F.col("prior")[n] * F.col("declared_ratio")[n] * F.col("suffix_ratio")[n]
                for n in range(len(names))]
     total = sum(weights[1:], weights[0])
     best = F.array_max(F.array(*[F.struct((w / total).alias("probability"), F.lit(name).alias("lang"))
                                  for w, name in zip(weights, names)]))
-    return (seen.join(known, ["host", "declared"]).withColumn("best", best)
+    return (judged.withColumn("best", best)
             .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "best.lang", "best.probability",
                     "declared", "host"))
