@@ -11,9 +11,13 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from itertools import accumulate, islice
+from typing import TYPE_CHECKING
 
 import numpy as np
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # Unicode white space, as the tokenizers' patterns know it.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
@@ -26,20 +30,28 @@ MEMO_CHARS = 64
 JOINED_PIECES = 2_000
 
 
+def folds_text(tokenizer: Tokenizer) -> bool:
+    """Whether only the words of a text reach the tokenizer's vocabulary, in lower case and without white space."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    words = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(" Ab  cD "))
+    return [word for word, _ in words] == ["ab", "cd"]
+
+
 class WordEncoder:
     """Token ids of texts, from a memo of the ids of their pieces.
 
-    A piece is a word with the white space before it.  ``folds`` states that
-    the tokenizer drops white space and ignores case: a piece is then the bare
-    word in lower case, which makes far fewer distinct pieces.  A full memo
-    forgets the older half of its pieces.
+    A piece is a word with the white space before it.  If the tokenizer drops
+    white space and ignores case, a piece is the bare word in lower case, which
+    makes far fewer distinct pieces.  A full memo forgets the older half of its
+    pieces.
     """
 
-    def __init__(self, path: str, folds: bool = False):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.folds = folds
+        self.folds = folds_text(self.tokenizer)
         self.memo: dict[str, bytes] = {}
         self.held = 0
 
@@ -88,6 +100,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str, folds: bool = False) -> WordEncoder:
+def word_encoder(path: str) -> WordEncoder:
     """The encoder of a tokenizer file; kept for all tasks of a Python worker."""
-    return WordEncoder(path, folds)
+    return WordEncoder(path)

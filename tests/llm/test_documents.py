@@ -121,9 +121,10 @@ def test_chunks_are_spliced_at_common_boundaries():
             assert token_counts.splice_counts(text, encode, chunk, overlap) == whole
 
 
-def test_packing_is_an_exact_round_trip(odd, empty):
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_packing_is_an_exact_round_trip(odd, empty, vocabulary):
     from tokenizers import Tokenizer
-    path = jobs.tokenizer_file("word_bpe_49k.json")
+    path = jobs.tokenizer_file(vocabulary)
     tokenizer = Tokenizer.from_file(path)
     rows = packing.pack_documents(odd, path, end_id=1, capacity=512).collect()
     bins = defaultdict(list)
@@ -198,6 +199,8 @@ def test_mixture_reaches_its_weights(spark, medium_dir, odd, empty):
     few = mixing.fit_mixture(mixing.measure_documents(odd, model, path, "doc_id", "text"), model, weights, least=1.0)
     kept = mixing.mix_documents(odd, few)
     assert kept.columns == odd.columns and {r.doc_id for r in kept.collect()} == set(range(len(ODD_TEXTS)))
+    # Texts are classified once.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     nothing = mixing.learn_domains(empty, "doc_id", "text", "lang")
     measured = mixing.measure_documents(empty, nothing, path, "doc_id", "text")
     assert mixing.document_rates(measured, mixing.fit_mixture(measured, nothing, weights)).count() == 0
@@ -215,7 +218,7 @@ def test_domains_from_fewer_labelled_texts(spark, medium_dir):
 def test_a_full_memo_forgets_its_older_half(monkeypatch):
     from orderlens.llm import tokens
     monkeypatch.setattr(tokens, "MEMO_BYTES", 20_000)
-    encoder = tokens.WordEncoder(jobs.tokenizer_file("word_bpe_49k.json"), True)
+    encoder = tokens.WordEncoder(jobs.tokenizer_file("word_bpe_49k.json"))
     for n in range(60):
         text = " ".join(f"word{i}" for i in range(n * 10, n * 10 + 30)) + "\x1cend"
         ids = np.frombuffer(encoder.ids(encoder.pieces([text])[0]), "<u4").tolist()
