@@ -1,7 +1,8 @@
 """CSV exports and loads with quoted multi-line fields and null tokens.
 
-Multi-line CSV cannot be split inside a file, so a large export should be
-many files; each file is read by one task and staged to parquet at once.
+Spark reads a multi-line CSV file in one task.  Files larger than one task
+should read are cut into records first (see ``csv_records``), so that many
+tasks share them.
 """
 
 from __future__ import annotations
@@ -10,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from orderlens.sources.tables import list_files
+from orderlens.sources.csv_records import read_records
+from orderlens.sources.tables import file_sizes, list_files
+
+# Most bytes of a file that one task reads; larger files are read by several.
+BLOCK_BYTES = 64 * 1024 * 1024
 
 # Whole-field texts read as missing, besides an empty unquoted field.
 NULL_TOKENS = ("NA", "N/A", "NaN", "null")
@@ -27,17 +32,29 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+# How fields are read, whether from files or from single records.
+_FIELDS = {"multiLine": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+           "ignoreTrailingWhiteSpace": "false", "nullValue": _NULL_SENTINEL}
+
+
 def _reader(spark: SparkSession):
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", _NULL_SENTINEL))
+    return spark.read.option("header", True).options(**_FIELDS)
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Every column as text, with large files shared by many tasks."""
+    whole = _reader(spark).csv(path)
+    if max(file_sizes(spark, path), default=0) <= BLOCK_BYTES:
+        return whole
+    names = [f"c{n}" for n in range(len(whole.columns))]
+    fields = F.from_csv("record", ", ".join(f"{name} string" for name in names), {**_FIELDS, "lineSep": "\n"})
+    return read_records(spark, path, BLOCK_BYTES).select(fields.alias("fields")).select("fields.*").toDF(*whole.columns)
 
 
 def read_csv_strings(spark: SparkSession, path: str,
                      null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Every column as text, named by the header; null tokens become null."""
-    raw = _reader(spark).csv(path)
+    raw = _read_text(spark, path)
     return raw.withColumns({c: F.when(~F.col(c).isin(*null_tokens), F.col(c))
                             for c in raw.columns})
 

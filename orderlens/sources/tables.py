@@ -38,6 +38,12 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Bytes of the file ``path`` or of each file directly inside the folder; ``path`` may be a pattern."""
+    fs, hpath = hadoop_fs(spark, path)
+    return [s.getLen() for found in fs.globStatus(hpath) or [] for s in fs.listStatus(found.getPath()) if s.isFile()]
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside ``folder``; empty if it does not exist."""
     if not path_exists(spark, folder):

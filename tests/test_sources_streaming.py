@@ -32,6 +32,30 @@ def test_csv_round_trip_keeps_odd_text(spark):
     assert_same_rows(back.collect(), expected, "csv")
 
 
+def test_large_csv_file_is_read_by_many_tasks(spark, monkeypatch):
+    # Made-up texts whose line breaks, quotes and commas stand at every place of a block.
+    texts = ['a\n"b",\n\nc', None, "", 'x\r\n""', "plain, text", "\n" * 700, '",\n"']
+    source = spark.createDataFrame([(n, texts[n % 7], texts[n % 5], "end") for n in range(300)],
+                                   "n int, a string, b string, c string")
+    run = new_run_dir(spark, "test-large")
+    csv.write_csv(source.coalesce(1), f"{run}/export")
+    monkeypatch.setattr(csv, "BLOCK_BYTES", 5000)
+    back = csv.read_csv_typed(spark, f"{run}/export", source.schema)
+    assert back.select(F.spark_partition_id()).distinct().count() > 2
+    assert_same_rows(back.collect(), source.collect(), "large file")
+
+
+def test_large_csv_file_with_other_line_ends_and_bare_quotes(spark, monkeypatch, tmp_path):
+    # A made-up file as other programs write them.
+    lines = ['{n},5" pipe,x', '{n},"a\r\nb, ""q""",', "", '{n}, "k",m"', "{n},short"]
+    text = "\r\n".join(["n,a,b", *[lines[n % 5].format(n=n) for n in range(400)]]) + "\r\n"
+    (tmp_path / "other.csv").write_bytes(text.encode())
+    whole = csv.read_csv_strings(spark, str(tmp_path / "other.csv")).collect()
+    monkeypatch.setattr(csv, "BLOCK_BYTES", 1000)
+    assert len(whole) == 320
+    assert_same_rows(csv.read_csv_strings(spark, str(tmp_path / "other.csv")).collect(), whole, "other line ends")
+
+
 def test_csv_folder_load_reads_only_csv_files(spark, small_dir):
     run = new_run_dir(spark, "test-folder")
     folder = f"{run}/landing"
