@@ -67,6 +67,18 @@ def test_csv_files_are_staged_under_any_name(spark, odd_dir):
         refresh.csv_staging_ingest(spark, f"{run}/landing", run, {"0.csv": "stg_none"})
 
 
+def test_a_large_csv_file_is_staged_by_many_tasks(spark, odd_dir, monkeypatch):
+    run = new_run_dir(spark, "csv-large")
+    write_csv(spark.read.parquet(f"{odd_dir}/raw_order_reviews.parquet").coalesce(1), f"{run}/landing/reviews.csv")
+    monkeypatch.setattr("orderlens.sources.csv.BLOCK_BYTES", 20_000)
+    staged = "stg_order_reviews"
+    refresh.csv_staging_ingest(spark, f"{run}/landing", run, {"reviews.csv": staged})
+    refresh.staging_ingest(spark, odd_dir, f"{run}/parquet", [("raw_order_reviews", staged)])
+    found = read_current(spark, run, "staging", staged)
+    assert len(found.inputFiles()) > 1
+    assert_same_rows(found.collect(), read_current(spark, f"{run}/parquet", "staging", staged).collect(), staged)
+
+
 def test_updating_the_fact_writes_changed_months_only(spark, small_dir):
     fact = Star.from_raw(spark, small_dir).fact
     root = new_run_dir(spark, "incremental")
