@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.language_id import text_posteriors
 from orderlens.llm.text_classes import TextClasses, fit_text_classes
-from orderlens.llm.token_counts import BATCH_CHARS, grouped
+from orderlens.llm.token_counts import grouped
 from orderlens.session import shared_root
 
 LABELLED_ROWS = 20_000
 MOST_STEPS = 60
 TOLERANCE = 1e-3
 
+# Characters whose tokens are counted together: more of them repeat more words.
+COUNTED_CHARS = 16_000_000
+
 
 def token_totals(column: pa.Array, tokenizer_path: str) -> np.ndarray:
     """Tokens of each text; a null text has none."""
     from orderlens.llm.tokens import word_encoder
 
     encoder = word_encoder(tokenizer_path)
-    return np.array([len(encoder.ids(pieces)) // 4
-                     for group in grouped(column.fill_null("").to_pylist(), BATCH_CHARS)
-                     for pieces in encoder.pieces(group)], dtype=np.int64)
+    groups = grouped(column.fill_null("").to_pylist(), COUNTED_CHARS)
+    return np.concatenate([np.zeros(0, np.int64), *map(encoder.counts, groups)])
 
 
 def rates(posteriors: np.ndarray, steps: np.ndarray, least: float) -> np.ndarray:

@@ -23,9 +23,13 @@ def triples(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
         part = low[start:start + BYTES_AT_ONCE + 2].astype(np.uint32)
         mixed = (part[:-2] * np.uint32(961) + part[1:-1] * np.uint32(31)) * np.uint32(2654435761)
         bucket = ((mixed + part[2:] * np.uint32(40503)) >> np.uint32(8)) % np.uint32(BUCKETS)
-        row = np.searchsorted(bounds, np.arange(start, start + len(bucket)), side="right") - 1
-        inside = np.arange(start, start + len(bucket)) + 2 < bounds[row + 1]
-        yield row[inside], bucket[inside]
+        # The last two bytes of a row begin no triple in it.
+        sizes = np.diff(np.clip(bounds, start, start + len(bucket)))
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        ends = bounds[(bounds > start) & (bounds < start + len(bucket) + 2)] - start
+        inside = np.ones(len(bucket) + 2, dtype=bool)
+        inside[ends - 1] = inside[np.maximum(ends - 2, 0)] = False
+        yield row[inside[:-2]], bucket[inside[:-2]]
 
 
 @dataclass
@@ -40,10 +44,11 @@ class TextClasses:
         data, bounds = text_bytes(column)
         total = np.zeros((len(column), len(self.names)))
         count = np.zeros(len(column), dtype=np.int64)
+        weights = np.ascontiguousarray(self.weights.T)
         for row, bucket in triples(data, bounds):
             count += np.bincount(row, minlength=len(column))
             for at in range(len(self.names)):
-                total[:, at] += np.bincount(row, self.weights[bucket, at], minlength=len(column))
+                total[:, at] += np.bincount(row, weights[at].take(bucket), minlength=len(column))
         return total, count
 
 

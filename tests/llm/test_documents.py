@@ -226,6 +226,27 @@ def test_a_full_memo_forgets_its_older_half(monkeypatch):
     assert len(encoder.memo) < 200
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_tokens_of_odd_words(name):
+    from orderlens.llm import tokens
+    encoder = tokens.WordEncoder(jobs.tokenizer_file(name))
+    texts = ["", " ", "a\x1cb <|endoftext|> X", "don't it's 'sabc, x's. ab'", "ΑΣ abΣ,", "é, Áa! \xa0 b\xa0c,,", "İx ß, ẞ",
+             "a_b_ __ 12,5 x9,", "≠ a=\u0338 ab\u0338,", "ab, <|startoftext|>, abc<| ab", "ab. ab ab"]
+    whole = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.counts(texts).tolist() == [len(ids) for ids in whole]
+    assert [np.frombuffer(encoder.ids(pieces), "<u4").tolist() for pieces in encoder.pieces(texts)] == whole
+
+
+def test_plain_words_are_not_split_again(monkeypatch):
+    from orderlens.llm import tokens
+    encoder = tokens.WordEncoder(jobs.tokenizer_file("word_bpe_49k.json"))
+    learn, split = encoder._learn, []
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (split.extend(pieces), learn(pieces)))
+    text = "Houses, été houses! Straße x1"
+    assert encoder.counts([text]).tolist() == [len(encoder.tokenizer.encode(text, add_special_tokens=False).ids)]
+    assert sorted(split) == ["!", ",", "x1"]
+
+
 def test_repeated_lines(spark, odd, empty):
     run = [f"line {n} " + "of ten words that all of these lines have " for n in range(12)]
     texts = ["\n".join(["first", *run, "last"]), "\n".join(["own", *run[:9], "other end"]), "\n".join(run[3:6]),
