@@ -2,123 +2,77 @@
 
 A line break ends a record only outside quotes, and a task that begins inside a
 file doesn't know whether it begins inside quotes.  So each block of a file is
-looked at twice: first to learn how it ends for either beginning, which settles
-all beginnings, then to put its lines together.  Only records that run from one
-block into the next are shuffled.
+first summed up for either beginning, which settles all beginnings.  Lines then
+go to the block where their record begins and are put together there.  Files
+whose records take one line each are not shuffled.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A line that ends inside quotes: whole fields, then one whose quotes stay open.
 # Quotes count only at the beginning of a field; inside quotes they are doubled.
-UNENDED = re.compile(rb'(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+')
-
-
-def inside_quotes(lines: pa.Array, inside: bool) -> np.ndarray:
-    """Whether each line begins inside quotes, and last whether the next line does."""
-    quoted = np.flatnonzero(pc.match_substring(lines, '"').to_numpy(zero_copy_only=False))
-    states = [inside]
-    for line in lines.take(pa.array(quoted)).to_pylist():
-        states.append(UNENDED.fullmatch(b'"' + line if states[-1] else line) is not None)
-    return np.repeat(states, np.diff([0, *(quoted + 1), len(lines) + 1]))
-
-
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.Array]]:
-    """Consecutive lines of one block, as ((file, start), lines); a block can come in several parts."""
-    for batch in batches:
-        file, start = batch["file"].to_numpy(), batch["start"].to_numpy()
-        edges = np.flatnonzero((file[1:] != file[:-1]) | (start[1:] != start[:-1])) + 1
-        for a, b in zip([0, *edges], [*edges, len(file)]):
-            if b > a:
-                yield (int(file[a]), int(start[a])), batch["value"].slice(a, b - a)
-
-
-def block_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For a block that begins outside and inside quotes: does it end inside, and does a record begin in it?"""
-    found: dict[tuple[int, int], dict] = {}
-    for block, lines in blocks(batches):
-        if block not in found:
-            found[block] = {"file": block[0], "start": block[1], "outside": [False, False], "inside": [True, False],
-                            "returns": lines[0].as_py().endswith(b"\r")}
-        for state in found[block]["outside"], found[block]["inside"]:
-            inside = inside_quotes(lines, state[0])
-            state[:] = bool(inside[-1]), state[1] or not inside[:-1].all()
-    pair = pa.list_(pa.bool_())
-    yield pa.RecordBatch.from_pylist(list(found.values()), schema=pa.schema(
-        {"file": pa.int64(), "start": pa.int64(), "outside": pair, "inside": pair, "returns": pa.bool_()}))
+UNENDED = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
+
+BLOCK = ["file", "start"]
+LAST_LINE = (1 << 63) - 1
+
+
+def with_ends(lines: DataFrame, block: list[str], order: list[str]) -> DataFrame:
+    """Add whether each line ends inside quotes if its block begins outside (``ends``) or inside them (``ends_in``).
+
+    A line settles the state, turns it round or leaves it.  So the state comes
+    from the last line that settled it and the number of turns since.
+    """
+    until_here = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    quoted = F.col("value").contains('"')
+    outside = quoted & F.col("value").rlike(UNENDED)
+    inside = ~quoted | F.concat(F.lit('"'), "value").rlike(UNENDED)
+    settled = F.when(F.col("outside") == F.col("inside"), F.struct("outside", "turns"))
+
+    def state(beginning: bool) -> Column:
+        since = F.coalesce(F.col("settled.turns"), F.lit(0))
+        return F.coalesce("settled.outside", F.lit(beginning)) != ((F.col("turns") - since) % 2 == 1)
+
+    return (lines.withColumns({"outside": outside, "inside": inside})
+            .withColumn("turns", F.sum((F.col("outside") & ~F.col("inside")).cast("long")).over(until_here))
+            .withColumn("settled", F.last(settled, ignorenulls=True).over(until_here))
+            .withColumns({"ends": state(False), "ends_in": state(True)})
+            .drop("outside", "inside", "turns", "settled"))
 
 
 class Block(NamedTuple):
-    """What comes before and after a block: ``owner`` is where the record began that runs into it, if any."""
-    owner: int | None
-    runs_out: bool
+    """Lines up to number ``until`` belong to a record that began in the block ``owner``."""
+    file: int
+    start: int
+    owner: int
+    until: int
+    header: int | None
     returns: bool
 
 
-def settle(ends: list[Row]) -> dict[tuple[int, int], Block]:
-    """How each block begins and ends, from the blocks before it."""
-    found, file, owner, returns = {}, None, None, False
-    for end in sorted(ends, key=lambda end: (end.file, end.start)):
-        if end.file != file:
-            file, owner, returns = end.file, None, end.returns  # the first line shows how lines end
-        runs_out, begins = end.outside if owner is None else end.inside
-        found[file, end.start] = Block(owner, runs_out, returns)
-        owner = (end.start if begins else owner) if runs_out else None
-    return found
-
-
-def joined(batches: Iterator[pa.RecordBatch], known: dict[tuple[int, int], Block]) -> Iterator[pa.RecordBatch]:
-    """Rows of (file, owner, start, record): whole records, and with an owner those that cross blocks, in parts."""
-    last, held, first = None, pa.array([], pa.binary()), True
-
-    def rows(records: pa.Array, ended: bool = False) -> Iterator[pa.RecordBatch]:
-        """The next records of the block ``last``; ``ended`` if its last one is among them."""
-        nonlocal first
-        block, size = known[last], len(records)
-        owners = [None] * size
-        if size and ended and block.runs_out:
-            owners[-1] = last[1]
-        if size and first and block.owner is not None:
-            owners[0] = block.owner
-        skipped = int(size > 0 and first and last[1] == 0)  # the header
-        first = first and not size
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([last[0]] * size, pa.int64()), pa.array(owners, pa.int64()),
-             pa.array([last[1]] * size, pa.int64()), records], names=["file", "owner", "start", "record"]).slice(skipped)
-
-    for block, lines in blocks(batches):
-        if block != last:
-            if last:
-                yield from rows(held, ended=True)
-            last, held, first, inside = block, held[:0], True, known[block].owner is not None
-        if known[block].returns:  # as Spark does, inside quotes too
-            lines = pc.replace_substring_regex(lines, r"\r\z", "")
-        states = inside_quotes(lines, inside)
-        inside = bool(states[-1])
-        begins = np.flatnonzero(~states[:-1]) + len(held)
-        if not len(begins) or begins[0]:
-            begins = np.append(0, begins)
-        lines = pa.concat_arrays([held, lines])
-        records = pc.binary_join(pa.ListArray.from_arrays(pa.array([*begins, len(lines)], pa.int32()), lines), b"\n")
-        yield from rows(records[:-1])
-        held = records[-1:]
-    if last:
-        yield from rows(held, ended=True)
+def settle(found: list[Row]) -> list[Block]:
+    """How each block begins, from the blocks before it."""
+    blocks, file, owner, inside, returns = [], None, 0, False, False
+    for block in sorted(found, key=lambda block: (block.file, block.start)):
+        header = None
+        if block.file != file:
+            file, inside, header, returns = block.file, False, block.first, block.returns
+        until = -1 if not inside else LAST_LINE if block.leaves is None else block.leaves
+        blocks.append(Block(file, block.start, owner if inside else block.start, until, header, returns))
+        if until < LAST_LINE:
+            owner = block.start
+        inside = bool(block.ends_in is None or block.ends_in) if inside else bool(block.ends)
+    return blocks
 
 
 def fixed_blocks(spark: SparkSession, path: str, size: int) -> DataFrame:
-    """Lines of the files with their (file, start) of block, cut into the same blocks whenever they are read.
+    """Numbered lines of the files with their (file, start) of block, cut into the same blocks whenever they are read.
 
     Spark's blocks depend on settings and on the number of cores at that moment,
     so the scan belongs to a session of its own in which both are fixed.
@@ -129,7 +83,7 @@ def fixed_blocks(spark: SparkSession, path: str, size: int) -> DataFrame:
     view = f"csv_lines_{uuid.uuid4().hex}"
     own.read.option("lineSep", "\n").text(path).select(
         F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.col("value").cast("binary").alias("value")).createGlobalTempView(view)
+        F.monotonically_increasing_id().alias("line"), "value").createGlobalTempView(view)
     lines = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     spark.catalog.dropGlobalTempView(view)
     return lines
@@ -141,18 +95,27 @@ def read_records(spark: SparkSession, path: str, block_bytes: int) -> DataFrame:
     Headers and empty lines are left out.  Lines end in ``\\n`` or ``\\r\\n``.
     """
     lines = fixed_blocks(spark, path, block_bytes)
-    known = settle(lines.mapInArrow(
-        block_ends, "file long, start long, outside array<boolean>, inside array<boolean>, returns boolean").collect())
-
-    def cut(part: DataFrame) -> DataFrame:
-        return part.mapInArrow(lambda batches: joined(batches, known),
-                               "file long, owner long, start long, record binary")
-
-    records = cut(lines).where("owner IS NULL").select(F.col("record").cast("string"))
-    crossing = [start for (_, start), block in known.items() if block.runs_out or block.owner is not None]
-    if crossing:
-        parts = F.sort_array(F.collect_list(F.struct("start", F.col("record").cast("string").alias("record"))))
-        records = records.union(cut(lines.where(F.col("start").isin(crossing))).where("owner IS NOT NULL")
-                                .groupBy("file", "owner").agg(F.array_join(parts["record"], "\n").alias("record"))
-                                .select("record"))
-    return records.where("record <> ''")
+    firsts = lines.groupBy(*BLOCK).agg(F.min("line").alias("first"),
+                                       F.min_by(F.col("value").endswith("\r"), "line").alias("returns"))
+    ends = with_ends(lines.where(F.col("value").contains('"')), BLOCK, ["line"]).groupBy(*BLOCK).agg(
+        F.max_by("ends", "line").alias("ends"), F.max_by("ends_in", "line").alias("ends_in"),
+        F.min(F.when(~F.col("ends_in"), F.col("line"))).alias("leaves"), F.max("ends").alias("opens"))
+    found = firsts.join(ends, BLOCK, "left").collect()  # one row a block
+    blocks = spark.createDataFrame(settle(found), "file long, start long, owner long, until long, header long, returns boolean")
+    cut = F.col("returns") & F.col("value").endswith("\r")  # as Spark does, inside quotes too
+    placed = lines.join(F.broadcast(blocks), BLOCK).withColumn(
+        "value", F.when(cut, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")))
+    if not any(block.opens for block in found):
+        return placed.where("header IS NULL OR line > header").select(F.col("value").alias("record")).where("record <> ''")
+
+    home, order = ["file", "home"], ["start", "line"]
+    placed = placed.withColumn("home", F.when(F.col("line") <= F.col("until"), F.col("owner")).otherwise(F.col("start")))
+    in_order = Window.partitionBy(*home).orderBy(*order)
+    begins = ~F.lag("ends", 1, False).over(in_order)
+    records = (with_ends(placed.repartition(len(found), *home), home, order)
+               .withColumn("begins", begins.cast("long")).withColumn("number", F.sum("begins").over(in_order))
+               .groupBy(*home, "number").agg(F.sort_array(F.collect_list(F.struct(*order, "value"))).alias("lines"),
+                                             F.max("header").alias("header")))
+    # The header is the first record of the first block.
+    is_header = F.col("header").isNotNull() & (F.col("number") == 1)
+    return records.where(~is_header).select(F.array_join("lines.value", "\n").alias("record")).where("record <> ''")
